@@ -94,11 +94,22 @@ def surviving_keywords(keywords: Iterable[str], stop_words: Iterable[str] = ENGL
     return tuple(k for k in keywords if k.lower() not in stops)
 
 
+def keyword_match_expr(text: Column, keywords: Iterable[str]) -> Column:
+    """True when some whitespace-delimited token of lower(``text``) equals a keyword.
+
+    A token equals a keyword exactly when the keyword occurs in the lowercased text with a
+    whitespace character or the text boundary on each side, so one regular-expression scan gives
+    the same answer as splitting the text into an array and comparing every token.
+    """
+    alternatives = "|".join("\\Q" + k + "\\E" for k in keywords)
+    pattern = "(?:^|" + WHITESPACE_CLASS + ")(?:" + alternatives + ")(?:" + WHITESPACE_CLASS + "|\\z)"
+    return F.lower(text).rlike(pattern)
+
+
 def positive_label_expr(text: Column, keywords: Iterable[str] = DEFAULT_KEYWORDS,
                         stop_words: Iterable[str] = ENGLISH_STOP_WORDS) -> Column:
     """1 when a non-stop-word token of ``text`` equals a keyword, else 0 (NULL text gives 0)."""
     kept = surviving_keywords(keywords, stop_words)
     if not kept:
         return F.lit(0)
-    flag = keyword_flag_expr(tokens_expr(text), kept)
-    return F.when(flag, F.lit(1)).otherwise(F.lit(0))
+    return F.when(keyword_match_expr(text, kept), F.lit(1)).otherwise(F.lit(0))

@@ -207,35 +207,35 @@ DEFAULT_MASKING_KEY = "reviewhouse-masking-key"
 
 
 def parse_review_logs_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_review_logs(read_landing(spark, source_dir, "log_reviews"))
+    return parse_review_logs(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
 def extract_log_fields_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return extract_log_fields(read_landing(spark, source_dir, "log_reviews"))
+    return extract_log_fields(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
 def flatten_log_entries_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return flatten_log_entries(read_landing(spark, source_dir, "log_reviews"))
+    return flatten_log_entries(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
 def mask_log_pii_job(spark: SparkSession, source_dir: str, key: str = DEFAULT_MASKING_KEY) -> DataFrame:
-    return mask_log_pii(read_landing(spark, source_dir, "log_reviews"), key)
+    return mask_log_pii(read_landing(spark, source_dir, "log_reviews", spread=True), key)
 
 
 def browser_from_os_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return browser_from_os(read_landing(spark, source_dir, "log_reviews"))
+    return browser_from_os(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
 def late_log_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return late_log_rows(read_landing(spark, source_dir, "log_reviews"))
+    return late_log_rows(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
 def log_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return log_quality_report(read_landing(spark, source_dir, "log_reviews"), read_landing(spark, source_dir, "us_regions"))
+    return log_quality_report(read_landing(spark, source_dir, "log_reviews", spread=True), read_landing(spark, source_dir, "us_regions"))
 
 
 def shared_phone_numbers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return shared_phone_numbers(read_landing(spark, source_dir, "log_reviews"), read_landing(spark, source_dir, "movie_review"))
+    return shared_phone_numbers(read_landing(spark, source_dir, "log_reviews", spread=True), read_landing(spark, source_dir, "movie_review"))
 
 
 def orphan_logs_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,11 +247,11 @@ def reviews_without_logs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def browser_share_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return browser_share_by_month(read_landing(spark, source_dir, "log_reviews"))
+    return browser_share_by_month(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
 def distinct_ips_per_location_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_ips_per_location_approx(read_landing(spark, source_dir, "log_reviews"))
+    return distinct_ips_per_location_approx(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
 # ---- reference SQL (DuckDB) ----------------------------------------------------------------

@@ -125,11 +125,11 @@ def classify_reviews_job(spark: SparkSession, source_dir: str, as_of: dt.datetim
 
 
 def review_tokens_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return review_tokens(read_landing(spark, source_dir, "movie_review"))
+    return review_tokens(read_landing(spark, source_dir, "movie_review", spread=True))
 
 
 def top_review_words_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_review_words(read_landing(spark, source_dir, "movie_review"))
+    return top_review_words(read_landing(spark, source_dir, "movie_review", spread=True))
 
 
 def review_sentiment_by_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -198,7 +198,7 @@ def _region_lookup(df: DataFrame, state_regions: DataFrame) -> DataFrame:
 
 
 def _landing_logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_review_logs(read_landing(spark, source_dir, "log_reviews"))
+    return parse_review_logs(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
 def dim_devices_job(spark: SparkSession, source_dir: str, database: str = DEFAULT_WAREHOUSE_DB) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reviewhouse.operators.partitioning import spread_for_cpu
 from reviewhouse.schemas import LANDING_SCHEMAS
 
 
@@ -18,9 +19,14 @@ def landing_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_landing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one landing table (``movie_review``, ``log_reviews``, ...) from a folder of Parquet files."""
-    return spark.read.schema(LANDING_SCHEMAS[name]).parquet(landing_path(source_dir, name))
+def read_landing(spark: SparkSession, source_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one landing table (``movie_review``, ``log_reviews``, ...) from a folder of Parquet files.
+
+    ``spread=True`` is for jobs whose per-row work is CPU-heavy (XML, long texts): see
+    :func:`reviewhouse.operators.partitioning.spread_for_cpu`.
+    """
+    df = spark.read.schema(LANDING_SCHEMAS[name]).parquet(landing_path(source_dir, name))
+    return spread_for_cpu(df) if spread else df
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, schema: StructType | None = None, **options) -> DataFrame:
