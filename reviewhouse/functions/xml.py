@@ -7,7 +7,9 @@ Two readings of a ``<reviewlog><log>...</log>...</reviewlog>`` document:
   the reading the ``review_logs`` table is built from.
 * per entry (``from_xml``): one struct per ``<log>`` element, so each entry's fields stay together.
 
-Both are built-in JVM expressions: no Python runs per row.
+Both are built-in JVM expressions: no Python runs per row. The positional arrays are normally
+derived from the single ``from_xml`` parse (one streaming parse per document); the ``xpath``
+form parses the document once per field and is kept as the reference reading.
 """
 
 from __future__ import annotations
@@ -36,11 +38,45 @@ def xpath_texts(doc: Column, path: str) -> Column:
     return F.xpath(doc, F.lit(path))
 
 
-def log_field_arrays(doc: Column, root: str = "reviewlog", entry: str = "log") -> dict[str, Column]:
-    """One positional string array per log field, keyed by output column name."""
+
+# A document whose root element is reviewlog, after an optional declaration, comments or blanks.
+_REVIEWLOG_ROOT = "^(?:\\s|<\\?[^>]*\\?>|<!--(?s:.*?)-->)*<reviewlog[\\s/>]"
+
+
+def log_field_arrays_xpath(doc: Column, root: str = "reviewlog", entry: str = "log") -> dict[str, Column]:
+    """Positional field arrays by one ``xpath`` evaluation per field."""
     return {out: xpath_texts(doc, f"{root}/{entry}/{name}/text()") for name, out in LOG_FIELDS}
 
 
+def log_entries_strict(doc: Column) -> Column:
+    """Per-entry structs of a non-empty document; a malformed document fails the query."""
+    return F.from_xml(doc, LOG_ENTRY_SCHEMA, {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"})["log"]
+
+
+def entries_for_positions(doc: Column) -> Column:
+    """Per-entry structs for the positional reading: NULL for a NULL or empty document, an empty
+    array when there is no entry or the root is not reviewlog; malformed documents fail."""
+    usable = doc.isNotNull() & (doc != "")
+    entries = F.when(doc.rlike(_REVIEWLOG_ROOT), log_entries_strict(F.when(usable, doc)))
+    empty = F.array().cast("array<struct<logDate: string, device: string, location: string, "
+                           "os: string, ipAddress: string, phoneNumber: string>>")
+    return F.when(usable, F.coalesce(entries, empty))
+
+
+def field_arrays_from_entries(entries: Column) -> dict[str, Column]:
+    """Positional field arrays from per-entry structs: each field's non-empty texts in document order.
+
+    Evaluate ``entries`` once into a column first (see :func:`entries_for_positions`), so the
+    document is parsed a single time for all six fields.
+    """
+    def texts(name):
+        picked = F.transform(entries, lambda e: F.when(e[name].isNull() | (e[name] == ""), F.array().cast("array<string>"))
+                             .otherwise(F.array(e[name])))
+        return F.flatten(picked)
+
+    return {out: texts(name) for name, out in LOG_FIELDS}
+
+
 def log_entries(doc: Column) -> Column:
     """Array of per-entry structs (one per ``<log>``); NULL for NULL, empty or entry-less documents.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewhouse.functions.browser import browser_expr
 from reviewhouse.functions.dates import parse_date_expr
 from reviewhouse.functions.masking import hmac_sha256_hex
-from reviewhouse.functions.xml import LOG_FIELDS, log_entries, log_field_arrays
+from reviewhouse.functions.xml import LOG_FIELDS, entries_for_positions, field_arrays_from_entries, log_entries
 from reviewhouse.operators.joins import broadcast_if_small
 from reviewhouse.operators.reshape import zip_explode
 from reviewhouse.plans.reviews import check_rows
@@ -20,8 +20,9 @@ _ARRAY_COLS = [out for _, out in LOG_FIELDS]
 
 def extract_log_fields(logs: DataFrame) -> DataFrame:
     """Six positional string arrays per log row (one per field), NULL for a NULL or empty log."""
-    arrays = log_field_arrays(F.col("log"))
-    return logs.select(F.col("id_review").cast("long").alias("review_id"), *[arrays[c].alias(c) for c in _ARRAY_COLS])
+    parsed = logs.select(F.col("id_review").cast("long").alias("review_id"), entries_for_positions(F.col("log")).alias("_entries"))
+    arrays = field_arrays_from_entries(F.col("_entries"))
+    return parsed.select("review_id", *[arrays[c].alias(c) for c in _ARRAY_COLS])
 
 
 def parse_review_logs(logs: DataFrame, browser_source: str = "device") -> DataFrame:

@@ -24,9 +24,9 @@ RFM_AS_OF = dt.datetime(2022, 7, 1)
 _DAY_MICROS = 86_400_000_000
 
 
-def is_cancellation_expr(invoice=F.col("invoice_number")):
+def is_cancellation_expr(invoice: str = "invoice_number"):
     """True when the invoice number starts with an upper-case C (NULL for a NULL number)."""
-    return invoice.startswith("C")
+    return F.col(invoice).startswith("C")
 
 
 def invoice_totals(purchases: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from reviewhouse.operators.joins import broadcast_if_small, enrich_region
 from reviewhouse.operators.windows import assign_surrogate_keys
 from reviewhouse.plans.logs import REVIEW_LOGS_SQL, parse_review_logs
 from reviewhouse.plans.reviews import POSITIVE_REVIEW_SQL_EXPR, classify_reviews
+from reviewhouse.session import materialize
 from reviewhouse.sources.files import read_landing, replace_table
 
 DEFAULT_WAREHOUSE_DB = "reviews_dwh"
@@ -229,7 +230,7 @@ def dim_date_own_year_seasons_job(spark: SparkSession, source_dir: str) -> DataF
 def fact_movie_analytics_job(spark: SparkSession, source_dir: str, database: str = DEFAULT_WAREHOUSE_DB,
                              as_of: dt.datetime | None = None) -> DataFrame:
     """Build the five dimensions, store them, then build and store the movie fact against them."""
-    review_logs = _landing_logs(spark, source_dir)
+    review_logs = materialize(_landing_logs(spark, source_dir), "review-logs")
     regions = read_landing(spark, source_dir, "us_regions")
     dims = {name: replace_table(df, database, name) for name, df in build_dimensions(review_logs, regions).items()}
     assert_unambiguous_locations(dims["dim_location"])

@@ -30,3 +30,16 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder on shared storage for one run's intermediate data."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a fresh Parquet folder on shared storage and return it read back.
+
+    Used when several outputs are built from one expensive intermediate (for example the parsed
+    logs behind five dimensions and a fact): later steps read the stored columns instead of
+    recomputing the lineage, and a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = shared_scratch(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
