@@ -17,6 +17,7 @@ from reviewhouse.functions.text import (
     stop_words_filter_expr,
     tokens_expr,
 )
+from reviewhouse.operators.sketches import heavy_hitters
 from reviewhouse.operators.windows import top_n
 from reviewhouse.sources.files import read_landing
 
@@ -60,6 +61,13 @@ def top_review_words(reviews: DataFrame, n: int = 100) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "word", "occurrences")
 
 
+def approx_top_review_words(reviews: DataFrame, n: int = 100, capacity: int = 4000) -> DataFrame:
+    """The most frequent non-stop words from bounded-memory summaries (estimates within N/(capacity+1))."""
+    estimates = heavy_hitters(review_words(reviews), "word", capacity).withColumnRenamed("item", "word")
+    ranked = top_n(estimates, [F.col("est").desc(), F.col("word").asc()], n)
+    return ranked.select(F.col("rank").cast("int"), "word", F.col("est").cast("long"))
+
+
 def review_sentiment_by_customer(reviews: DataFrame) -> DataFrame:
     """Per customer (NULL as one group): reviews written, how many are positive, and the share."""
     labelled = reviews.select(F.col("cid").cast("long").alias("customer_id"),
@@ -136,6 +144,10 @@ def review_sentiment_by_customer_job(spark: SparkSession, source_dir: str) -> Da
     return review_sentiment_by_customer(read_landing(spark, source_dir, "movie_review"))
 
 
+def approx_top_review_words_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_top_review_words(read_landing(spark, source_dir, "movie_review", spread=True))
+
+
 def validate_review_input_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate_review_input(read_landing(spark, source_dir, "movie_review"))
 
