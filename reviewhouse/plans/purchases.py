@@ -127,22 +127,35 @@ def customer_rfm(purchases: DataFrame, as_of: dt.datetime = RFM_AS_OF) -> DataFr
 
 
 def repeat_purchase_gap(purchases: DataFrame) -> DataFrame:
-    """Average and longest gap in days between a customer's consecutive distinct purchase times."""
+    """Average and longest gap in days between a customer's consecutive distinct purchase times.
+
+    Consecutive gaps are found in two levels so that no customer's whole history is ordered in
+    one task: first within each (customer, day), then between the last time of one active day and
+    the first time of the customer's next active day (at most one row per active day).
+    """
     times = (
         purchases.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull()
                         & F.col("invoice_number").isNotNull() & ~is_cancellation_expr())
         .select("customer_id", "invoice_date").distinct()
+        .withColumn("day", F.to_date("invoice_date"))
     )
-    order = Window.partitionBy("customer_id").orderBy("invoice_date")
-    gaps = times.withColumn("gap", F.timestamp_diff("MICROSECOND", F.lag("invoice_date").over(order), F.col("invoice_date")))
-    stats = gaps.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("purchase_times"),
-        F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last"),
-        F.max("gap").alias("max_gap"),
+    within_day = Window.partitionBy("customer_id", "day").orderBy("invoice_date")
+    per_time = times.withColumn(
+        "gap", F.timestamp_diff("MICROSECOND", F.lag("invoice_date").over(within_day), F.col("invoice_date")))
+    per_day = per_time.groupBy("customer_id", "day").agg(
+        F.count(F.lit(1)).alias("times"), F.min("invoice_date").alias("first"),
+        F.max("invoice_date").alias("last"), F.max("gap").alias("inner_gap"))
+    across_days = Window.partitionBy("customer_id").orderBy("day")
+    per_day = per_day.withColumn(
+        "cross_gap", F.timestamp_diff("MICROSECOND", F.lag("last").over(across_days), F.col("first")))
+    stats = per_day.groupBy("customer_id").agg(
+        F.sum("times").alias("purchase_times"),
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.greatest(F.max("inner_gap"), F.max("cross_gap")).alias("max_gap"),
     ).where(F.col("purchase_times") >= 2)
     span = F.timestamp_diff("MICROSECOND", F.col("first"), F.col("last"))
     return stats.select(
-        F.col("customer_id").cast("long"), "purchase_times",
+        F.col("customer_id").cast("long"), F.col("purchase_times").cast("long"),
         (span / F.lit(float(_DAY_MICROS)) / (F.col("purchase_times") - 1)).alias("avg_gap_days"),
         (F.col("max_gap") / F.lit(float(_DAY_MICROS))).alias("max_gap_days"),
     )
