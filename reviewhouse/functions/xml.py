@@ -43,6 +43,11 @@ def xpath_texts(doc: Column, path: str) -> Column:
 _REVIEWLOG_ROOT = "^(?:\\s|<\\?[^>]*\\?>|<!--(?s:.*?)-->)*<reviewlog[\\s/>]"
 
 
+def extract_xml_fields(df, col: str, paths: dict[str, str]):
+    """Add one string-array column per entry of ``paths`` (output name -> XPath of text nodes)."""
+    return df.withColumns({out: xpath_texts(F.col(col), path) for out, path in paths.items()})
+
+
 def log_field_arrays_xpath(doc: Column, root: str = "reviewlog", entry: str = "log") -> dict[str, Column]:
     """Positional field arrays by one ``xpath`` evaluation per field."""
     return {out: xpath_texts(doc, f"{root}/{entry}/{name}/text()") for name, out in LOG_FIELDS}

@@ -38,32 +38,33 @@ def join_reviews_logs(reviews: DataFrame, logs: DataFrame, key: str = "review_id
     return reviews.join(logs, key, "inner")
 
 
-def unique_lookup(dim: DataFrame, attr: str, key: str, what: str) -> DataFrame:
-    """(attr, key) pairs of a dimension with a guard that fails on an ambiguous attribute.
+def guarded_lookup(df: DataFrame, dim: DataFrame, attr: str, key: str, checked_broadcast: bool = False) -> DataFrame:
+    """Attach ``key`` to ``df`` by equality on ``attr``; fail if a looked-up attribute has two keys.
 
-    Looking up an attribute that two dimension rows carry raises at evaluation time, the way a
-    scalar subquery returning more than one row does, instead of silently doubling measures.
+    The dimension is reduced to one row per attribute (smallest key and number of matches) and the
+    guard is evaluated above the join, so only attributes that rows actually look up can fail, as
+    with a scalar subquery returning more than one row. NULL attributes never match and get a NULL key.
     """
-    grouped = dim.groupBy(attr).agg(F.min(key).alias("_k"), F.count(F.lit(1)).alias("_n"))
+    table = dim.where(F.col(attr).isNotNull()).groupBy(attr).agg(
+        F.min(key).alias("_key"), F.count(F.lit(1)).alias("_matches"))
+    if checked_broadcast:
+        table = broadcast_if_small(table)
+    joined = df.join(table, attr, "left")
     guarded = F.when(
-        F.col("_n") > 1,
-        F.raise_error(F.concat(F.lit(f"ambiguous {what} lookup: more than one key for "), F.col(attr).cast("string"))),
-    ).otherwise(F.col("_k"))
-    return grouped.where(F.col(attr).isNotNull()).select(F.col(attr), guarded.cast("long").alias(key))
+        F.col("_matches") > 1,
+        F.raise_error(F.concat(F.lit(f"{attr} '"), F.col(attr).cast("string"), F.lit(f"' matches more than one {key}"))),
+    ).otherwise(F.col("_key"))
+    return joined.withColumn(key, guarded).drop("_key", "_matches")
 
 
-def lookup_dimension_keys(df: DataFrame, lookups: list[tuple[DataFrame, str, str]], broadcast_checked: bool = False) -> DataFrame:
+def lookup_dimension_keys(df: DataFrame, lookups: list[tuple[DataFrame, str, str]], checked_broadcast: bool = False) -> DataFrame:
     """Replace attributes by surrogate keys through equality lookups.
 
-    ``lookups`` holds (dimension, attribute column, key column). A NULL attribute gets a NULL key
-    (equality never matches NULL) and an attribute matching two dimension rows fails the job.
+    ``lookups`` holds (dimension, attribute column, key column) triples; see :func:`guarded_lookup`.
     """
     out = df
     for dim, attr, key in lookups:
-        table = unique_lookup(dim, attr, key, attr)
-        if broadcast_checked:
-            table = broadcast_if_small(table)
-        out = out.join(table, attr, "left")
+        out = guarded_lookup(out, dim, attr, key, checked_broadcast)
     return out
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reviewhouse.functions.audit import add_row_uuid
 from reviewhouse.functions.dates import add_date_parts, season_expr
 from reviewhouse.operators.aggregates import distinct_members, spend_measures
-from reviewhouse.operators.joins import enrich_region, null_safe_join_condition
+from reviewhouse.operators.joins import enrich_region, lookup_dimension_keys, null_safe_join_condition
 from reviewhouse.plans.logs import parse_review_logs
 from reviewhouse.plans.reviews import classify_reviews
 from reviewhouse.plans.warehouse import (
@@ -28,10 +28,9 @@ from reviewhouse.plans.warehouse import (
     build_dimensions,
     fact_customer_analytics,
     fact_movie_analytics,
-    guarded_lookup,
     review_log_pairs,
 )
-from reviewhouse.session import materialize
+from reviewhouse.session import stored_once
 from reviewhouse.sources.files import read_landing, replace_table
 from reviewhouse.sources.purchases import import_purchases_quarantine, purchase_import_rejects
 
@@ -107,9 +106,7 @@ def merge_movie_fact(fact: DataFrame, reviews: DataFrame, new_logs: DataFrame, m
     lookups = [("dim_date", "log_date", "id_dim_date"), ("dim_location", "location", "id_dim_location"),
                ("dim_devices", "device", "id_dim_devices"), ("dim_os", "os", "id_dim_os"),
                ("dim_browser", "browser", "id_dim_browser")]
-    keyed = combos
-    for dim_name, attr, key in lookups:
-        keyed = guarded_lookup(keyed, merged_dims[dim_name], attr, key, checked_broadcast=True)
+    keyed = lookup_dimension_keys(combos, [(merged_dims[d], attr, key) for d, attr, key in lookups], checked_broadcast=True)
     delta = keyed.groupBy(*FACT_KEYS).agg(F.sum("review_score").cast("long").alias("d_score"),
                                          F.sum("review_count").cast("long").alias("d_count"))
     old = fact.select("id_fact_movie_analytics", *FACT_KEYS, "review_score", "review_count")
@@ -138,37 +135,41 @@ def merge_customer_fact(fact: DataFrame, new_purchases: DataFrame) -> DataFrame:
 # ---- jobs over a folder of landing tables -------------------------------------------------
 
 
-def _split_logs(spark: SparkSession, source_dir: str, cutoff: dt.datetime):
+def _parsed_split(spark: SparkSession, source_dir: str, cutoff: dt.datetime):
     logs = read_landing(spark, source_dir, "log_reviews", spread=True)
-    before = materialize(parse_review_logs(logs.where(F.col("landed_at") < F.lit(cutoff))), "logs-before")
-    after = materialize(parse_review_logs(logs.where(F.col("landed_at") >= F.lit(cutoff))), "logs-after")
-    return before, after
+    landed_before = F.col("landed_at") < F.lit(cutoff)
+    return parse_review_logs(logs.where(landed_before)), parse_review_logs(logs.where(~landed_before))
 
 
 def merge_dimensions_incremental_job(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                                      database: str = DEFAULT_WAREHOUSE_DB) -> DataFrame:
     """Build the dimensions from logs landed before ``cutoff``, merge the rest, store and report them."""
-    before, after = _split_logs(spark, source_dir, cutoff)
+    before, after = _parsed_split(spark, source_dir, cutoff)
     regions = read_landing(spark, source_dir, "us_regions")
-    first = {name: replace_table(df, database, f"{name}_incremental") for name, df in build_dimensions(before, regions).items()}
-    merged = merge_dimensions(first, after, regions)
-    stored = {name: replace_table(df, database, f"{name}_merged") for name, df in merged.items()}
+    with stored_once(before, "logs-before") as before, stored_once(after, "logs-after") as after:
+        first = {name: replace_table(df, database, f"{name}_incremental") for name, df in build_dimensions(before, regions).items()}
+        merged = merge_dimensions(first, after, regions)
+        stored = {name: replace_table(df, database, f"{name}_merged") for name, df in merged.items()}
     return dimension_members_report(stored)
 
 
 def merge_movie_fact_incremental_job(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                                      database: str = DEFAULT_WAREHOUSE_DB) -> DataFrame:
     """Build the movie fact from logs landed before ``cutoff``, then merge in the rest."""
-    before, after = _split_logs(spark, source_dir, cutoff)
+    before, after = _parsed_split(spark, source_dir, cutoff)
     regions = read_landing(spark, source_dir, "us_regions")
-    reviews = materialize(classify_reviews(read_landing(spark, source_dir, "movie_review")), "reviews")
-    first = {name: replace_table(df, database, f"{name}_incremental") for name, df in build_dimensions(before, regions).items()}
-    assert_unambiguous_locations(first["dim_location"])
-    fact = replace_table(fact_movie_analytics(reviews, before, first, checked_broadcast=True), database,
-                         "fact_movie_analytics_incremental")
-    merged_dims = {name: replace_table(df, database, f"{name}_merged") for name, df in merge_dimensions(first, after, regions).items()}
-    assert_unambiguous_locations(merged_dims["dim_location"])
-    return replace_table(merge_movie_fact(fact, reviews, after, merged_dims), database, "fact_movie_analytics_merged")
+    reviews = classify_reviews(read_landing(spark, source_dir, "movie_review"))
+    with stored_once(before, "logs-before") as before, stored_once(after, "logs-after") as after, \
+            stored_once(reviews, "reviews") as reviews:
+        first = {name: replace_table(df, database, f"{name}_incremental")
+                 for name, df in build_dimensions(before, regions).items()}
+        assert_unambiguous_locations(first["dim_location"])
+        fact = replace_table(fact_movie_analytics(reviews, before, first, checked_broadcast=True), database,
+                             "fact_movie_analytics_incremental")
+        merged_dims = {name: replace_table(df, database, f"{name}_merged")
+                       for name, df in merge_dimensions(first, after, regions).items()}
+        assert_unambiguous_locations(merged_dims["dim_location"])
+        return replace_table(merge_movie_fact(fact, reviews, after, merged_dims), database, "fact_movie_analytics_merged")
 
 
 def refresh_customer_fact_incremental_job(spark: SparkSession, source_dir: str, raw_db: str = DEFAULT_RAW_DB,

@@ -129,7 +129,7 @@ def check_rows(totals: DataFrame, checks: list[str]) -> DataFrame:
 
 
 def classify_reviews_job(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return classify_reviews(read_landing(spark, source_dir, "movie_review"), as_of=as_of)
+    return classify_reviews(read_landing(spark, source_dir, "movie_review", spread=True), as_of=as_of)
 
 
 def review_tokens_job(spark: SparkSession, source_dir: str) -> DataFrame:

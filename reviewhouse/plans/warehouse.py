@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from reviewhouse.functions.audit import add_row_uuid
 from reviewhouse.functions.dates import SEASON_YEAR, add_date_parts, season_expr
 from reviewhouse.operators.aggregates import distinct_members, spend_measures
-from reviewhouse.operators.joins import broadcast_if_small, enrich_region
+from reviewhouse.operators.joins import enrich_region, guarded_lookup, lookup_dimension_keys
 from reviewhouse.operators.windows import assign_surrogate_keys
 from reviewhouse.plans.logs import REVIEW_LOGS_SQL, parse_review_logs
 from reviewhouse.plans.reviews import POSITIVE_REVIEW_SQL_EXPR, classify_reviews
-from reviewhouse.session import materialize
+from reviewhouse.session import stored_once
 from reviewhouse.sources.files import read_landing, replace_table
 
 DEFAULT_WAREHOUSE_DB = "reviews_dwh"
@@ -100,24 +100,6 @@ def review_log_pairs(reviews: DataFrame, review_logs: DataFrame, attributes=FACT
     )
 
 
-def guarded_lookup(df: DataFrame, dim: DataFrame, attr: str, key: str, checked_broadcast: bool) -> DataFrame:
-    """Attach ``key`` to ``df`` by equality on ``attr``; fail if a used attribute has two keys.
-
-    The guard is evaluated above the join, so only attributes that rows actually look up can fail,
-    as with a scalar subquery. NULL attributes never match and get a NULL key.
-    """
-    table = dim.where(F.col(attr).isNotNull()).groupBy(attr).agg(
-        F.min(key).alias("_key"), F.count(F.lit(1)).alias("_matches"))
-    if checked_broadcast:
-        table = broadcast_if_small(table)
-    joined = df.join(table, attr, "left")
-    guarded = F.when(
-        F.col("_matches") > 1,
-        F.raise_error(F.concat(F.lit(f"{attr} '"), F.col(attr).cast("string"), F.lit(f"' matches more than one {key}"))),
-    ).otherwise(F.col("_key")).cast("long")
-    return joined.withColumn(key, guarded).drop("_key", "_matches")
-
-
 def fact_movie_analytics(reviews: DataFrame, review_logs: DataFrame, dims: dict[str, DataFrame],
                          checked_broadcast: bool = False) -> DataFrame:
     """Review score and count per combination of the five dimension keys, with a random row id."""
@@ -129,9 +111,7 @@ def fact_movie_analytics(reviews: DataFrame, review_logs: DataFrame, dims: dict[
         ("dim_os", "os", "id_dim_os"),
         ("dim_browser", "browser", "id_dim_browser"),
     ]
-    keyed = combos
-    for dim_name, attr, key in lookups:
-        keyed = guarded_lookup(keyed, dims[dim_name], attr, key, checked_broadcast)
+    keyed = lookup_dimension_keys(combos, [(dims[d], attr, key) for d, attr, key in lookups], checked_broadcast)
     keys = [key for _, _, key in lookups]
     fact = keyed.groupBy(*keys).agg(
         F.sum("review_score").cast("long").alias("review_score"),
@@ -175,7 +155,7 @@ def review_score_by_region_season(reviews: DataFrame, review_logs: DataFrame, re
     """Positive reviews and review count per census region and season over the review/log pairs."""
     combos = review_log_pairs(reviews, review_logs, attributes=("log_date", "location"))
     state_regions = regions.select(F.col("state").alias("location"), "region").distinct()
-    keyed = _region_lookup(combos, state_regions)
+    keyed = guarded_lookup(combos, state_regions, "location", "region", checked_broadcast=True)
     out = keyed.groupBy("region", season_expr(F.col("log_date")).alias("season")).agg(
         F.sum("review_score").cast("long").alias("review_score"),
         F.sum("review_count").cast("long").alias("review_count"),
@@ -183,18 +163,6 @@ def review_score_by_region_season(reviews: DataFrame, review_logs: DataFrame, re
     return out.withColumn("positive_share", F.col("review_score") / F.col("review_count"))
 
 
-def _region_lookup(df: DataFrame, state_regions: DataFrame) -> DataFrame:
-    table = broadcast_if_small(
-        state_regions.where(F.col("location").isNotNull()).groupBy("location").agg(
-            F.min("region").alias("_region"), F.count(F.lit(1)).alias("_matches")))
-    joined = df.join(table, "location", "left")
-    region = F.when(
-        F.col("_matches") > 1,
-        F.raise_error(F.concat(F.lit("location '"), F.col("location"), F.lit("' is listed under more than one region"))),
-    ).otherwise(F.col("_region"))
-    return joined.withColumn("region", region).drop("_region", "_matches")
-
-
 # ---- jobs over a folder of landing tables -------------------------------------------------
 
 
@@ -229,14 +197,17 @@ def dim_date_own_year_seasons_job(spark: SparkSession, source_dir: str) -> DataF
 
 def fact_movie_analytics_job(spark: SparkSession, source_dir: str, database: str = DEFAULT_WAREHOUSE_DB,
                              as_of: dt.datetime | None = None) -> DataFrame:
-    """Build the five dimensions, store them, then build and store the movie fact against them."""
-    review_logs = materialize(_landing_logs(spark, source_dir), "review-logs")
+    """Build the five dimensions, store them, then build and store the movie fact against them.
+
+    The parsed logs feed six outputs, so they are stored once and read back by each.
+    """
     regions = read_landing(spark, source_dir, "us_regions")
-    dims = {name: replace_table(df, database, name) for name, df in build_dimensions(review_logs, regions).items()}
-    assert_unambiguous_locations(dims["dim_location"])
-    reviews = classify_reviews(read_landing(spark, source_dir, "movie_review"), as_of=as_of)
-    fact = fact_movie_analytics(reviews, review_logs, dims, checked_broadcast=True)
-    return replace_table(fact, database, "fact_movie_analytics")
+    with stored_once(_landing_logs(spark, source_dir), "review-logs") as review_logs:
+        dims = {name: replace_table(df, database, name) for name, df in build_dimensions(review_logs, regions).items()}
+        assert_unambiguous_locations(dims["dim_location"])
+        reviews = classify_reviews(read_landing(spark, source_dir, "movie_review"), as_of=as_of)
+        fact = fact_movie_analytics(reviews, review_logs, dims, checked_broadcast=True)
+        return replace_table(fact, database, "fact_movie_analytics")
 
 
 def fact_customer_analytics_job(spark: SparkSession, source_dir: str, database: str = DEFAULT_WAREHOUSE_DB) -> DataFrame:

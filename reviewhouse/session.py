@@ -9,8 +9,10 @@ shared storage) when it is unset.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,3 +45,23 @@ def materialize(df, purpose: str):
     path = shared_scratch(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created with :func:`shared_scratch` (recursively)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+@contextmanager
+def stored_once(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for intermediates that only live during one job: the folder is
+    removed when the block ends, so use it only for outputs that are written out inside the block."""
+    spark = df.sparkSession
+    path = shared_scratch(spark, purpose)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        remove_scratch(spark, path)
