@@ -93,14 +93,18 @@ def late_log_rows(logs: DataFrame, threshold_days: int = 3) -> DataFrame:
 def log_quality_report(logs: DataFrame, regions: DataFrame) -> DataFrame:
     """Eight data-quality checks over the raw logs, each counting failing ``log_reviews`` rows.
 
-    Identical rows are grouped first, so each distinct document is parsed once and counts carry
-    its number of copies.
+    Identical rows are grouped first, so each distinct document is parsed once and every count
+    carries its number of copies. Entry locations are checked against the state table with a
+    size-checked broadcast join; the per-row verdict is then folded back on the same keys the
+    rows are already partitioned by, so the text is shuffled only once.
     """
-    copies = logs.groupBy("id_review", "log", "landed_at").agg(F.count(F.lit(1)).alias("copies"))
+    keys = ["id_review", "log", "landed_at"]
+    copies = logs.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     usable = F.col("log").isNotNull() & (F.col("log") != "")
-    entries = F.when(usable, log_entries(F.col("log")))
+    parsed = copies.select(*keys, "copies", usable.alias("usable"),
+                           F.when(usable, log_entries(F.col("log"))).alias("entries"))
+    entries = F.col("entries")
     n_entries = F.coalesce(F.size(entries), F.lit(0))
-    n_entries = F.when(n_entries < 0, F.lit(0)).otherwise(n_entries)
 
     def empty(c):
         return c.isNull() | (c == "")
@@ -108,15 +112,25 @@ def log_quality_report(logs: DataFrame, regions: DataFrame) -> DataFrame:
     missing = F.exists(entries, lambda e: empty(e["logDate"]) | empty(e["device"]) | empty(e["location"])
                        | empty(e["os"]) | empty(e["ipAddress"]) | empty(e["phoneNumber"]))
     bad_date = F.exists(entries, lambda e: ~empty(e["logDate"]) & parse_date_expr(e["logDate"]).isNull())
+    per_entry = parsed.select(
+        *keys, "copies", "usable",
+        F.greatest(n_entries, F.lit(0)).alias("n_entries"),
+        F.coalesce(missing, F.lit(False)).alias("missing"),
+        F.coalesce(bad_date, F.lit(False)).alias("bad_date"),
+        F.explode_outer(entries["location"]).alias("location"),
+    )
+    states = broadcast_if_small(
+        regions.where(F.col("state").isNotNull()).select(F.col("state").alias("location"), F.lit(True).alias("known")).distinct())
+    checked = per_entry.join(states, "location", "left").withColumn(
+        "unknown", F.col("location").isNotNull() & (F.col("location") != "") & F.col("known").isNull())
+    per_row = checked.groupBy(*keys).agg(
+        F.first("copies").alias("copies"), F.first("usable").alias("usable"), F.first("n_entries").alias("n_entries"),
+        F.first("missing").alias("missing"), F.first("bad_date").alias("bad_date"), F.max("unknown").alias("unknown"))
 
     def copies_where(cond):
         return F.sum(F.when(cond, F.col("copies")).otherwise(F.lit(0)))
 
-    flagged = copies.select(
-        "id_review", "log", "landed_at", "copies", usable.alias("usable"), n_entries.alias("n_entries"),
-        F.coalesce(missing, F.lit(False)).alias("missing"), F.coalesce(bad_date, F.lit(False)).alias("bad_date"),
-    )
-    totals = flagged.agg(
+    totals = per_row.agg(
         F.sum("copies").alias("total_rows"),
         copies_where(F.col("id_review").isNull()).alias("null_id_review"),
         copies_where(~F.col("usable")).alias("null_or_empty_log"),
@@ -124,23 +138,11 @@ def log_quality_report(logs: DataFrame, regions: DataFrame) -> DataFrame:
         copies_where(F.col("n_entries") > 1).alias("multi_entry"),
         copies_where(F.col("missing")).alias("missing_field"),
         copies_where(F.col("bad_date")).alias("bad_date"),
+        copies_where(F.col("unknown")).alias("unknown_location"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_row"),
     )
-    states = broadcast_if_small(regions.select(F.col("state").alias("location")).where(F.col("location").isNotNull()).distinct())
-    unknown = (
-        copies.where(usable)
-        .select("id_review", "log", "landed_at", "copies", F.explode(log_entries(F.col("log"))["location"]).alias("location"))
-        .where(F.col("location").isNotNull() & (F.col("location") != ""))
-        .join(states, "location", "left_anti")
-        .dropDuplicates(["id_review", "log", "landed_at"])
-        .agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("failing_rows"))
-        .select(F.lit("unknown_location").alias("check_name"), "failing_rows", F.lit(None).cast("long").alias("total_rows"))
-    )
-    first = check_rows(totals, ["null_id_review", "null_or_empty_log", "no_entry", "multi_entry",
-                                "missing_field", "bad_date", "repeated_row"])
-    both = first.unionByName(unknown)
-    every = Window.partitionBy(F.lit(0))
-    return both.select("check_name", "failing_rows", F.max("total_rows").over(every).alias("total_rows"))
+    return check_rows(totals, ["null_id_review", "null_or_empty_log", "no_entry", "multi_entry",
+                               "missing_field", "bad_date", "unknown_location", "repeated_row"])
 
 
 def shared_phone_numbers(logs: DataFrame, reviews: DataFrame, min_customers: int = 2) -> DataFrame:
@@ -232,7 +234,7 @@ def late_log_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def log_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return log_quality_report(read_landing(spark, source_dir, "log_reviews", spread=True), read_landing(spark, source_dir, "us_regions"))
+    return log_quality_report(read_landing(spark, source_dir, "log_reviews"), read_landing(spark, source_dir, "us_regions"))
 
 
 def shared_phone_numbers_job(spark: SparkSession, source_dir: str) -> DataFrame:
