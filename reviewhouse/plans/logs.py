@@ -321,3 +321,111 @@ WITH c AS (
   FROM ({REVIEW_LOGS_SQL}) rl WHERE log_date IS NOT NULL GROUP BY 1, 2, 3)
 SELECT year, month, browser, entries, CAST(entries AS DOUBLE) / SUM(entries) OVER (PARTITION BY year, month) AS share FROM c
 """
+
+
+def _entry_field_sql(element: str) -> str:
+    """DuckDB: text of ``<element>`` inside one entry block, entities decoded, NULL when missing or empty."""
+    raw = f"regexp_extract(block, '<{element}>([^<]*)</{element}>', 1)"
+    decoded = (f"replace(replace(replace(replace(replace({raw}, '&lt;', '<'), '&gt;', '>'), "
+               "'&quot;', '\"'), '&apos;', ''''), '&amp;', '&')")
+    return f"NULLIF({decoded}, '')"
+
+
+_DATE_SQL = ("CASE WHEN regexp_matches({x}, '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}$') "
+             "THEN CAST(try_strptime({x}, '%m-%d-%Y') AS DATE) END")
+
+# One row per <log> entry in DuckDB: entry blocks cut out of the document in order.
+FLATTEN_LOG_ENTRIES_SQL = f"""
+WITH blocks AS (
+  SELECT id_review, landed_at, b.block, b.entry_no
+  FROM log_reviews,
+       LATERAL (SELECT unnest(regexp_extract_all(log, '(?s)<log(?:\\s*/>|>.*?</log>)')) AS block,
+                       unnest(range(1, len(regexp_extract_all(log, '(?s)<log(?:\\s*/>|>.*?</log>)')) + 1)) AS entry_no) b
+  WHERE log IS NOT NULL AND log <> ''),
+f AS (
+  SELECT CAST(id_review AS BIGINT) AS review_id, CAST(entry_no AS INTEGER) AS entry_no,
+         {_entry_field_sql('logDate')} AS log_date_text, {_entry_field_sql('device')} AS device,
+         {_entry_field_sql('location')} AS location, {_entry_field_sql('os')} AS os,
+         {_entry_field_sql('ipAddress')} AS ip, {_entry_field_sql('phoneNumber')} AS phone_number, landed_at
+  FROM blocks)
+SELECT review_id, entry_no, {_DATE_SQL.format(x='log_date_text')} AS log_date, device, location, os, ip, phone_number,
+       CASE WHEN device IN ('Google Android', 'Microsoft Windows') THEN 'Google Chrome'
+            WHEN device = 'Linux' THEN 'Mozilla Firefox'
+            WHEN device IN ('Apple MacOS', 'Apple iOS') THEN 'Safari' ELSE 'Opera' END AS browser,
+       landed_at
+FROM f
+"""
+
+LATE_LOG_ROWS_SQL = f"""
+SELECT review_id, entry_no, log_date, landed_at,
+       CAST(floor((epoch_us(landed_at) - epoch_us(CAST(log_date AS TIMESTAMP))) / 86400000000.0) AS INTEGER) AS days_late
+FROM ({FLATTEN_LOG_ENTRIES_SQL}) e
+WHERE log_date IS NOT NULL AND epoch_us(landed_at) - epoch_us(CAST(log_date AS TIMESTAMP)) >= 3 * 86400000000
+"""
+
+SHARED_PHONE_NUMBERS_SQL = f"""
+WITH e AS (SELECT review_id, phone_number FROM ({FLATTEN_LOG_ENTRIES_SQL}) x
+           WHERE phone_number IS NOT NULL AND review_id IS NOT NULL),
+o AS (SELECT DISTINCT id_review, cid FROM movie_review WHERE id_review IS NOT NULL AND cid IS NOT NULL),
+c AS (SELECT e.phone_number, COUNT(DISTINCT o.cid) AS customers FROM e JOIN o ON e.review_id = o.id_review GROUP BY 1)
+SELECT e.phone_number, CAST(c.customers AS BIGINT) AS customers, CAST(COUNT(DISTINCT e.review_id) AS BIGINT) AS reviews,
+       CAST(COUNT(*) AS BIGINT) AS entries
+FROM e JOIN c ON e.phone_number = c.phone_number
+WHERE c.customers >= 2
+GROUP BY e.phone_number, c.customers
+"""
+
+EXTRACT_LOG_FIELDS_SQL = f"""
+WITH arr AS (
+  SELECT CAST(id_review AS BIGINT) AS review_id,
+         CASE WHEN log IS NOT NULL AND log <> '' THEN {_xml_texts_sql('logDate')} END AS log_date_text,
+         CASE WHEN log IS NOT NULL AND log <> '' THEN {_xml_texts_sql('device')} END AS device,
+         CASE WHEN log IS NOT NULL AND log <> '' THEN {_xml_texts_sql('location')} END AS location,
+         CASE WHEN log IS NOT NULL AND log <> '' THEN {_xml_texts_sql('os')} END AS os,
+         CASE WHEN log IS NOT NULL AND log <> '' THEN {_xml_texts_sql('ipAddress')} END AS ip,
+         CASE WHEN log IS NOT NULL AND log <> '' THEN {_xml_texts_sql('phoneNumber')} END AS phone_number
+  FROM log_reviews)
+SELECT * FROM arr
+"""
+
+
+def _block_field_sql(element: str) -> str:
+    raw = f"regexp_extract(b, '<{element}>([^<]*)</{element}>', 1)"
+    return (f"replace(replace(replace(replace(replace({raw}, '&lt;', '<'), '&gt;', '>'), "
+            "'&quot;', '\"'), '&apos;', ''''), '&amp;', '&')")
+
+
+_BLOCKS_SQL = "regexp_extract_all(log, '(?s)<log(?:\\s*/>|>.*?</log>)')"
+
+LOG_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT id_review, log, landed_at, COUNT(*) AS copies FROM log_reviews GROUP BY id_review, log, landed_at),
+s AS (SELECT list(state) AS states FROM us_regions WHERE state IS NOT NULL),
+r AS (
+  SELECT d.*, (log IS NOT NULL AND log <> '') AS usable,
+         CASE WHEN log IS NOT NULL AND log <> '' THEN {_BLOCKS_SQL} ELSE CAST([] AS VARCHAR[]) END AS blocks
+  FROM d),
+f AS (
+  SELECT r.*, len(blocks) AS n_entries,
+    COALESCE(list_bool_or(list_transform(blocks, lambda b:
+      {_block_field_sql('logDate')} = '' OR {_block_field_sql('device')} = '' OR {_block_field_sql('location')} = ''
+      OR {_block_field_sql('os')} = '' OR {_block_field_sql('ipAddress')} = '' OR {_block_field_sql('phoneNumber')} = '')), false) AS missing,
+    COALESCE(list_bool_or(list_transform(blocks, lambda b:
+      {_block_field_sql('logDate')} <> '' AND NOT regexp_matches({_block_field_sql('logDate')}, '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}$')
+      OR ({_block_field_sql('logDate')} <> '' AND try_strptime({_block_field_sql('logDate')}, '%m-%d-%Y') IS NULL))), false) AS bad_date,
+    COALESCE(list_bool_or(list_transform(blocks, lambda b:
+      {_block_field_sql('location')} <> '' AND NOT list_contains(s.states, {_block_field_sql('location')}))), false) AS unknown
+  FROM r, s)
+SELECT check_name, CAST(failing_rows AS BIGINT) AS failing_rows, CAST(total_rows AS BIGINT) AS total_rows FROM (
+  SELECT SUM(copies) AS total_rows,
+         SUM(CASE WHEN id_review IS NULL THEN copies ELSE 0 END) AS null_id_review,
+         SUM(CASE WHEN NOT usable THEN copies ELSE 0 END) AS null_or_empty_log,
+         SUM(CASE WHEN usable AND n_entries = 0 THEN copies ELSE 0 END) AS no_entry,
+         SUM(CASE WHEN n_entries > 1 THEN copies ELSE 0 END) AS multi_entry,
+         SUM(CASE WHEN missing THEN copies ELSE 0 END) AS missing_field,
+         SUM(CASE WHEN bad_date THEN copies ELSE 0 END) AS bad_date,
+         SUM(CASE WHEN unknown THEN copies ELSE 0 END) AS unknown_location,
+         SUM(copies) - COUNT(*) AS repeated_row
+  FROM f) t
+UNPIVOT (failing_rows FOR check_name IN (null_id_review, null_or_empty_log, no_entry, multi_entry, missing_field,
+                                         bad_date, unknown_location, repeated_row))
+"""

@@ -190,3 +190,22 @@ UNION ALL SELECT 'blank_text', blank_text, total_rows FROM c
 UNION ALL SELECT 'repeated_row', c.total_rows - d.n, c.total_rows FROM c, d
 UNION ALL SELECT 'conflicting_id', k.n, c.total_rows FROM c, k
 """
+
+_STOP_WORDS_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+# Tokens in DuckDB: trailing whitespace stripped, split at each whitespace character.
+_TOKENS_SQL = """CASE WHEN review_str IS NULL THEN NULL
+     WHEN review_str <> '' AND regexp_matches(review_str, '^[ \\t\\n\\x0B\\f\\r]+$') THEN CAST([] AS VARCHAR[])
+     ELSE string_split_regex(regexp_replace(lower(review_str), '[ \\t\\n\\x0B\\f\\r]+$', ''), '[ \\t\\n\\x0B\\f\\r]') END"""
+
+REVIEW_TOKENS_SQL = f"""
+SELECT CAST(id_review AS BIGINT) AS review_id, tokens,
+       list_filter(tokens, lambda t: NOT list_contains({_STOP_WORDS_SQL}, t)) AS words
+FROM (SELECT id_review, {_TOKENS_SQL} AS tokens FROM movie_review) t
+"""
+
+TOP_REVIEW_WORDS_SQL = f"""
+WITH w AS (SELECT unnest(words) AS word FROM ({REVIEW_TOKENS_SQL}) t),
+c AS (SELECT word, CAST(COUNT(*) AS BIGINT) AS occurrences FROM w WHERE word <> '' GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, word ASC) AS INTEGER) AS rank, word, occurrences
+FROM c ORDER BY occurrences DESC, word ASC LIMIT 100
+"""

@@ -291,3 +291,19 @@ SELECT region, season, CAST(SUM(pos) AS BIGINT) AS review_score, CAST(COUNT(*) A
        CAST(SUM(pos) AS DOUBLE) / COUNT(*) AS positive_share
 FROM p GROUP BY region, season
 """
+
+# The movie fact without its random row id.
+FACT_MOVIE_ANALYTICS_MEASURES_SQL = f"""
+WITH rl AS ({REVIEW_LOGS_SQL}),
+rv AS (SELECT id_review AS review_id, COALESCE({POSITIVE_REVIEW_SQL_EXPR}, 0) AS pos FROM movie_review),
+dd AS ({DIM_DATE_SQL}), dl AS ({DIM_LOCATION_SQL}), dv AS ({DIM_DEVICES_SQL}), dos AS ({DIM_OS_SQL}), db AS ({DIM_BROWSER_SQL})
+SELECT dd.id_dim_date, dl.id_dim_location, dv.id_dim_devices, dos.id_dim_os, db.id_dim_browser,
+       CAST(SUM(rv.pos) AS BIGINT) AS review_score, CAST(COUNT(*) AS BIGINT) AS review_count
+FROM rl JOIN rv ON rl.review_id = rv.review_id
+LEFT JOIN dd ON rl.log_date = dd.log_date
+LEFT JOIN dl ON rl.location = dl.location
+LEFT JOIN dv ON rl.device = dv.device
+LEFT JOIN dos ON rl.os = dos.os
+LEFT JOIN db ON rl.browser = db.browser
+GROUP BY 1, 2, 3, 4, 5
+"""
