@@ -19,7 +19,7 @@ from reviewhouse.functions.audit import add_row_uuid
 from reviewhouse.functions.dates import add_date_parts, season_expr
 from reviewhouse.operators.aggregates import distinct_members, spend_measures
 from reviewhouse.operators.joins import enrich_region, lookup_dimension_keys, null_safe_join_condition
-from reviewhouse.plans.logs import parse_review_logs
+from reviewhouse.plans.logs import parse_review_logs, review_logs_sql
 from reviewhouse.plans.reviews import classify_reviews
 from reviewhouse.plans.warehouse import (
     DEFAULT_RAW_DB,
@@ -32,7 +32,7 @@ from reviewhouse.plans.warehouse import (
 )
 from reviewhouse.session import stored_once
 from reviewhouse.sources.files import read_landing, replace_table
-from reviewhouse.sources.purchases import import_purchases_quarantine, purchase_import_rejects
+from reviewhouse.sources.purchases import IMPORT_PURCHASES_QUARANTINE_SQL, import_purchases_quarantine, purchase_import_rejects
 
 # Dimension table -> (short name, key column, member columns in key order).
 DIMENSIONS = {
@@ -182,3 +182,51 @@ def refresh_customer_fact_incremental_job(spark: SparkSession, source_dir: str,
     new = replace_table(import_purchases_quarantine(lines).drop("line_no"), raw_db, "user_purchase_new_lines")
     replace_table(purchases.unionByName(new), raw_db, "user_purchase_appended")
     return replace_table(merge_customer_fact(fact, new), database, "fact_customer_analytics_merged")
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+REFRESH_CUSTOMER_FACT_INCREMENTAL_SQL = f"""
+WITH all_lines AS (
+  SELECT quantity, invoice_date, unit_price, customer_id FROM user_purchase
+  UNION ALL
+  SELECT quantity, invoice_date, unit_price, customer_id FROM ({IMPORT_PURCHASES_QUARANTINE_SQL}) q)
+SELECT CAST(customer_id AS BIGINT) AS customer_id, CAST(month(invoice_date) AS BIGINT) AS month,
+       CAST(year(invoice_date) AS BIGINT) AS year,
+       CAST(SUM(CAST(quantity AS DECIMAL(10,0)) * unit_price) AS DECIMAL(29,3)) AS amount_spent
+FROM all_lines GROUP BY 1, 2, 3
+"""
+
+
+def _merged_members_sql(members: list[str], source: str) -> str:
+    cols = ", ".join(members)
+    order = ", ".join(f"{m} ASC NULLS LAST" for m in members)
+    match = " AND ".join(f"n.{m} IS NOT DISTINCT FROM o.{m}" for m in members)
+    return f"""
+  old AS (SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS id, {cols}
+          FROM (SELECT DISTINCT {cols} FROM {source} WHERE landed_before) m),
+  new AS (SELECT DISTINCT {cols} FROM {source} n WHERE NOT landed_before
+          AND NOT EXISTS (SELECT 1 FROM old o WHERE {match}))
+SELECT id, {cols} FROM old
+UNION ALL
+SELECT (SELECT COALESCE(MAX(id), 0) FROM old) + CAST(row_number() OVER (ORDER BY {order}) AS BIGINT), {cols} FROM new"""
+
+
+def _merge_dimensions_sql(cutoff: str) -> str:
+    base = f"SELECT rl.*, rl.landed_at < TIMESTAMP '{cutoff}' AS landed_before FROM ({review_logs_sql(True)}) rl"
+    located = ("(SELECT rl.location, r.region, rl.landed_before FROM rl "
+               "LEFT JOIN (SELECT DISTINCT state, region FROM us_regions) r ON rl.location = r.state)")
+    parts = []
+    for short, members, source, member_sql, region_sql in [
+        ("devices", ["device"], "rl", "device", "CAST(NULL AS VARCHAR)"),
+        ("os", ["os"], "rl", "os", "CAST(NULL AS VARCHAR)"),
+        ("location", ["location", "region"], located, "location", "region"),
+        ("browser", ["browser"], "rl", "browser", "CAST(NULL AS VARCHAR)"),
+        ("date", ["log_date"], "rl", "strftime(log_date, '%Y-%m-%d')", "CAST(NULL AS VARCHAR)"),
+    ]:
+        parts.append(f"SELECT '{short}' AS dimension, id, {member_sql} AS member, {region_sql} AS region FROM ("
+                     f"WITH rl AS ({base}), {_merged_members_sql(members, source)}) d_{short}")
+    return "\nUNION ALL\n".join(parts)
+
+
+MERGE_DIMENSIONS_INCREMENTAL_SQL = _merge_dimensions_sql(DEFAULT_CUTOFF.strftime("%Y-%m-%d %H:%M:%S"))

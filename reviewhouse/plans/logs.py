@@ -285,16 +285,18 @@ def _xml_texts_sql(element: str) -> str:
     return f"list_filter({decoded}, lambda x: x <> '')"
 
 
-# review_logs in DuckDB: positional zip of the six field lists, id on the first row only.
-REVIEW_LOGS_SQL = f"""
+def review_logs_sql(with_landed_at: bool = False) -> str:
+    """review_logs in DuckDB: positional zip of the six field lists, id on the first row only."""
+    landed = "landed_at, " if with_landed_at else ""
+    return f"""
 WITH arr AS (
-  SELECT id_review,
+  SELECT id_review, {landed}
          {_xml_texts_sql('logDate')} AS d, {_xml_texts_sql('device')} AS dev, {_xml_texts_sql('location')} AS loc,
          {_xml_texts_sql('os')} AS os, {_xml_texts_sql('ipAddress')} AS ip, {_xml_texts_sql('phoneNumber')} AS ph
   FROM log_reviews WHERE log IS NOT NULL AND log <> ''),
 pos AS (
   SELECT *, unnest(range(1, greatest(len(d), len(dev), len(loc), len(os), len(ip), len(ph), 1) + 1)) AS i FROM arr)
-SELECT CASE WHEN regexp_matches(d[i], '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}$') THEN CAST(try_strptime(d[i], '%m-%d-%Y') AS DATE) END AS log_date,
+SELECT {landed}CASE WHEN regexp_matches(d[i], '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}$') THEN CAST(try_strptime(d[i], '%m-%d-%Y') AS DATE) END AS log_date,
        CASE WHEN i = 1 THEN CAST(id_review AS BIGINT) END AS review_id,
        dev[i] AS device, loc[i] AS location, os[i] AS os, ip[i] AS ip, ph[i] AS phone_number,
        CASE WHEN dev[i] IN ('Google Android', 'Microsoft Windows') THEN 'Google Chrome'
@@ -306,6 +308,9 @@ SELECT CASE WHEN regexp_matches(d[i], '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}$') THEN
 FROM pos
 """
 
+
+REVIEW_LOGS_SQL = review_logs_sql()
+
 PARSE_REVIEW_LOGS_SQL = f"""
 SELECT log_date, review_id, device, location, os, ip, phone_number, browser FROM ({REVIEW_LOGS_SQL}) rl
 """

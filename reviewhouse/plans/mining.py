@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.operators.graph import connected_components
-from reviewhouse.plans.logs import flatten_log_entries
+from reviewhouse.plans.logs import FLATTEN_LOG_ENTRIES_SQL, flatten_log_entries
 from reviewhouse.plans.purchases import is_cancellation_expr
 from reviewhouse.session import checkpoint_root
 from reviewhouse.sources.files import read_landing
@@ -114,3 +114,21 @@ p AS (SELECT x.stock_code AS item_a, y.stock_code AS item_b, COUNT(*) AS baskets
 SELECT item_a, item_b, CAST(baskets AS BIGINT) AS baskets, CAST(baskets AS DOUBLE) / n AS support
 FROM p, n WHERE baskets >= greatest(2, (n + 199) // 200)
 """
+
+IDENTITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT DISTINCT o.cid AS customer_id, i.identifier
+  FROM (SELECT review_id, 'ip:' || ip AS identifier FROM ({FLATTEN_LOG_ENTRIES_SQL}) f WHERE ip IS NOT NULL AND review_id IS NOT NULL
+        UNION ALL
+        SELECT review_id, 'phone:' || phone_number FROM ({FLATTEN_LOG_ENTRIES_SQL}) f
+        WHERE phone_number IS NOT NULL AND review_id IS NOT NULL) i
+  JOIN (SELECT DISTINCT id_review, CAST(cid AS BIGINT) AS cid FROM movie_review WHERE id_review IS NOT NULL AND cid IS NOT NULL) o
+    ON i.review_id = o.id_review),
+linked AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM e a JOIN e b ON a.identifier = b.identifier),
+reach(a, b) AS (
+  SELECT a, b FROM linked
+  UNION
+  SELECT reach.a, linked.b FROM reach JOIN linked ON reach.b = linked.a)
+SELECT a AS customer_id, MIN(b) AS cluster_id, CAST(COUNT(DISTINCT b) AS BIGINT) AS cluster_size
+FROM reach GROUP BY a
+"""
