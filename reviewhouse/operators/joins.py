@@ -68,9 +68,15 @@ def lookup_dimension_keys(df: DataFrame, lookups: list[tuple[DataFrame, str, str
     return out
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Join on ``cols`` with NULL equal to NULL; the right side's key columns come back as ``_r_<col>``.
+
+    Renaming the right keys gives them fresh identities, so the join stays unambiguous even when
+    both sides descend from the same table. ``<=>`` keys still plan as hash or sort-merge joins.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
     cond = None
     for c in cols:
-        part = left[c].eqNullSafe(right[c])
+        part = left[c].eqNullSafe(renamed[f"_r_{c}"])
         cond = part if cond is None else cond & part
-    return cond
+    return left.join(renamed, cond, how)

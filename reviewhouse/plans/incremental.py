@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reviewhouse.functions.audit import add_row_uuid
 from reviewhouse.functions.dates import add_date_parts, season_expr
 from reviewhouse.operators.aggregates import distinct_members, spend_measures
-from reviewhouse.operators.joins import enrich_region, lookup_dimension_keys, null_safe_join_condition
+from reviewhouse.operators.joins import enrich_region, lookup_dimension_keys, null_safe_join
 from reviewhouse.plans.logs import parse_review_logs, review_logs_sql
 from reviewhouse.plans.reviews import classify_reviews
 from reviewhouse.plans.warehouse import (
@@ -49,7 +49,7 @@ DEFAULT_CUTOFF = dt.datetime(2022, 6, 1)
 
 def anti_join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     """Rows of ``left`` with no row of ``right`` equal on ``cols`` (NULL equal to NULL)."""
-    return left.join(right, null_safe_join_condition(left, right, cols), "left_anti")
+    return null_safe_join(left, right.select(*cols), cols, "left_anti")
 
 
 def append_members(existing: DataFrame, candidates: DataFrame, key: str, members: list[str]) -> DataFrame:
@@ -110,12 +110,12 @@ def merge_movie_fact(fact: DataFrame, reviews: DataFrame, new_logs: DataFrame, m
     delta = keyed.groupBy(*FACT_KEYS).agg(F.sum("review_score").cast("long").alias("d_score"),
                                          F.sum("review_count").cast("long").alias("d_count"))
     old = fact.select("id_fact_movie_analytics", *FACT_KEYS, "review_score", "review_count")
-    joined = old.join(delta, null_safe_join_condition(old, delta, FACT_KEYS), "full_outer")
-    keys = [F.coalesce(old[k], delta[k]).alias(k) for k in FACT_KEYS]
+    joined = null_safe_join(old, delta, FACT_KEYS, "full_outer")
+    keys = [F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in FACT_KEYS]
     merged = joined.select(
-        old["id_fact_movie_analytics"], *keys,
-        (F.coalesce(old["review_score"], F.lit(0)) + F.coalesce(delta["d_score"], F.lit(0))).alias("review_score"),
-        (F.coalesce(old["review_count"], F.lit(0)) + F.coalesce(delta["d_count"], F.lit(0))).alias("review_count"),
+        "id_fact_movie_analytics", *keys,
+        (F.coalesce(F.col("review_score"), F.lit(0)) + F.coalesce(F.col("d_score"), F.lit(0))).alias("review_score"),
+        (F.coalesce(F.col("review_count"), F.lit(0)) + F.coalesce(F.col("d_count"), F.lit(0))).alias("review_count"),
     )
     return merged.withColumn("id_fact_movie_analytics",
                              F.coalesce(F.col("id_fact_movie_analytics"), F.expr("uuid()")))
@@ -125,10 +125,10 @@ def merge_customer_fact(fact: DataFrame, new_purchases: DataFrame) -> DataFrame:
     """Add the spend of new purchase lines to the groups they touch; other groups stay as they are."""
     keys = ["customer_id", "month", "year"]
     delta = fact_customer_analytics(new_purchases).withColumnRenamed("amount_spent", "delta")
-    joined = fact.join(delta, null_safe_join_condition(fact, delta, keys), "full_outer")
-    amount = F.when(fact["amount_spent"].isNull() & delta["delta"].isNull(), F.lit(None)).otherwise(
-        F.coalesce(fact["amount_spent"], F.lit(0)) + F.coalesce(delta["delta"], F.lit(0)))
-    return joined.select(*[F.coalesce(fact[k], delta[k]).alias(k) for k in keys],
+    joined = null_safe_join(fact.select(*keys, "amount_spent"), delta, keys, "full_outer")
+    amount = F.when(F.col("amount_spent").isNull() & F.col("delta").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("amount_spent"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0)))
+    return joined.select(*[F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in keys],
                          amount.cast("decimal(29,3)").alias("amount_spent"))
 
 
