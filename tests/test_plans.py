@@ -44,8 +44,8 @@ def test_parse_is_map_only(spark):
 
 
 def test_scans_read_only_needed_columns(spark):
-    dim = warehouse.dim_devices(spark.read.parquet(_stored_logs(spark)))
-    plan = plan_of(dim)
+    from reviewhouse.operators.aggregates import distinct_members
+    plan = plan_of(distinct_members(spark.read.parquet(_stored_logs(spark)), ["device"]))
     assert "ReadSchema: struct<device:string>" in plan
     fact = warehouse.fact_customer_analytics(read_landing(spark, scale_dir("sf0.001"), "user_purchase"))
     assert "ReadSchema: struct<quantity:int,invoice_date:timestamp_ntz,unit_price:decimal(8,3),customer_id:bigint>" in plan_of(fact)
