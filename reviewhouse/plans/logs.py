@@ -203,6 +203,30 @@ def distinct_ips_per_location_approx(logs: DataFrame, rsd: float = 0.02) -> Data
     return parsed.groupBy("location").agg(F.approx_count_distinct("ip", rsd).cast("long").alias("approx_ips"))
 
 
+def unmatched_locations(logs: DataFrame, regions: DataFrame) -> DataFrame:
+    """Log locations no state of the region table matches exactly, with the review_logs rows carrying each.
+
+    These are the values that end up with a NULL region in the location dimension; the list is
+    what a data steward fixes at the source.
+    """
+    counts = (parse_review_logs(logs).where(F.col("location").isNotNull())
+              .groupBy("location").agg(F.count(F.lit(1)).alias("rows")))
+    states = broadcast_if_small(regions.where(F.col("state").isNotNull()).select(F.col("state").alias("location")).distinct())
+    return counts.join(states, "location", "left_anti")
+
+
+def browser_rule_disagreement(logs: DataFrame) -> DataFrame:
+    """(device, os) pairs whose device-derived browser differs from the os-derived one, with row counts.
+
+    Measures how much of the browser dimension depends on deriving the browser from the device
+    rather than from the operating system.
+    """
+    parsed = parse_review_logs(logs).select(
+        "device", "os", F.col("browser").alias("browser_by_device"), browser_expr(F.col("os")).alias("browser_by_os"))
+    return (parsed.where(F.col("browser_by_device") != F.col("browser_by_os"))
+            .groupBy("device", "os", "browser_by_device", "browser_by_os").agg(F.count(F.lit(1)).alias("rows")))
+
+
 # ---- jobs over a folder of landing tables -------------------------------------------------
 
 # Key used when a caller does not supply one; real deployments pass their own secret.
@@ -253,6 +277,15 @@ def browser_share_by_month_job(spark: SparkSession, source_dir: str) -> DataFram
     return browser_share_by_month(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
+def unmatched_locations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return unmatched_locations(read_landing(spark, source_dir, "log_reviews", spread=True),
+                               read_landing(spark, source_dir, "us_regions"))
+
+
+def browser_rule_disagreement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return browser_rule_disagreement(read_landing(spark, source_dir, "log_reviews", spread=True))
+
+
 def distinct_ips_per_location_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_ips_per_location_approx(read_landing(spark, source_dir, "log_reviews", spread=True))
 
@@ -434,3 +467,16 @@ SELECT check_name, CAST(failing_rows AS BIGINT) AS failing_rows, CAST(total_rows
 UNPIVOT (failing_rows FOR check_name IN (null_id_review, null_or_empty_log, no_entry, multi_entry, missing_field,
                                          bad_date, unknown_location, repeated_row))
 """
+
+UNMATCHED_LOCATIONS_SQL = f"""
+SELECT location, CAST(COUNT(*) AS BIGINT) AS rows
+FROM ({REVIEW_LOGS_SQL}) rl
+WHERE location IS NOT NULL AND NOT EXISTS (SELECT 1 FROM us_regions r WHERE r.state = rl.location)
+GROUP BY location
+"""
+
+BROWSER_RULE_DISAGREEMENT_SQL = f"""
+SELECT device, os, browser AS browser_by_device, browser_by_os, CAST(COUNT(*) AS BIGINT) AS rows
+FROM ({REVIEW_LOGS_SQL}) rl WHERE browser <> browser_by_os
+GROUP BY device, os, browser, browser_by_os
+"""

@@ -78,3 +78,28 @@ def test_dedupe_restart_keeps_earliest(spark):
     logs = read_landing(spark, scale_dir("sf0.001"), "log_reviews")
     expected = logs.groupBy("id_review", "log").agg(F.min("landed_at").alias("landed_at"))
     assert same_rows(out, expected)
+
+
+def test_watermark_drops_rows_for_closed_days(spark):
+    from reviewhouse.streaming.jobs import stream_daily_log_counts_watermark
+    from .test_logs import doc, entry
+    import datetime as dt
+    import pyarrow as pa
+
+    def chunk(rows):
+        return pa.table({"id_review": pa.array([r[0] for r in rows], pa.int64()),
+                         "log": pa.array([r[1] for r in rows], pa.string()),
+                         "landed_at": pa.array([r[2] for r in rows], pa.timestamp("us"))})
+
+    t = dt.datetime(2021, 6, 1)
+    # Made-up log rows: the second file brings a day ten days behind the newest (dropped) and
+    # one a day behind (still open, counted).
+    first = [(1, doc(entry("05-20-2021", location="Ohio")), t), (2, doc(entry("05-31-2021", location="Ohio")), t)]
+    second = [(3, doc(entry("05-21-2021", location="Ohio")), t), (4, doc(entry("05-30-2021", location="Ohio")), t)]
+    inbox, work = tempfile.mkdtemp(prefix="inbox-"), tempfile.mkdtemp(prefix="work-")
+    land(inbox, [chunk(first)], 0)
+    stream_daily_log_counts_watermark(spark, inbox, work, lateness="3 days", max_files_per_trigger=1)
+    land(inbox, [chunk(second)], 1)
+    out = {(r["log_date"].isoformat(), r["location"]): r["entries"]
+           for r in stream_daily_log_counts_watermark(spark, inbox, work, lateness="3 days", max_files_per_trigger=1).collect()}
+    assert out == {("2021-05-20", "Ohio"): 1, ("2021-05-31", "Ohio"): 1, ("2021-05-30", "Ohio"): 1}
