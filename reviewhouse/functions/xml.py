@@ -9,7 +9,7 @@ Two readings of a ``<reviewlog><log>...</log>...</reviewlog>`` document:
 
 Both are built-in JVM expressions: no Python runs per row. The positional arrays are normally
 derived from the single ``from_xml`` parse (one streaming parse per document); the ``xpath``
-form parses the document once per field and is kept as the reference reading.
+form parses the document once per field and is kept as the canonical reading.
 """
 
 from __future__ import annotations

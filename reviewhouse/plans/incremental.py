@@ -184,7 +184,7 @@ def refresh_customer_fact_incremental_job(spark: SparkSession, source_dir: str,
     return replace_table(merge_customer_fact(fact, new), database, "fact_customer_analytics_merged")
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+# ---- the same results as DuckDB SQL (checked by the tests) ---------------------------------
 
 REFRESH_CUSTOMER_FACT_INCREMENTAL_SQL = f"""
 WITH all_lines AS (

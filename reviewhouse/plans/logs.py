@@ -290,7 +290,7 @@ def distinct_ips_per_location_approx_job(spark: SparkSession, source_dir: str) -
     return distinct_ips_per_location_approx(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+# ---- the same results as DuckDB SQL (checked by the tests) ---------------------------------
 
 ORPHAN_LOGS_SQL = """
 SELECT CAST(l.id_review AS BIGINT) AS id_review, CAST(COUNT(*) AS BIGINT) AS log_rows

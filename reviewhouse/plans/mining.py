@@ -103,7 +103,7 @@ def identity_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
                              read_landing(spark, source_dir, "movie_review"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+# ---- the same results as DuckDB SQL (checked by the tests) ---------------------------------
 
 BASKET_PAIRS_SQL = """
 WITH b AS (SELECT DISTINCT invoice_number, stock_code FROM user_purchase

@@ -281,7 +281,7 @@ def invoice_total_quantiles_approx_job(spark, source_dir):
     return invoice_total_quantiles_approx(_purchases(spark, source_dir))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+# ---- the same results as DuckDB SQL (checked by the tests) ---------------------------------
 
 # Exact line value in DuckDB: widen quantity to a decimal so the product stays exact.
 _VALUE = "CAST(quantity AS DECIMAL(10,0)) * unit_price"

@@ -152,7 +152,7 @@ def validate_review_input_job(spark: SparkSession, source_dir: str) -> DataFrame
     return validate_review_input(read_landing(spark, source_dir, "movie_review"))
 
 
-# ---- reference SQL (DuckDB) over the landing tables as views --------------------------------
+# ---- the same results as DuckDB SQL over the landing tables (checked by the tests) ---------
 
 # A review is positive when 'good' or 'funny' stands between whitespace characters or text ends.
 POSITIVE_REVIEW_SQL_EXPR = (

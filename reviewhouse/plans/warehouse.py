@@ -224,7 +224,7 @@ def review_score_by_region_season_job(spark: SparkSession, source_dir: str) -> D
     return review_score_by_region_season(reviews, _landing_logs(spark, source_dir), read_landing(spark, source_dir, "us_regions"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+# ---- the same results as DuckDB SQL (checked by the tests) ---------------------------------
 
 FACT_CUSTOMER_ANALYTICS_SQL = """
 SELECT CAST(customer_id AS BIGINT) AS customer_id,

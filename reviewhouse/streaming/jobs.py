@@ -168,7 +168,7 @@ def streaming_dedupe_log_rows_job(spark: SparkSession, source_dir: str) -> DataF
     return stream_dedupe_log_rows(spark, source_dir, shared_scratch(spark, "stream-dedupe"), file_glob="log_reviews.parquet")
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+# ---- the same results as DuckDB SQL (checked by the tests) ---------------------------------
 
 STREAMING_DAILY_LOG_COUNTS_SQL = f"""
 SELECT log_date, location, CAST(COUNT(*) AS BIGINT) AS entries

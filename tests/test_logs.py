@@ -21,6 +21,7 @@ SCHEMA = "id_review long, log string, landed_at timestamp_ntz"
 T0 = dt.datetime(2021, 3, 25, 12, 0)
 
 
+# Log entries below are made up for the tests (private-range IPs, fictional phone numbers).
 def entry(date=None, device=None, location=None, os=None, ip=None, phone=None):
     parts = [("logDate", date), ("device", device), ("location", location), ("os", os),
              ("ipAddress", ip), ("phoneNumber", phone)]

@@ -47,6 +47,7 @@ def test_replace_table_replaces(spark):
 
 
 def test_purchase_csv_line_numbers_across_splits(spark):
+    # A made-up purchase file: header plus 199 invented lines.
     folder = tempfile.mkdtemp(prefix="purchases-")
     header = "invoice_number,stock_code,detail,quantity,invoice_date,unit_price,customer_id,country"
     lines = [header] + [f'{500000 + i},A{i},"BOX, LARGE",{i},2010-12-01 08:26:00,2.55,17850,United Kingdom' for i in range(1, 200)]
