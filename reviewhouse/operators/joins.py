@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    Reads at most ``max_rows + 1`` rows; meant for stored tables and small reference files.
+    Meant for stored tables and small reference files, where the check is cheap.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def enrich_region(logs: DataFrame, regions: DataFrame, location_col: str = "location") -> DataFrame:
@@ -47,8 +50,10 @@ def guarded_lookup(df: DataFrame, dim: DataFrame, attr: str, key: str, checked_b
     """
     table = dim.where(F.col(attr).isNotNull()).groupBy(attr).agg(
         F.min(key).alias("_key"), F.count(F.lit(1)).alias("_matches"))
-    if checked_broadcast:
-        table = broadcast_if_small(table)
+    # The grouped table has at most as many rows as the dimension, so checking the (stored)
+    # dimension bounds it without computing the grouping twice.
+    if checked_broadcast and has_at_most(dim, BROADCAST_ROW_LIMIT):
+        table = F.broadcast(table)
     joined = df.join(table, attr, "left")
     guarded = F.when(
         F.col("_matches") > 1,
