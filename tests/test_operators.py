@@ -35,3 +35,14 @@ def test_broadcast_only_when_small(spark):
     plan = small.join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
     assert broadcast_if_small(big, 10) is big
+
+
+def test_review_join_and_measures(spark):
+    from reviewhouse.operators.aggregates import review_measures
+    from reviewhouse.operators.joins import join_reviews_logs
+    reviews = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (None, 1)], "review_id long, positive_review int")
+    logs = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "a"), (None, "a")], "review_id long, device string")
+    pairs = join_reviews_logs(reviews, logs)
+    assert pairs.count() == 4
+    got = {r["device"]: (r["review_score"], r["review_count"]) for r in review_measures(pairs, ["device"]).collect()}
+    assert got == {"a": (2, 3), "b": (0, 1)}
