@@ -12,7 +12,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     row group each), a round-robin repartition lets every core take a share. Inputs that already
     have enough partitions, as any large table does, are returned unchanged and pay no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input partitioning.
+        return df
+    return df.repartition(cores) if partitions < cores else df
