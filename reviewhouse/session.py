@@ -34,19 +34,6 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df, purpose: str):
-    """Write ``df`` once to a fresh Parquet folder on shared storage and return it read back.
-
-    Used when several outputs are built from one expensive intermediate (for example the parsed
-    logs behind five dimensions and a fact): later steps read the stored columns instead of
-    recomputing the lineage, and a lost executor costs a re-read, not a recomputation.
-    """
-    spark = df.sparkSession
-    path = shared_scratch(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this run created with :func:`shared_scratch` (recursively)."""
     jvm = spark.sparkContext._jvm
@@ -56,8 +43,13 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def stored_once(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for intermediates that only live during one job: the folder is
-    removed when the block ends, so use it only for outputs that are written out inside the block."""
+    """Write ``df`` once to a fresh Parquet folder on shared storage and yield it read back.
+
+    Used when several outputs are built from one expensive intermediate (for example the parsed
+    logs behind five dimensions and a fact): later steps read the stored columns instead of
+    recomputing the lineage, and a lost executor costs a re-read, not a recomputation. The folder
+    is removed when the block ends, so everything built from it must be written inside the block.
+    """
     spark = df.sparkSession
     path = shared_scratch(spark, purpose)
     df.write.parquet(path)
