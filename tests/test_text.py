@@ -1,6 +1,7 @@
 """Tokens, stop words and keyword labels against Spark ML's own text transformers."""
 
 import datetime as dt
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
