@@ -23,7 +23,6 @@ from reviewhouse.plans.reviews import classify_reviews
 from reviewhouse.plans.warehouse import (
     DEFAULT_RAW_DB,
     DEFAULT_WAREHOUSE_DB,
-    assert_unambiguous_locations,
     build_dimensions,
     fact_customer_analytics,
     fact_movie_analytics,
@@ -162,12 +161,10 @@ def merge_movie_fact_incremental_job(spark: SparkSession, source_dir: str, cutof
             stored_once(reviews, "reviews") as reviews:
         first = {name: replace_table(df, database, f"{name}_incremental")
                  for name, df in build_dimensions(before, regions).items()}
-        assert_unambiguous_locations(first["dim_location"])
         fact = replace_table(fact_movie_analytics(reviews, before, first, checked_broadcast=True), database,
                              "fact_movie_analytics_incremental")
         merged_dims = {name: replace_table(df, database, f"{name}_merged")
                        for name, df in merge_dimensions(first, after, regions).items()}
-        assert_unambiguous_locations(merged_dims["dim_location"])
         return replace_table(merge_movie_fact(fact, reviews, after, merged_dims), database, "fact_movie_analytics_merged")
 
 

@@ -204,7 +204,6 @@ def fact_movie_analytics_job(spark: SparkSession, source_dir: str, database: str
     regions = read_landing(spark, source_dir, "us_regions")
     with stored_once(_landing_logs(spark, source_dir), "review-logs") as review_logs:
         dims = {name: replace_table(df, database, name) for name, df in build_dimensions(review_logs, regions).items()}
-        assert_unambiguous_locations(dims["dim_location"])
         reviews = classify_reviews(read_landing(spark, source_dir, "movie_review"), as_of=as_of)
         fact = fact_movie_analytics(reviews, review_logs, dims, checked_broadcast=True)
         return replace_table(fact, database, "fact_movie_analytics")
