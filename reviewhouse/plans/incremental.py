@@ -29,7 +29,13 @@ from reviewhouse.plans.warehouse import (
     review_log_pairs,
 )
 from reviewhouse.session import stored_once
-from reviewhouse.sources.files import read_landing, replace_table
+from reviewhouse.sources.files import (
+    append_to_table,
+    read_landing,
+    replace_partitioned_table,
+    replace_partitions,
+    replace_table,
+)
 from reviewhouse.sources.purchases import IMPORT_PURCHASES_QUARANTINE_SQL, import_purchases_quarantine, purchase_import_rejects
 
 # Dimension table -> (short name, key column, member columns in key order).
@@ -170,14 +176,28 @@ def merge_movie_fact_incremental_job(spark: SparkSession, source_dir: str, cutof
 
 def refresh_customer_fact_incremental_job(spark: SparkSession, source_dir: str, raw_db: str = DEFAULT_RAW_DB,
                                           database: str = DEFAULT_WAREHOUSE_DB) -> DataFrame:
-    """Quarantine and append a purchase file, then merge its spend into the customer fact."""
-    purchases = read_landing(spark, source_dir, "user_purchase")
-    fact = replace_table(fact_customer_analytics(purchases), database, "fact_customer_analytics_incremental")
+    """Quarantine a purchase file, append its valid lines to the purchase table, and refresh the
+    customer fact in the calendar months the new lines touch.
+
+    The fact is stored partitioned by (year, month). Only the touched months are rewritten: their
+    stored rows are merged with the spend of the new lines (see :func:`merge_customer_fact`) and
+    replace those partitions; every other month keeps its files. The whole job can be rerun: it
+    starts by reloading the purchase table and the fact.
+    """
+    keys = ["customer_id", "month", "year"]
+    purchases = replace_table(read_landing(spark, source_dir, "user_purchase"), raw_db, "user_purchase")
+    replace_partitioned_table(fact_customer_analytics(purchases), database, "fact_customer_analytics_monthly",
+                              ["year", "month"])
     lines = read_landing(spark, source_dir, "purchase_csv")
     replace_table(purchase_import_rejects(lines), raw_db, "user_purchase_rejects")
-    new = replace_table(import_purchases_quarantine(lines).drop("line_no"), raw_db, "user_purchase_new_lines")
-    replace_table(purchases.unionByName(new), raw_db, "user_purchase_appended")
-    return replace_table(merge_customer_fact(fact, new), database, "fact_customer_analytics_merged")
+    with stored_once(import_purchases_quarantine(lines).drop("line_no"), "new-purchases") as new:
+        append_to_table(new, raw_db, "user_purchase")
+        fact = spark.table(f"`{database}`.`fact_customer_analytics_monthly`")
+        touched = fact_customer_analytics(new).select("year", "month").distinct()
+        current = null_safe_join(fact, touched, ["year", "month"], "left_semi").select(*keys, "amount_spent")
+        with stored_once(merge_customer_fact(current, new), "touched-months") as merged:
+            replace_partitions(merged, database, "fact_customer_analytics_monthly")
+    return spark.table(f"`{database}`.`fact_customer_analytics_monthly`").select(*keys, "amount_spent")
 
 
 # ---- the same results as DuckDB SQL (checked by the tests) ---------------------------------

@@ -90,6 +90,41 @@ def replace_table(df: DataFrame, database: str, name: str, location: str | None
     return spark.table(f"`{database}`.`{name}`")
 
 
+def replace_partitioned_table(df: DataFrame, database: str, name: str, partition_by: list[str],
+                              location: str | None = None) -> DataFrame:
+    """Like :func:`replace_table`, for a table partitioned by ``partition_by`` (stored last)."""
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    path = location or table_location(spark, database, name)
+    df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).option("path", path) \
+        .saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def replace_partitions(df: DataFrame, database: str, name: str) -> None:
+    """Overwrite only the partitions of a partitioned table that ``df`` has rows for.
+
+    Other partitions are left as they are (dynamic partition overwrite, switched on for this
+    write only).
+    """
+    spark = df.sparkSession
+    full = f"`{database}`.`{name}`"
+    columns = spark.table(full).columns
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.select(*columns).write.mode("overwrite").insertInto(full)
+    finally:
+        spark.conf.set(setting, previous)
+
+
+def append_to_table(df: DataFrame, database: str, name: str) -> None:
+    """Append the rows of ``df`` to an existing table (columns matched by name)."""
+    full = f"`{database}`.`{name}`"
+    df.select(*df.sparkSession.table(full).columns).write.mode("append").insertInto(full)
+
+
 def row_count_report(spark: SparkSession, counts: list[tuple[str, int]], name_col: str) -> DataFrame:
     """A small two-column report (name, row_count) of tables a job has written."""
     return spark.createDataFrame(counts, f"{name_col} string, row_count bigint")
