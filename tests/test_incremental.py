@@ -70,23 +70,25 @@ def test_customer_fact_refresh_equals_rebuild(spark):
 
 
 def test_refresh_rewrites_only_touched_months(spark):
-    import glob
     import os
+    from urllib.parse import urlparse
 
-    from reviewhouse.sources.files import replace_partitioned_table, replace_partitions, table_location
+    from reviewhouse.sources.files import replace_partitioned_table, replace_partitions
+
+    def month_two_files():
+        files = [urlparse(f).path for f in spark.table("t_incremental.monthly").inputFiles()]
+        return {p: os.path.getmtime(p) for p in files if "year=2021/month=2/" in p}
 
     rows = [(1, 1, 2021, "1.000"), (2, 2, 2021, "2.000"), (3, None, None, "3.000")]
     fact = spark.createDataFrame(rows, "customer_id long, month long, year long, amount_spent string") \
         .withColumn("amount_spent", F.col("amount_spent").cast("decimal(29,3)"))
     replace_partitioned_table(fact, "t_incremental", "monthly", ["year", "month"])
-    root = table_location(spark, "t_incremental", "monthly")
-    untouched = sorted(glob.glob(os.path.join(root, "year=2021", "month=2", "*.parquet")))
-    before = {p: os.path.getmtime(p) for p in untouched}
+    before = month_two_files()
     update = spark.createDataFrame([(1, 1, 2021, "5.000"), (4, None, None, "4.000")],
                                    "customer_id long, month long, year long, amount_spent string") \
         .withColumn("amount_spent", F.col("amount_spent").cast("decimal(29,3)"))
     replace_partitions(update, "t_incremental", "monthly")
-    after = {p: os.path.getmtime(p) for p in sorted(glob.glob(os.path.join(root, "year=2021", "month=2", "*.parquet")))}
+    after = month_two_files()
     assert before == after and before
     got = sorted((r["customer_id"], str(r["amount_spent"])) for r in spark.table("t_incremental.monthly").collect())
     assert got == [(1, "5.000"), (2, "2.000"), (4, "4.000")]
