@@ -47,6 +47,8 @@ DIMENSIONS = {
     "dim_date": ("date", "id_dim_date", ["log_date"]),
 }
 FACT_KEYS = ["id_dim_date", "id_dim_location", "id_dim_devices", "id_dim_os", "id_dim_browser"]
+# Consecutive date keys stored together in one partition of the incrementally merged movie fact.
+DATE_KEYS_PER_PARTITION = 32
 # Landing time that splits the logs into the earlier load and the new day in the registered jobs.
 DEFAULT_CUTOFF = dt.datetime(2022, 6, 1)
 
@@ -104,15 +106,20 @@ def dimension_members_report(dims: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def merge_movie_fact(fact: DataFrame, reviews: DataFrame, new_logs: DataFrame, merged_dims: dict[str, DataFrame]) -> DataFrame:
-    """Add the measures of the new logs' review/log pairs to the fact, keeping the ids of existing rows."""
+def movie_fact_delta(reviews: DataFrame, new_logs: DataFrame, merged_dims: dict[str, DataFrame]) -> DataFrame:
+    """Measures of the new logs' review/log pairs per combination of (merged) dimension keys."""
     combos = review_log_pairs(reviews, new_logs)
     lookups = [("dim_date", "log_date", "id_dim_date"), ("dim_location", "location", "id_dim_location"),
                ("dim_devices", "device", "id_dim_devices"), ("dim_os", "os", "id_dim_os"),
                ("dim_browser", "browser", "id_dim_browser")]
     keyed = lookup_dimension_keys(combos, [(merged_dims[d], attr, key) for d, attr, key in lookups], checked_broadcast=True)
-    delta = keyed.groupBy(*FACT_KEYS).agg(F.sum("review_score").cast("long").alias("d_score"),
+    return keyed.groupBy(*FACT_KEYS).agg(F.sum("review_score").cast("long").alias("d_score"),
                                          F.sum("review_count").cast("long").alias("d_count"))
+
+
+def merge_movie_fact(fact: DataFrame, delta: DataFrame) -> DataFrame:
+    """Add the delta's measures to the fact rows with the same keys (NULL keys match), keeping their
+    ids; key combinations the fact lacks become new rows with fresh ids."""
     old = fact.select("id_fact_movie_analytics", *FACT_KEYS, "review_score", "review_count")
     joined = null_safe_join(old, delta, FACT_KEYS, "full_outer")
     keys = [F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in FACT_KEYS]
@@ -157,21 +164,40 @@ def merge_dimensions_incremental_job(spark: SparkSession, source_dir: str, cutof
     return dimension_members_report(stored)
 
 
+def date_bucket_expr():
+    """Storage partition of a movie fact row: its date key divided into runs of consecutive keys."""
+    return F.floor((F.col("id_dim_date") - 1) / DATE_KEYS_PER_PARTITION).cast("long")
+
+
 def merge_movie_fact_incremental_job(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                                      database: str = DEFAULT_WAREHOUSE_DB) -> DataFrame:
-    """Build the movie fact from logs landed before ``cutoff``, then merge in the rest."""
+    """Build the movie fact from logs landed before ``cutoff``, then merge in the rest.
+
+    The fact is stored partitioned by runs of consecutive date keys; only the partitions holding
+    dates the new logs touch are rewritten (their stored rows merged with the new measures), every
+    other partition keeps its files. Rerunning the job rebuilds everything from the start.
+    """
     before, after = _parsed_split(spark, source_dir, cutoff)
     regions = read_landing(spark, source_dir, "us_regions")
     reviews = classify_reviews(read_landing(spark, source_dir, "movie_review"))
+    table = "fact_movie_analytics_by_date_run"
+    order = ["id_fact_movie_analytics", *FACT_KEYS, "review_score", "review_count"]
     with stored_once(before, "logs-before") as before, stored_once(after, "logs-after") as after, \
             stored_once(reviews, "reviews") as reviews:
         first = {name: replace_table(df, database, f"{name}_incremental")
                  for name, df in build_dimensions(before, regions).items()}
-        fact = replace_table(fact_movie_analytics(reviews, before, first, checked_broadcast=True), database,
-                             "fact_movie_analytics_incremental")
+        initial = fact_movie_analytics(reviews, before, first, checked_broadcast=True)
+        replace_partitioned_table(initial.withColumn("date_bucket", date_bucket_expr()), database, table, ["date_bucket"])
         merged_dims = {name: replace_table(df, database, f"{name}_merged")
                        for name, df in merge_dimensions(first, after, regions).items()}
-        return replace_table(merge_movie_fact(fact, reviews, after, merged_dims), database, "fact_movie_analytics_merged")
+        with stored_once(movie_fact_delta(reviews, after, merged_dims).withColumn("date_bucket", date_bucket_expr()),
+                         "fact-delta") as delta:
+            touched = delta.select("date_bucket").distinct()
+            current = null_safe_join(spark.table(f"`{database}`.`{table}`"), touched, ["date_bucket"], "left_semi")
+            merged = merge_movie_fact(current, delta.drop("date_bucket")).withColumn("date_bucket", date_bucket_expr())
+            with stored_once(merged, "touched-dates") as merged:
+                replace_partitions(merged, database, table)
+    return spark.table(f"`{database}`.`{table}`").select(*order)
 
 
 def refresh_customer_fact_incremental_job(spark: SparkSession, source_dir: str, raw_db: str = DEFAULT_RAW_DB,

@@ -92,11 +92,15 @@ def replace_table(df: DataFrame, database: str, name: str, location: str | None
 
 def replace_partitioned_table(df: DataFrame, database: str, name: str, partition_by: list[str],
                               location: str | None = None) -> DataFrame:
-    """Like :func:`replace_table`, for a table partitioned by ``partition_by`` (stored last)."""
+    """Like :func:`replace_table`, for a table partitioned by ``partition_by`` (stored last).
+
+    Rows are rebalanced on the partition columns first, so each partition is written by few tasks
+    (few files) while adaptive execution still splits an oversized partition.
+    """
     spark = df.sparkSession
     ensure_database(spark, database)
     path = location or table_location(spark, database, name)
-    df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).option("path", path) \
+    df.hint("rebalance", *partition_by).write.mode("overwrite").format("parquet").partitionBy(*partition_by).option("path", path) \
         .saveAsTable(f"`{database}`.`{name}`")
     return spark.table(f"`{database}`.`{name}`")
 
@@ -110,6 +114,9 @@ def replace_partitions(df: DataFrame, database: str, name: str) -> None:
     spark = df.sparkSession
     full = f"`{database}`.`{name}`"
     columns = spark.table(full).columns
+    partition_by = [c.name for c in spark.catalog.listColumns(name, database) if c.isPartition]
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     setting = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(setting)
     spark.conf.set(setting, "dynamic")

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from reviewhouse.plans.incremental import merge_customer_fact, merge_dimensions, merge_movie_fact
+from reviewhouse.plans.incremental import merge_customer_fact, merge_dimensions, merge_movie_fact, movie_fact_delta
 from reviewhouse.plans.logs import parse_review_logs
 from reviewhouse.plans.reviews import classify_reviews
 from reviewhouse.plans.warehouse import build_dimensions, fact_customer_analytics, fact_movie_analytics
@@ -52,7 +52,7 @@ def test_merged_movie_fact_equals_rebuild_and_keeps_ids(spark):
     first = {k: v.cache() for k, v in build_dimensions(before, regions).items()}
     fact = fact_movie_analytics(reviews, before, first).cache()
     merged_dims = {k: v.cache() for k, v in merge_dimensions(first, after, regions).items()}
-    merged = merge_movie_fact(fact, reviews, after, merged_dims).cache()
+    merged = merge_movie_fact(fact, movie_fact_delta(reviews, after, merged_dims)).cache()
     rebuilt = fact_movie_analytics(reviews, before.unionByName(after), merged_dims)
     measures = [c for c in rebuilt.columns if c != "id_fact_movie_analytics"]
     assert same_rows(merged.select(*measures), rebuilt.select(*measures))
@@ -92,3 +92,18 @@ def test_refresh_rewrites_only_touched_months(spark):
     assert before == after and before
     got = sorted((r["customer_id"], str(r["amount_spent"])) for r in spark.table("t_incremental.monthly").collect())
     assert got == [(1, "5.000"), (2, "2.000"), (4, "4.000")]
+
+
+def test_incremental_movie_fact_job_equals_rebuild(spark):
+    from reviewhouse.plans.incremental import merge_movie_fact_incremental_job
+
+    d = scale_dir("sf0.001")
+    out = merge_movie_fact_incremental_job(spark, d, cutoff=CUTOFF, database="t_inc_job")
+    dims = {name: spark.table(f"t_inc_job.{name}_merged") for name in
+            ("dim_devices", "dim_os", "dim_location", "dim_browser", "dim_date")}
+    logs = parse_review_logs(read_landing(spark, d, "log_reviews"))
+    reviews = classify_reviews(read_landing(spark, d, "movie_review"))
+    rebuilt = fact_movie_analytics(reviews, logs, dims)
+    measures = [c for c in rebuilt.columns if c != "id_fact_movie_analytics"]
+    assert same_rows(out.select(*measures), rebuilt.select(*measures))
+    assert out.select("id_fact_movie_analytics").distinct().count() == out.count()
