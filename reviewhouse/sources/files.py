@@ -114,7 +114,7 @@ def replace_partitions(df: DataFrame, database: str, name: str) -> None:
     spark = df.sparkSession
     full = f"`{database}`.`{name}`"
     columns = spark.table(full).columns
-    partition_by = [c.name for c in spark.catalog.listColumns(name, database) if c.isPartition]
+    partition_by = [c.name for c in spark.catalog.listColumns(f"{database}.{name}") if c.isPartition]
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     setting = "spark.sql.sources.partitionOverwriteMode"
