@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +52,8 @@ def season_expr(date: Column, year: int | None = SEASON_YEAR) -> Column:
 
 def add_season(df: DataFrame, col: str, year: int | None = SEASON_YEAR, out: str = "season") -> DataFrame:
     return df.withColumn(out, season_expr(F.col(col), year))
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal with the wall-clock value of ``value`` in every session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewhouse.functions.dates import add_date_parts, season_expr
+from reviewhouse.functions.dates import add_date_parts, ntz_literal, season_expr
 from reviewhouse.operators.aggregates import distinct_members
 from reviewhouse.operators.joins import enrich_region, lookup_dimension_keys, null_safe_join
 from reviewhouse.plans.logs import parse_review_logs, review_logs_sql
@@ -148,7 +148,7 @@ def merge_customer_fact(fact: DataFrame, new_purchases: DataFrame) -> DataFrame:
 
 def _parsed_split(spark: SparkSession, source_dir: str, cutoff: dt.datetime):
     logs = read_landing(spark, source_dir, "log_reviews", spread=True)
-    landed_before = F.col("landed_at") < F.lit(cutoff)
+    landed_before = F.col("landed_at") < ntz_literal(cutoff)
     return parse_review_logs(logs.where(landed_before)), parse_review_logs(logs.where(~landed_before))
 
 

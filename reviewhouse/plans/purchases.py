@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewhouse.functions.dates import ntz_literal
 from reviewhouse.operators.aggregates import line_value_expr
 from reviewhouse.operators.windows import top_n, top_n_per_group
 from reviewhouse.plans.reviews import check_rows
@@ -118,7 +119,7 @@ def customer_rfm(purchases: DataFrame, as_of: dt.datetime = RFM_AS_OF) -> DataFr
         F.count_distinct(F.when(regular, F.col("invoice_number"))).alias("frequency"),
         F.sum(line_value_expr()).alias("monetary"),
     )
-    micros = F.timestamp_diff("MICROSECOND", F.col("last_purchase"), F.lit(as_of).cast("timestamp_ntz"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("last_purchase"), ntz_literal(as_of))
     return per_customer.select(
         F.col("customer_id").cast("long"),
         F.floor(micros / F.lit(_DAY_MICROS)).cast("int").alias("recency_days"),

@@ -77,11 +77,13 @@ def stream_daily_log_counts_watermark(spark: SparkSession, logs_path: str, work_
     output, checkpoint = _dirs(work_dir)
     parsed = parse_review_logs(landing_stream(spark, logs_path, "log_reviews", max_files_per_trigger, file_glob))
     timed = parsed.where(F.col("log_date").isNotNull()).withColumn("event_time", F.col("log_date").cast("timestamp"))
+    # Each log date is one event-time value (its midnight), so grouping on it is a daily window
+    # that does not depend on how windows align with the session time zone.
     counts = (
         timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day"), "location")
+        .groupBy("event_time", "location")
         .agg(F.count(F.lit(1)).alias("entries"))
-        .select(F.to_date(F.col("window.start")).alias("log_date"), "location", "entries")
+        .select(F.to_date("event_time").alias("log_date"), "location", "entries")
     )
     run_to_completion(emit_changes(counts, output, checkpoint))
     return current_from_changes(spark, output, ["log_date", "location"], ["entries"], DAY_COUNTS_SCHEMA)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from reviewhouse.functions.dates import ntz_literal
 from reviewhouse.plans.incremental import merge_customer_fact, merge_dimensions, merge_movie_fact, movie_fact_delta
 from reviewhouse.plans.logs import parse_review_logs
 from reviewhouse.plans.reviews import classify_reviews
@@ -19,8 +20,8 @@ CUTOFF = dt.datetime(2021, 9, 1)
 def split(spark):
     d = scale_dir("sf0.001")
     logs = read_landing(spark, d, "log_reviews")
-    before = parse_review_logs(logs.where(F.col("landed_at") < F.lit(CUTOFF))).cache()
-    after = parse_review_logs(logs.where(F.col("landed_at") >= F.lit(CUTOFF))).cache()
+    before = parse_review_logs(logs.where(F.col("landed_at") < ntz_literal(CUTOFF))).cache()
+    after = parse_review_logs(logs.where(F.col("landed_at") >= ntz_literal(CUTOFF))).cache()
     return before, after, read_landing(spark, d, "us_regions"), classify_reviews(read_landing(spark, d, "movie_review")).cache()
 
 
