@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reviewhouse.functions.dates import ntz_literal
 from reviewhouse.operators.aggregates import line_value_expr
 from reviewhouse.operators.windows import top_n, top_n_per_group
+from reviewhouse.plans.logs import REVIEW_LOGS_SQL, parse_review_logs
 from reviewhouse.plans.reviews import check_rows
 from reviewhouse.functions.text import positive_label_expr
 from reviewhouse.plans.warehouse import fact_customer_analytics
@@ -210,6 +211,26 @@ def customer_review_and_spend(reviews: DataFrame, purchases: DataFrame) -> DataF
     )
 
 
+def customer_activity_timeline(reviews: DataFrame, review_logs: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per customer id found in the reviews or the purchases: the first and last log date of their
+    reviews' activity next to their first and last purchase time.
+
+    Reviews carry no date of their own, so review activity is dated by the parsed log rows of the
+    customer's reviews (equal non-NULL review id). NULL customers are left out.
+    """
+    owners = (reviews.where(F.col("id_review").isNotNull() & F.col("cid").isNotNull())
+              .select(F.col("id_review").alias("review_id"), F.col("cid").cast("long").alias("customer_id")).distinct())
+    dated = (review_logs.where(F.col("review_id").isNotNull() & F.col("log_date").isNotNull())
+             .groupBy("review_id").agg(F.min("log_date").alias("first"), F.max("log_date").alias("last")))
+    review_side = (owners.join(dated, "review_id", "left").groupBy("customer_id")
+                   .agg(F.min("first").alias("first_review_activity"), F.max("last").alias("last_review_activity")))
+    purchase_side = (purchases.where(F.col("customer_id").isNotNull())
+                     .groupBy(F.col("customer_id").cast("long").alias("customer_id"))
+                     .agg(F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase")))
+    return review_side.join(purchase_side, "customer_id", "full_outer").select(
+        "customer_id", "first_review_activity", "last_review_activity", "first_purchase", "last_purchase")
+
+
 def distinct_customers_per_country_approx(purchases: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per country (NULL country as a group)."""
     return purchases.groupBy("country").agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers"))
@@ -274,6 +295,12 @@ def customer_review_and_spend_job(spark, source_dir):
     return customer_review_and_spend(read_landing(spark, source_dir, "movie_review"), _purchases(spark, source_dir))
 
 
+def customer_activity_timeline_job(spark, source_dir):
+    return customer_activity_timeline(read_landing(spark, source_dir, "movie_review"),
+                                      parse_review_logs(read_landing(spark, source_dir, "log_reviews", spread=True)),
+                                      _purchases(spark, source_dir))
+
+
 def distinct_customers_per_country_approx_job(spark, source_dir):
     return distinct_customers_per_country_approx(_purchases(spark, source_dir))
 
@@ -406,3 +433,17 @@ SELECT COALESCE(r.customer_id, p.customer_id) AS customer_id,
        COALESCE(p.purchase_lines, 0) AS purchase_lines, p.amount_spent
 FROM r FULL OUTER JOIN p ON r.customer_id = p.customer_id
 """
+
+CUSTOMER_ACTIVITY_TIMELINE_SQL = f"""
+WITH o AS (SELECT DISTINCT id_review AS review_id, CAST(cid AS BIGINT) AS customer_id FROM movie_review
+           WHERE id_review IS NOT NULL AND cid IS NOT NULL),
+d AS (SELECT review_id, MIN(log_date) AS f, MAX(log_date) AS l FROM ({REVIEW_LOGS_SQL}) rl
+      WHERE review_id IS NOT NULL AND log_date IS NOT NULL GROUP BY review_id),
+r AS (SELECT o.customer_id, MIN(d.f) AS first_review_activity, MAX(d.l) AS last_review_activity
+      FROM o LEFT JOIN d ON o.review_id = d.review_id GROUP BY o.customer_id),
+p AS (SELECT CAST(customer_id AS BIGINT) AS customer_id, MIN(invoice_date) AS first_purchase, MAX(invoice_date) AS last_purchase
+      FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT COALESCE(r.customer_id, p.customer_id) AS customer_id, r.first_review_activity, r.last_review_activity,
+       p.first_purchase, p.last_purchase
+FROM r FULL OUTER JOIN p ON r.customer_id = p.customer_id
+"""
