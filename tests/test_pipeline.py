@@ -42,3 +42,13 @@ def test_failed_step_is_named(spark):
     with pytest.raises(PipelineStepError) as err:
         daily_refresh(spark, "/nonexistent-folder", tempfile.mkdtemp(prefix="staging-"), "t_raw2", "t_dwh2")
     assert err.value.step == "stage_sources"
+
+
+def test_command_line_stage_sources(spark, capsys):
+    from reviewhouse.__main__ import main
+
+    staging = tempfile.mkdtemp(prefix="cli-staging-")
+    assert main(["stage-sources", "--source", scale_dir("sf0.001"), "--staging", staging,
+                 "--as-of", "2024-01-01T00:00:00"]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == {"reviews", "logs", "user_purchase"}
