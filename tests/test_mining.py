@@ -96,3 +96,15 @@ def test_approx_top_words_error_bounds(spark):
     assert must <= set(words)
     full = approx_top_review_words(reviews).collect()
     assert all(abs(r["est"] - exact[r["word"]]) <= 0.001 * n for r in full)
+
+
+def test_connected_components_long_chain(spark):
+    from reviewhouse.operators.graph import connected_components
+
+    # A chain of 200 members, each linked to the next by one identifier, plus a separate pair.
+    edges = [(i, f"id{i}") for i in range(1, 201)] + [(i + 1, f"id{i}") for i in range(1, 200)]
+    edges += [(500, "x"), (501, "x")]
+    df = spark.createDataFrame(edges, "member long, identifier string")
+    got = {r["member"]: r["component"] for r in connected_components(df, max_rounds=30).collect()}
+    assert all(got[i] == 1 for i in range(1, 201))
+    assert got[500] == got[501] == 500
