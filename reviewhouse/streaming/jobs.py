@@ -32,11 +32,64 @@ def _dirs(work_dir: str) -> tuple[str, str]:
     return os.path.join(work_dir, "output"), os.path.join(work_dir, "checkpoint")
 
 
-# ---- appending jobs ------------------------------------------------------------------------
+# ---- plans over streaming inputs ------------------------------------------------------------
+# Each takes the streaming landing DataFrame(s) and returns the streaming result. Start them with
+# ``append_to_files`` (appending plans) or ``emit_changes`` (aggregating plans); pass
+# ``available_now=False`` and a processing-time trigger to keep a query running continuously.
 
 
-def stream_parse_review_logs(spark: SparkSession, logs_path: str, work_dir: str, max_files_per_trigger: int | None = None,
-        file_glob: str | None = None) -> DataFrame:
+def daily_log_counts_plan(log_stream: DataFrame) -> DataFrame:
+    """Running rows per (log_date, location), late rows counted in their own day, however late."""
+    parsed = parse_review_logs(log_stream)
+    return parsed.where(F.col("log_date").isNotNull()).groupBy("log_date", "location").agg(
+        F.count(F.lit(1)).alias("entries"))
+
+
+def daily_log_counts_watermark_plan(log_stream: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Per-day rows per location with bounded state.
+
+    The event time is the log date; once the newest log date seen passes a day by ``lateness``,
+    that day's state is dropped and rows arriving for it later are ignored. Each log date is one
+    event-time value (its midnight), so grouping on it is a daily window that does not depend on
+    how windows align with the session time zone.
+    """
+    parsed = parse_review_logs(log_stream)
+    timed = parsed.where(F.col("log_date").isNotNull()).withColumn("event_time", F.col("log_date").cast("timestamp"))
+    return (
+        timed.withWatermark("event_time", lateness)
+        .groupBy("event_time", "location")
+        .agg(F.count(F.lit(1)).alias("entries"))
+        .select(F.to_date("event_time").alias("log_date"), "location", "entries")
+    )
+
+
+def review_sentiment_by_date_plan(log_stream: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Positive and total review/log pairs per log date, joining landing logs to static reviews.
+
+    The static side is reduced to one row per review id (positives, rows) before the stream-static
+    join, so repeated reviews multiply pairs exactly as a row-level join would.
+    """
+    per_review = (
+        reviews.where(F.col("id_review").isNotNull())
+        .groupBy(F.col("id_review").alias("review_id"))
+        .agg(F.sum(positive_label_expr(F.col("review_str"))).cast("long").alias("positives"),
+             F.count(F.lit(1)).alias("review_rows"))
+    )
+    pairs = parse_review_logs(log_stream).where(F.col("review_id").isNotNull()).join(per_review, "review_id")
+    return pairs.groupBy("log_date").agg(F.sum("positives").cast("long").alias("review_score"),
+                                         F.sum("review_rows").cast("long").alias("review_count"))
+
+
+def dedupe_log_rows_plan(log_stream: DataFrame) -> DataFrame:
+    """Earliest landing time per distinct (id_review, log); seen keys live in the state store."""
+    return log_stream.groupBy("id_review", "log").agg(F.min("landed_at").alias("landed_at"))
+
+
+# ---- available-now runs that return the result ------------------------------------------------
+
+
+def stream_parse_review_logs(spark: SparkSession, logs_path: str, work_dir: str,
+                             max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Flatten landing logs into a ``review_logs`` Parquet dataset as files arrive; return the dataset."""
     output, checkpoint = _dirs(work_dir)
     stream = landing_stream(spark, logs_path, "log_reviews", max_files_per_trigger, file_glob)
@@ -44,8 +97,8 @@ def stream_parse_review_logs(spark: SparkSession, logs_path: str, work_dir: str,
     return spark.read.schema(REVIEW_LOGS).parquet(output)
 
 
-def stream_classify_reviews(spark: SparkSession, reviews_path: str, work_dir: str, max_files_per_trigger: int | None = None,
-        file_glob: str | None = None) -> DataFrame:
+def stream_classify_reviews(spark: SparkSession, reviews_path: str, work_dir: str,
+                            max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Label landing reviews as files arrive; each row carries its micro-batch's start instant."""
     output, checkpoint = _dirs(work_dir)
     stream = landing_stream(spark, reviews_path, "movie_review", max_files_per_trigger, file_glob)
@@ -53,77 +106,46 @@ def stream_classify_reviews(spark: SparkSession, reviews_path: str, work_dir: st
     return spark.read.schema(CLASSIFIED_MOVIE_REVIEW).parquet(output)
 
 
-# ---- aggregating jobs ----------------------------------------------------------------------
-
-
-def stream_daily_log_counts(spark: SparkSession, logs_path: str, work_dir: str, max_files_per_trigger: int | None = None,
-        file_glob: str | None = None) -> DataFrame:
-    """Running rows per (log_date, location), late rows counted in their own day, however late."""
+def stream_daily_log_counts(spark: SparkSession, logs_path: str, work_dir: str,
+                            max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+    """Run :func:`daily_log_counts_plan` over the files landed so far and return the current counts."""
     output, checkpoint = _dirs(work_dir)
-    parsed = parse_review_logs(landing_stream(spark, logs_path, "log_reviews", max_files_per_trigger, file_glob))
-    counts = parsed.where(F.col("log_date").isNotNull()).groupBy("log_date", "location").agg(F.count(F.lit(1)).alias("entries"))
-    run_to_completion(emit_changes(counts, output, checkpoint))
+    stream = landing_stream(spark, logs_path, "log_reviews", max_files_per_trigger, file_glob)
+    run_to_completion(emit_changes(daily_log_counts_plan(stream), output, checkpoint))
     return current_from_changes(spark, output, ["log_date", "location"], ["entries"], DAY_COUNTS_SCHEMA)
 
 
 def stream_daily_log_counts_watermark(spark: SparkSession, logs_path: str, work_dir: str, lateness: str = "3 days",
                                       max_files_per_trigger: int | None = None,
-        file_glob: str | None = None) -> DataFrame:
-    """Per-day rows per location with bounded state.
-
-    The event time is the log date; once the newest log date seen passes a day by ``lateness``,
-    that day's window closes, its state is dropped and rows arriving for it later are ignored.
-    """
+                                      file_glob: str | None = None) -> DataFrame:
+    """Run :func:`daily_log_counts_watermark_plan` over the files landed so far; return the counts."""
     output, checkpoint = _dirs(work_dir)
-    parsed = parse_review_logs(landing_stream(spark, logs_path, "log_reviews", max_files_per_trigger, file_glob))
-    timed = parsed.where(F.col("log_date").isNotNull()).withColumn("event_time", F.col("log_date").cast("timestamp"))
-    # Each log date is one event-time value (its midnight), so grouping on it is a daily window
-    # that does not depend on how windows align with the session time zone.
-    counts = (
-        timed.withWatermark("event_time", lateness)
-        .groupBy("event_time", "location")
-        .agg(F.count(F.lit(1)).alias("entries"))
-        .select(F.to_date("event_time").alias("log_date"), "location", "entries")
-    )
-    run_to_completion(emit_changes(counts, output, checkpoint))
+    stream = landing_stream(spark, logs_path, "log_reviews", max_files_per_trigger, file_glob)
+    run_to_completion(emit_changes(daily_log_counts_watermark_plan(stream, lateness), output, checkpoint))
     return current_from_changes(spark, output, ["log_date", "location"], ["entries"], DAY_COUNTS_SCHEMA)
 
 
 def stream_customer_monthly_spend(spark: SparkSession, purchases_path: str, work_dir: str,
-                                  max_files_per_trigger: int | None = None,
-        file_glob: str | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """The customer monthly spend fact, kept current while purchase lines arrive."""
     output, checkpoint = _dirs(work_dir)
-    fact = fact_customer_analytics(landing_stream(spark, purchases_path, "user_purchase", max_files_per_trigger, file_glob))
-    run_to_completion(emit_changes(fact, output, checkpoint))
+    stream = landing_stream(spark, purchases_path, "user_purchase", max_files_per_trigger, file_glob)
+    run_to_completion(emit_changes(fact_customer_analytics(stream), output, checkpoint))
     return current_from_changes(spark, output, ["customer_id", "month", "year"], ["amount_spent"], SPEND_SCHEMA)
 
 
 def stream_review_sentiment_by_date(spark: SparkSession, logs_path: str, reviews: DataFrame, work_dir: str,
                                     max_files_per_trigger: int | None = None,
-        file_glob: str | None = None) -> DataFrame:
-    """Positive and total review/log pairs per log date as logs land, against static reviews.
-
-    The static side is reduced to one row per review id (positives, rows) before the stream-static
-    join, so repeated reviews multiply pairs exactly as a row-level join would.
-    """
+                                    file_glob: str | None = None) -> DataFrame:
+    """Run :func:`review_sentiment_by_date_plan` over the logs landed so far; return the counts."""
     output, checkpoint = _dirs(work_dir)
-    per_review = (
-        reviews.where(F.col("id_review").isNotNull())
-        .groupBy(F.col("id_review").alias("review_id"))
-        .agg(F.sum(positive_label_expr(F.col("review_str"))).cast("long").alias("positives"),
-             F.count(F.lit(1)).alias("review_rows"))
-    )
-    parsed = parse_review_logs(landing_stream(spark, logs_path, "log_reviews", max_files_per_trigger, file_glob))
-    pairs = parsed.where(F.col("review_id").isNotNull()).join(per_review, "review_id")
-    by_date = pairs.groupBy("log_date").agg(F.sum("positives").cast("long").alias("review_score"),
-                                            F.sum("review_rows").cast("long").alias("review_count"))
-    run_to_completion(emit_changes(by_date, output, checkpoint))
+    stream = landing_stream(spark, logs_path, "log_reviews", max_files_per_trigger, file_glob)
+    run_to_completion(emit_changes(review_sentiment_by_date_plan(stream, reviews), output, checkpoint))
     return current_from_changes(spark, output, ["log_date"], ["review_score", "review_count"], SENTIMENT_SCHEMA)
 
 
-def stream_dedupe_log_rows(spark: SparkSession, logs_path: str, work_dir: str, max_files_per_trigger: int | None = None,
-        file_glob: str | None = None) -> DataFrame:
+def stream_dedupe_log_rows(spark: SparkSession, logs_path: str, work_dir: str,
+                           max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """One row per distinct (id_review, log) seen so far, with its earliest landing time.
 
     Seen keys live in the query's state store, so a restarted query recognises rows delivered
@@ -131,10 +153,8 @@ def stream_dedupe_log_rows(spark: SparkSession, logs_path: str, work_dir: str, m
     """
     output, checkpoint = _dirs(work_dir)
     stream = landing_stream(spark, logs_path, "log_reviews", max_files_per_trigger, file_glob)
-    firsts = stream.groupBy("id_review", "log").agg(F.min("landed_at").alias("landed_at"))
-    run_to_completion(emit_changes(firsts, output, checkpoint))
-    current = current_from_changes(spark, output, ["id_review", "log"], ["landed_at"], DEDUPE_SCHEMA)
-    return current
+    run_to_completion(emit_changes(dedupe_log_rows_plan(stream), output, checkpoint))
+    return current_from_changes(spark, output, ["id_review", "log"], ["landed_at"], DEDUPE_SCHEMA)
 
 
 # ---- jobs over a folder of landing tables -------------------------------------------------

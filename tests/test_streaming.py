@@ -103,3 +103,25 @@ def test_watermark_drops_rows_for_closed_days(spark):
     out = {(r["log_date"].isoformat(), r["location"]): r["entries"]
            for r in stream_daily_log_counts_watermark(spark, inbox, work, lateness="3 days", max_files_per_trigger=1).collect()}
     assert out == {("2021-05-20", "Ohio"): 1, ("2021-05-31", "Ohio"): 1, ("2021-05-30", "Ohio"): 1}
+
+
+def test_continuous_query_picks_up_new_files(spark):
+    from reviewhouse.streaming.core import emit_changes, current_from_changes, landing_stream
+    from reviewhouse.streaming.jobs import DAY_COUNTS_SCHEMA, daily_log_counts_plan
+
+    inbox, work = tempfile.mkdtemp(prefix="inbox-"), tempfile.mkdtemp(prefix="work-")
+    chunks = landing_files("log_reviews", 2)
+    land(inbox, chunks[:1], 0)
+    stream = landing_stream(spark, inbox, "log_reviews")
+    query = emit_changes(daily_log_counts_plan(stream), os.path.join(work, "out"), os.path.join(work, "ckpt"),
+                         available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        land(inbox, chunks[1:], 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    out = current_from_changes(spark, os.path.join(work, "out"), ["log_date", "location"], ["entries"], DAY_COUNTS_SCHEMA)
+    parsed = parse_review_logs(read_landing(spark, scale_dir("sf0.001"), "log_reviews"))
+    expected = parsed.where(F.col("log_date").isNotNull()).groupBy("log_date", "location").agg(F.count(F.lit(1)).alias("entries"))
+    assert same_rows(out, expected)
