@@ -71,3 +71,21 @@ def _stored_logs(spark):
         logs.parse_review_logs(read_landing(spark, scale_dir("sf0.001"), "log_reviews")).write.parquet(path)
         _LOGS["path"] = path
     return _LOGS["path"]
+
+
+def test_movie_fact_plan_broadcasts_lookups_and_preaggregates(spark):
+    stored = spark.read.parquet(_stored_logs(spark))
+    regions = read_landing(spark, scale_dir("sf0.001"), "us_regions")
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="dims-")
+    dims = {}
+    for name, df in warehouse.build_dimensions(stored, regions).items():
+        df.write.parquet(f"{folder}/{name}")
+        dims[name] = spark.read.parquet(f"{folder}/{name}")
+    reviews_df = reviews.classify_reviews(read_landing(spark, scale_dir("sf0.001"), "movie_review"))
+    fact = warehouse.fact_movie_analytics(reviews_df, stored, dims, checked_broadcast=True)
+    plan = plan_of(fact)
+    assert plan.count("BroadcastHashJoin") >= 5
+    assert not any(node in plan for node in BAD_JOINS + PYTHON_NODES)
+    optimized = optimized_of(fact)
+    assert optimized.index("Join Inner") < optimized.rindex("Aggregate")
