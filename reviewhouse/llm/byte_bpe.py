@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from reviewhouse.llm.pieces import binary_array, gather, split_pieces
 from reviewhouse.llm.tables import read_table
@@ -39,11 +40,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Integer arrays in few bytes: byte by byte in planes, so that the mostly empty high bytes compress away."""
+    press = ZstdCompressor(level=3)
     batch = pa.RecordBatch.from_arrays(
-        [pa.array([a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes()], pa.large_binary()) for a in arrays],
+        [pa.array([press.compress(a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes())], pa.binary()) for a in arrays],
         [a.dtype.str for a in arrays])
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, batch.schema) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -51,8 +53,8 @@ def pack(*arrays: np.ndarray) -> bytes:
 def unpack(data: bytes) -> list[np.ndarray]:
     """The arrays given to :func:`pack`."""
     batch = pa.ipc.open_stream(data).read_next_batch()
-    return [np.frombuffer(c[0].as_buffer(), np.uint8).reshape(np.dtype(n).itemsize, -1).T.copy().view(n).ravel()
-            for n, c in zip(batch.schema.names, batch.columns)]
+    planes = [np.frombuffer(ZstdDecompressor().decompress(c[0].as_py()), np.uint8) for c in batch.columns]
+    return [p.reshape(np.dtype(n).itemsize, -1).T.copy().view(n).ravel() for n, p in zip(batch.schema.names, planes)]
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +82,10 @@ def encode_texts(docs: DataFrame, rank_file: str, buckets: int | None = None) ->
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, batch in enumerate(batches):
             words, codes, bounds = split_pieces(batch.column("text"))
+            order = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable").astype(np.int32)
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order), dtype=np.int32)
+            words, codes = words.take(pa.array(order)), rank[codes]  # small codes for frequent words pack best
             chunk = f"{TaskContext.get().partitionId()}-{k}"
             ids = batch.column("doc_id")
             bucket = np.fromiter((xxh32_intdigest(w) % buckets for w in words.to_pylist()), np.int32, len(words))
@@ -89,6 +95,8 @@ def encode_texts(docs: DataFrame, rank_file: str, buckets: int | None = None) ->
             place = xxh32_intdigest(chunk) % buckets
             known = np.asarray(ids.is_valid()).astype(np.uint8)
             yield rows([place], [chunk], [-1], [pack(codes, bucket, bounds, known, ids.fill_null(0).to_numpy())])
+            del words, codes
+            pa.default_memory_pool().release_unused()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
