@@ -7,7 +7,8 @@
    every training text a posterior label. The given label takes part as one more voter that may err.
 3. A linear classifier on which voters react is fitted to the posterior labels.
 
-Voter statistics cover all labelled texts; the two models are fitted on at most ``fit_rows`` of them.
+Voters are sought in at most ``label_rows`` labelled texts; the two models are fitted on at most ``fit_rows``
+of them. Scoring reads every text whole.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.tables import read_table
+from reviewhouse.llm.tables import read_table, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
@@ -145,7 +146,7 @@ def train_toxicity(rows: DataFrame, fit_rows: int = 20_000, min_contexts: int =
 
     Without examples of both labels, or without voters, every text gets the share of toxic rows as its score.
     """
-    rows = (rows.where(F.col("toxic").isin(0, 1)).select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    rows = stored(rows.where(F.col("toxic").isin(0, 1)).select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
             .groupBy(F.md5("text").alias("digest")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")))
     terms = [*find_voters(rows, min_contexts, max_voters), *SHAPES]
     every = dict(zip(terms, range(len(terms))))
@@ -182,10 +183,15 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def model_for(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model fitted to those ``docs`` whose ``labels`` (doc_id, toxic) are not held out."""
-    known = labels.where(F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return train_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+def model_for(docs: DataFrame, labels: DataFrame, label_rows: int = 50_000) -> ToxicityModel:
+    """The model fitted to those ``docs`` whose ``labels`` (doc_id, toxic) are not held out.
+
+    At most ``label_rows`` labels are used, picked by a hash of their doc_id, so they are small enough to send to every task
+    and no unlabelled text is shuffled.
+    """
+    known = (labels.where(F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(label_rows))
+    return train_toxicity(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
 
 
 def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
