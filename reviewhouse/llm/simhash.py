@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.tables import read_table, stored
@@ -94,16 +94,19 @@ def linked_sets(prints: np.ndarray, max_bits: int) -> np.ndarray:
     return out
 
 
+def fingerprint(words_per_shingle: int) -> Column:
+    """SimHash of the column ``text``."""
+    return F.pandas_udf(lambda texts: pd.Series([simhash(t, words_per_shingle) for t in texts], dtype="int64"), "bigint")(
+        F.col("text").cast("string"))
+
+
 def simhash_groups(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with ``simhash`` (bigint), ``group`` (a fingerprint naming its linked set) and ``component_id``.
+    """(doc_id, simhash, group, component_id) of each row of ``docs`` (doc_id, text).
 
-    ``component_id`` is the smallest doc_id of the set (NULL if it has none). Every row is kept, repeated rows
-    and NULL texts included; columns of these three names are replaced.
+    ``group`` is a fingerprint that names the linked set, ``component_id`` the smallest doc_id of the set (NULL if it
+    has none). Every row is kept, repeated rows and NULL texts included.
     """
-    fingerprint = F.pandas_udf(lambda texts: pd.Series(
-        [simhash(t, words_per_shingle) for t in texts], dtype="int64"), "bigint")
-    docs = docs.drop("simhash", "group", "component_id")
-    prints = stored(docs.withColumn("simhash", fingerprint(F.col("text").cast("string"))))
+    prints = stored(docs.select("doc_id", fingerprint(words_per_shingle).alias("simhash")))
     classes = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
     masks = F.array(*[F.lit(m).cast("bigint") for m in block_masks(max_bits)])
 
@@ -148,10 +151,18 @@ def simhash_groups(docs: DataFrame, words_per_shingle: int = 3, max_bits: int =
 
 
 def drop_near_copies(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one row of each linked set: one that carries the smallest doc_id."""
-    grouped = simhash_groups(docs, words_per_shingle, max_bits)
-    return (grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .dropDuplicates(["group"]).select(docs.columns))
+    """``docs`` with one row of each linked set: one that carries the smallest doc_id.
+
+    Only fingerprints are grouped. The texts are shuffled once, to the row that stays.
+    """
+    groups = simhash_groups(docs, words_per_shingle, max_bits)
+    stay = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group")
+            .agg(F.min("simhash").alias("kept_print"), F.first("component_id").alias("kept_id")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("kept_id"),
+                       fingerprint(words_per_shingle).alias("kept_print"))
+    stay = stay.select("kept_print", F.coalesce(F.col("kept_id").cast("string"), F.lit("")).alias("kept_id"))
+    nth = F.row_number().over(Window.partitionBy("kept_print", "kept_id").orderBy("kept_id"))  # repeated rows
+    return rows.join(stay, ["kept_print", "kept_id"]).withColumn("nth", nth).where("nth = 1").select("row.*")
 
 
 def simhash_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
