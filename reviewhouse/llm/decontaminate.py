@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.pieces import split_pieces
-from reviewhouse.llm.tables import read_table
+from reviewhouse.llm.tables import read_table, sent_if_small, stored
 
 EDGES = ".,;:!?\"'()[]{}|*%&$#"
 SHINGLE = 5
@@ -170,7 +170,7 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold an item of ``benchmark``; rows without doc_id are judged together."""
-    leaks = find_leaks(docs, benchmark_items(benchmark)).select(F.col("doc_id").alias("leaking")).distinct()
+    leaks = sent_if_small(stored(find_leaks(docs, benchmark_items(benchmark)).select(F.col("doc_id").alias("leaking")).distinct()))
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leaking"]), "left_anti")
 
 

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.tables import read_table, stored
+from reviewhouse.llm.tables import read_table, sent_if_small, stored
 
 KINDS = ("email", "ip", "card", "phone")
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
@@ -86,7 +86,7 @@ def disclosing_words(corpus: DataFrame, texts: DataFrame, threshold: float, min_
         .groupBy("entity", "word").agg(F.count_distinct("digest").alias("both")).where(F.col("both") >= min_evidence)
     )
     together = stored(together)
-    wanted = together.select("word").distinct()
+    wanted = sent_if_small(together.select("word").distinct())
     everywhere = (
         corpus.select("digest", F.explode(F.split(F.lower("text"), rf"[^{WORD_CHARS}]+")).alias("word"))
         .join(wanted, "word", "left_semi").groupBy("word").agg(F.count_distinct("digest").alias("with_word"))
@@ -110,11 +110,11 @@ def find_pii(docs: DataFrame, threshold: float = 0.9, min_evidence: int = 3, rea
     texts = stored(found.where(F.size("spans") > 0).select("digest", text.alias("text"), "spans").dropDuplicates(["digest"]))
     words = disclosing_words(found.select("digest", text.alias("text")), texts, threshold, min_evidence, reach)
     pattern = F.concat(F.lit(rf"(?iu)(?<![{WORD_CHARS}])(?:"), F.array_join(F.sort_array(F.collect_set("word")), "|"), F.lit(rf")(?![{WORD_CHARS}])"))
-    revealing = (
+    revealing = sent_if_small(stored(
         texts.select("digest", F.explode("spans").alias("span"))
         .select("digest", F.concat_ws(":", "span.kind", "span.value").alias("entity")).distinct()
         .join(words, "entity").groupBy("digest").agg(pattern.alias("pattern"))
-    )
+    ))
     more = F.when(F.col("pattern").isNull(), F.array().cast(SPAN)).otherwise(positions(text, F.col("pattern"), "word", len(KINDS)))
     return (found.join(revealing, "digest", "left").withColumn("spans", F.array_sort(F.concat("spans", more)))
             .select(*[c for c in docs.columns if c != "spans"], "spans"))
