@@ -76,14 +76,15 @@ class IndexFamily:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, keys: np.ndarray, docs: np.ndarray) -> None:
+        """Add strings in ascending order of document, none before those already held."""
         while True:
-            order = np.lexsort((docs, keys))
+            order = np.argsort(keys, kind="stable")
             keys, docs = keys[order], docs[order]
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
             keys, docs = keys[first], docs[first]
             if not self.levels or len(self.levels[-1][0]) > 2 * len(keys):
                 return self.levels.append((keys, docs))
-            keys, docs = (np.concatenate(pair) for pair in zip((keys, docs), self.levels.pop()))
+            keys, docs = (np.concatenate(pair) for pair in zip(self.levels.pop(), (keys, docs)))
 
     def first_document(self, keys: np.ndarray) -> np.ndarray:
         first = np.full(len(keys), np.iinfo(np.int64).max)
@@ -144,10 +145,18 @@ def covered_strings(parts: list[list[np.ndarray]]) -> list[bytes]:
     for each string around them that starts in an earlier document too."""
     around = np.concatenate([p[0].reshape(-1, LENGTH + WINDOW - 1) for p in parts])
     docs, first, last = (np.concatenate([p[i] for p in parts]) for i in (1, 3, 4))
-    marks, order, family = np.zeros(len(docs), np.uint64), np.argsort(docs, kind="stable"), IndexFamily()
-    offsets = np.arange(WINDOW)
-    for lo in range(0, len(order), BATCH):
-        rows = order[lo:lo + BATCH]
+    marks, family, offsets = np.zeros(len(docs), np.uint64), IndexFamily(), np.arange(WINDOW)
+    alike = first.astype(np.uint64) * np.uint64(256) + last
+    for j in range(around.shape[1]):
+        alike = alike * MULTIPLIER + BYTE_VALUES[around[:, j]]
+    order = np.lexsort((docs, alike))
+    new = np.append(True, alike[order][1:] != alike[order][:-1])[:len(order)]
+    model = np.empty(len(order), np.int64)
+    model[order] = order[new][np.cumsum(new) - 1]  # the first row with the same bytes around its anchor
+    models = order[new]
+    models = models[np.argsort(docs[models], kind="stable")]
+    for lo in range(0, len(models), BATCH):
+        rows = models[lo:lo + BATCH]
         values = string_values(around[rows])
         whole = (offsets >= first[rows, None]) & (offsets <= last[rows, None])
         owner = np.broadcast_to(docs[rows, None], values.shape)
@@ -155,6 +164,8 @@ def covered_strings(parts: list[list[np.ndarray]]) -> list[bytes]:
         found = np.zeros(values.shape, bool)
         found[whole] = family.first_document(values[whole]) < owner[whole]
         marks[rows] = (found.astype(np.uint64) << offsets.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
+    every = (np.uint64(2) << last.astype(np.uint64)) - (np.uint64(1) << first.astype(np.uint64))
+    marks = np.where(docs[model] < docs, every, marks[model])
     cuts = np.cumsum([len(p[1]) for p in parts])[:-1]
     return [pack(p[2][m > 0], m[m > 0]) for p, m in zip(parts, np.split(marks, cuts))]
 
