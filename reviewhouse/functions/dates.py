@@ -57,3 +57,13 @@ def add_season(df: DataFrame, col: str, year: int | None = SEASON_YEAR, out: str
 def ntz_literal(value: dt.datetime) -> Column:
     """A zone-less timestamp literal with the wall-clock value of ``value`` in every session time zone."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one zone-less time to another by the calendar, whatever the session's time zone."""
+    def of_day(at: Column) -> Column:
+        seconds = F.date_part(F.lit("SECOND"), at)
+        return (F.hour(at) * 3600 + F.minute(at) * 60) * F.lit(1_000_000).cast("bigint") + (seconds * 1_000_000).cast("bigint")
+
+    days = F.date_diff(F.to_date(end), F.to_date(start))
+    return days * F.lit(86_400_000_000) + of_day(end) - of_day(start)

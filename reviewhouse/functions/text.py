@@ -58,8 +58,8 @@ def tokens_expr(text: Column) -> Column:
 
 def stop_words_filter_expr(tokens: Column, stop_words: Iterable[str] = ENGLISH_STOP_WORDS) -> Column:
     """Drop stop words (compared case-insensitively), keeping order, repeats and empty tokens."""
-    stops = F.array(*[F.lit(w.lower()) for w in stop_words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stops, F.lower(t)))
+    stops = [w.lower() for w in stop_words]
+    return F.filter(tokens, lambda t: ~F.lower(t).isin(stops))
 
 
 def tokenize_text(df: DataFrame, col: str, out: str) -> DataFrame:

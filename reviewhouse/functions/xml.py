@@ -33,6 +33,10 @@ LOG_ENTRY_SCHEMA = (
 )
 
 
+# For the positional reading, in which an entry may hold an element several times.
+LOG_REPEATS_SCHEMA = LOG_ENTRY_SCHEMA.replace(": string", ": array<string>")
+
+
 def xpath_texts(doc: Column, path: str) -> Column:
     """Array of the text nodes matched by ``path``; NULL for a NULL or empty document."""
     return F.xpath(doc, F.lit(path))
@@ -53,18 +57,17 @@ def log_field_arrays_xpath(doc: Column, root: str = "reviewlog", entry: str = "l
     return {out: xpath_texts(doc, f"{root}/{entry}/{name}/text()") for name, out in LOG_FIELDS}
 
 
-def log_entries_strict(doc: Column) -> Column:
+def log_entries_strict(doc: Column, schema: str = LOG_ENTRY_SCHEMA) -> Column:
     """Per-entry structs of a non-empty document; a malformed document fails the query."""
-    return F.from_xml(doc, LOG_ENTRY_SCHEMA, {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"})["log"]
+    return F.from_xml(doc, schema, {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"})["log"]
 
 
 def entries_for_positions(doc: Column) -> Column:
-    """Per-entry structs for the positional reading: NULL for a NULL or empty document, an empty
+    """Per-entry structs of arrays for the positional reading: NULL for a NULL or empty document, an empty
     array when there is no entry or the root is not reviewlog; malformed documents fail."""
     usable = doc.isNotNull() & (doc != "")
-    entries = F.when(doc.rlike(_REVIEWLOG_ROOT), log_entries_strict(F.when(usable, doc)))
-    empty = F.array().cast("array<struct<logDate: string, device: string, location: string, "
-                           "os: string, ipAddress: string, phoneNumber: string>>")
+    entries = F.when(doc.rlike(_REVIEWLOG_ROOT), log_entries_strict(F.when(usable, doc), LOG_REPEATS_SCHEMA))
+    empty = F.array().cast(LOG_REPEATS_SCHEMA.removeprefix("log "))
     return F.when(usable, F.coalesce(entries, empty))
 
 
@@ -75,8 +78,8 @@ def field_arrays_from_entries(entries: Column) -> dict[str, Column]:
     document is parsed a single time for all six fields.
     """
     def texts(name):
-        picked = F.transform(entries, lambda e: F.when(e[name].isNull() | (e[name] == ""), F.array().cast("array<string>"))
-                             .otherwise(F.array(e[name])))
+        picked = F.transform(entries, lambda e: F.filter(F.coalesce(e[name], F.array().cast("array<string>")),
+                                                         lambda text: text.isNotNull() & (text != "")))
         return F.flatten(picked)
 
     return {out: texts(name) for name, out in LOG_FIELDS}
@@ -85,6 +88,7 @@ def field_arrays_from_entries(entries: Column) -> dict[str, Column]:
 def log_entries(doc: Column) -> Column:
     """Array of per-entry structs (one per ``<log>``); NULL for NULL, empty or entry-less documents.
 
-    Surrounding spaces are kept and entities decoded; an empty element reads as ``''``.
+    Surrounding spaces are kept and entities decoded; an empty element reads as ``''``. Another root than
+    reviewlog has no entries, and a malformed document fails, as in the positional reading.
     """
-    return F.from_xml(doc, LOG_ENTRY_SCHEMA, {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"})["log"]
+    return F.when(doc.rlike(_REVIEWLOG_ROOT), log_entries_strict(F.when(doc.isNotNull() & (doc != ""), doc)))

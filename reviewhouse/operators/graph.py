@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from reviewhouse.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, member: str = "member", identifier: str = "identifier",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, member: str = "member", identifier: str = "identifier") -> DataFrame:
     """(member, component) where component is the smallest member id reachable through shared identifiers.
 
     ``edges`` holds (member, identifier) pairs; members must be comparable (e.g. bigint ids).
@@ -27,7 +26,7 @@ def connected_components(edges: DataFrame, member: str = "member", identifier: s
     checkpoint_root(edges.sparkSession)
     links = edges.select(F.col(member).alias("m"), F.col(identifier).alias("i")).distinct().checkpoint()
     labels = links.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         by_identifier = links.join(labels, "m").groupBy("i").agg(F.min("label").alias("label"))
         proposed = links.join(by_identifier, "i").groupBy("m").agg(F.min("label").alias("proposed"))
         stepped = labels.join(proposed, "m", "left").select(
@@ -44,6 +43,4 @@ def connected_components(edges: DataFrame, member: str = "member", identifier: s
         labels = updated.select("m", "label")
         if updated.where(F.col("changed")).limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select(F.col("m").alias(member), F.col("label").alias("component"))

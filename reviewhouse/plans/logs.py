@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.browser import browser_expr
-from reviewhouse.functions.dates import parse_date_expr
+from reviewhouse.functions.dates import micros_between, parse_date_expr
 from reviewhouse.functions.masking import hmac_sha256_hex
 from reviewhouse.functions.xml import LOG_FIELDS, entries_for_positions, field_arrays_from_entries, log_entries
 from reviewhouse.operators.joins import broadcast_if_small
@@ -82,7 +82,7 @@ def late_log_rows(logs: DataFrame, threshold_days: int = 3) -> DataFrame:
     """Entries that landed at least ``threshold_days`` x 24 hours after the start of their log date."""
     entries = flatten_log_entries(logs).where(F.col("log_date").isNotNull())
     start = F.col("log_date").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", start, F.col("landed_at"))
+    micros = micros_between(start, F.col("landed_at"))
     day = 86_400_000_000
     return entries.where(micros >= F.lit(threshold_days * day)).select(
         "review_id", "entry_no", "log_date", "landed_at",
@@ -170,7 +170,7 @@ def shared_phone_numbers(logs: DataFrame, reviews: DataFrame, min_customers: int
 def orphan_logs(logs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Non-NULL log review ids with no review, and how many log rows carry each."""
     counts = logs.where(F.col("id_review").isNotNull()).groupBy("id_review").agg(F.count(F.lit(1)).alias("log_rows"))
-    known = reviews.select("id_review").where(F.col("id_review").isNotNull())
+    known = reviews.select("id_review").where(F.col("id_review").isNotNull()).distinct()
     return counts.join(known, "id_review", "left_anti")
 
 
@@ -183,7 +183,7 @@ def reviews_without_logs(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     counts = (reviews.where(F.col("id_review").isNotNull())
               .groupBy(F.col("id_review").alias("review_id")).agg(F.count(F.lit(1)).alias("review_rows")))
     carried = logs.where(F.col("id_review").isNotNull() & F.col("log").isNotNull() & (F.col("log") != "")) \
-        .select(F.col("id_review").alias("review_id"))
+        .select(F.col("id_review").alias("review_id")).distinct()
     return counts.join(carried, "review_id", "left_anti")
 
 

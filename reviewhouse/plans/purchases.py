@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewhouse.functions.dates import ntz_literal
+from reviewhouse.functions.dates import micros_between, ntz_literal
 from reviewhouse.operators.aggregates import line_value_expr
 from reviewhouse.operators.windows import top_n, top_n_per_group
 from reviewhouse.plans.logs import REVIEW_LOGS_SQL, parse_review_logs
@@ -120,7 +120,7 @@ def customer_rfm(purchases: DataFrame, as_of: dt.datetime = RFM_AS_OF) -> DataFr
         F.count_distinct(F.when(regular, F.col("invoice_number"))).alias("frequency"),
         F.sum(line_value_expr()).alias("monetary"),
     )
-    micros = F.timestamp_diff("MICROSECOND", F.col("last_purchase"), ntz_literal(as_of))
+    micros = micros_between(F.col("last_purchase"), ntz_literal(as_of))
     return per_customer.select(
         F.col("customer_id").cast("long"),
         F.floor(micros / F.lit(_DAY_MICROS)).cast("int").alias("recency_days"),
@@ -137,25 +137,25 @@ def repeat_purchase_gap(purchases: DataFrame) -> DataFrame:
     """
     times = (
         purchases.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull()
-                        & F.col("invoice_number").isNotNull() & ~is_cancellation_expr())
+                        & ~F.coalesce(is_cancellation_expr(), F.lit(False)))
         .select("customer_id", "invoice_date").distinct()
         .withColumn("day", F.to_date("invoice_date"))
     )
     within_day = Window.partitionBy("customer_id", "day").orderBy("invoice_date")
     per_time = times.withColumn(
-        "gap", F.timestamp_diff("MICROSECOND", F.lag("invoice_date").over(within_day), F.col("invoice_date")))
+        "gap", micros_between(F.lag("invoice_date").over(within_day), F.col("invoice_date")))
     per_day = per_time.groupBy("customer_id", "day").agg(
         F.count(F.lit(1)).alias("times"), F.min("invoice_date").alias("first"),
         F.max("invoice_date").alias("last"), F.max("gap").alias("inner_gap"))
     across_days = Window.partitionBy("customer_id").orderBy("day")
     per_day = per_day.withColumn(
-        "cross_gap", F.timestamp_diff("MICROSECOND", F.lag("last").over(across_days), F.col("first")))
+        "cross_gap", micros_between(F.lag("last").over(across_days), F.col("first")))
     stats = per_day.groupBy("customer_id").agg(
         F.sum("times").alias("purchase_times"),
         F.min("first").alias("first"), F.max("last").alias("last"),
         F.greatest(F.max("inner_gap"), F.max("cross_gap")).alias("max_gap"),
     ).where(F.col("purchase_times") >= 2)
-    span = F.timestamp_diff("MICROSECOND", F.col("first"), F.col("last"))
+    span = micros_between(F.col("first"), F.col("last"))
     return stats.select(
         F.col("customer_id").cast("long"), F.col("purchase_times").cast("long"),
         (span / F.lit(float(_DAY_MICROS)) / (F.col("purchase_times") - 1)).alias("avg_gap_days"),
@@ -379,8 +379,8 @@ FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 REPEAT_PURCHASE_GAP_SQL = """
 WITH t AS (SELECT DISTINCT customer_id, invoice_date FROM user_purchase
-           WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL AND invoice_number IS NOT NULL
-             AND NOT starts_with(invoice_number, 'C')),
+           WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL 
+             AND NOT coalesce(starts_with(invoice_number, 'C'), false)),
 g AS (SELECT customer_id, invoice_date,
              epoch_us(invoice_date) - epoch_us(lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)) AS gap
       FROM t)

@@ -34,6 +34,12 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if a file or folder is at ``path``, on whichever file system it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this run created with :func:`shared_scratch` (recursively)."""
     jvm = spark.sparkContext._jvm

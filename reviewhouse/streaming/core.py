@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewhouse.schemas import LANDING_SCHEMAS
+from reviewhouse.session import path_exists
 
 
 def landing_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None,
@@ -62,11 +63,11 @@ def emit_changes(df: DataFrame, changes_dir: str, checkpoint_dir: str, available
 
 
 def current_from_changes(spark: SparkSession, changes_dir: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    """The current result of a change table: for each key, the row of its latest batch."""
-    try:
-        changes = spark.read.parquet(changes_dir)
-    except Exception:
+    """The current result of a change table: for each key, the row of its latest batch.
+
+    A stream that has had no batch yet has no change table and gives no rows; an unreadable one is an error.
+    """
+    if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], schema)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    ranked = changes.withColumn("_rn", F.row_number().over(latest))
-    return ranked.where(F.col("_rn") == 1).select(*keys, *values)
+    latest = spark.read.parquet(changes_dir).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])

@@ -158,36 +158,41 @@ def stream_dedupe_log_rows(spark: SparkSession, logs_path: str, work_dir: str,
 
 
 # ---- jobs over a folder of landing tables -------------------------------------------------
+# Progress is kept in ``work_dir``: a later run with the same folder goes on from there. Without one, a run
+# starts over in a folder of its own.
 
 
-def streaming_parse_review_logs_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_parse_review_logs(spark, source_dir, shared_scratch(spark, "stream-parse"), file_glob="log_reviews.parquet")
+def _table_files(source_dir: str, table: str) -> str:
+    """The table as a stream source, whether it is one file or a folder of part files."""
+    return f"{source_dir}/{table}.parquet*"
 
 
-def streaming_classify_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_classify_reviews(spark, source_dir, shared_scratch(spark, "stream-classify"), file_glob="movie_review.parquet")
+def streaming_parse_review_logs_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    return stream_parse_review_logs(spark, _table_files(source_dir, "log_reviews"), work_dir or shared_scratch(spark, "stream-parse"))
 
 
-def streaming_daily_log_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_daily_log_counts(spark, source_dir, shared_scratch(spark, "stream-day-counts"), file_glob="log_reviews.parquet")
+def streaming_classify_reviews_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    return stream_classify_reviews(spark, _table_files(source_dir, "movie_review"), work_dir or shared_scratch(spark, "stream-classify"))
 
 
-def streaming_daily_log_counts_watermark_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_daily_log_counts_watermark(spark, source_dir,
-                                             shared_scratch(spark, "stream-day-counts-wm"), file_glob="log_reviews.parquet")
+def streaming_daily_log_counts_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    return stream_daily_log_counts(spark, _table_files(source_dir, "log_reviews"), work_dir or shared_scratch(spark, "stream-day-counts"))
 
 
-def streaming_customer_monthly_spend_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_customer_monthly_spend(spark, source_dir, shared_scratch(spark, "stream-spend"), file_glob="user_purchase.parquet")
+def streaming_daily_log_counts_watermark_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    return stream_daily_log_counts_watermark(spark, _table_files(source_dir, "log_reviews"), work_dir or shared_scratch(spark, "stream-day-counts-wm"))
 
 
-def streaming_review_sentiment_by_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_review_sentiment_by_date(spark, source_dir, read_landing(spark, source_dir, "movie_review"),
-                                           shared_scratch(spark, "stream-sentiment"), file_glob="log_reviews.parquet")
+def streaming_customer_monthly_spend_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    return stream_customer_monthly_spend(spark, _table_files(source_dir, "user_purchase"), work_dir or shared_scratch(spark, "stream-spend"))
 
 
-def streaming_dedupe_log_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_dedupe_log_rows(spark, source_dir, shared_scratch(spark, "stream-dedupe"), file_glob="log_reviews.parquet")
+def streaming_review_sentiment_by_date_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    return stream_review_sentiment_by_date(spark, _table_files(source_dir, "log_reviews"), read_landing(spark, source_dir, "movie_review"), work_dir or shared_scratch(spark, "stream-sentiment"))
+
+
+def streaming_dedupe_log_rows_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    return stream_dedupe_log_rows(spark, _table_files(source_dir, "log_reviews"), work_dir or shared_scratch(spark, "stream-dedupe"))
 
 
 # ---- the same results as DuckDB SQL (checked by the tests) ---------------------------------

@@ -155,4 +155,5 @@ def test_single_parse_edge_documents(spark):
     cols = ["device", "os"]
     ours = {r["review_id"]: tuple(r[c] for c in cols) for r in extract_log_fields(logs).collect()}
     ref = {r["review_id"]: tuple(r[c] for c in cols) for r in _xpath_arrays(logs).collect()}
-    assert {k: v for k, v in ours.items() if k != 0} == {k: v for k, v in ref.items() if k != 0}
+    assert ours == ref
+    assert ours[0] == (["a", "b"], [])

@@ -105,6 +105,6 @@ def test_connected_components_long_chain(spark):
     edges = [(i, f"id{i}") for i in range(1, 201)] + [(i + 1, f"id{i}") for i in range(1, 200)]
     edges += [(500, "x"), (501, "x")]
     df = spark.createDataFrame(edges, "member long, identifier string")
-    got = {r["member"]: r["component"] for r in connected_components(df, max_rounds=30).collect()}
+    got = {r["member"]: r["component"] for r in connected_components(df).collect()}
     assert all(got[i] == 1 for i in range(1, 201))
     assert got[500] == got[501] == 500

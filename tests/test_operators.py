@@ -46,3 +46,18 @@ def test_review_join_and_measures(spark):
     assert pairs.count() == 4
     got = {r["device"]: (r["review_score"], r["review_count"]) for r in review_measures(pairs, ["device"]).collect()}
     assert got == {"a": (2, 3), "b": (0, 1)}
+
+
+def test_micros_between_ignores_clock_changes(spark):
+    from pyspark.sql import functions as F
+
+    from reviewhouse.functions.dates import micros_between
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.sql("select timestamp_ntz'2022-03-13 00:00:00' a, timestamp_ntz'2022-03-13 02:30:00.5' b").select(
+            micros_between(F.col("a"), F.col("b")).alias("ab"), micros_between(F.col("b"), F.col("a")).alias("ba")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.ab == 9_000_500_000 and row.ba == -9_000_500_000

@@ -125,3 +125,14 @@ def test_continuous_query_picks_up_new_files(spark):
     parsed = parse_review_logs(read_landing(spark, scale_dir("sf0.001"), "log_reviews"))
     expected = parsed.where(F.col("log_date").isNotNull()).groupBy("log_date", "location").agg(F.count(F.lit(1)).alias("entries"))
     assert same_rows(out, expected)
+
+
+def test_jobs_read_folders_of_part_files_and_resume(spark, small_dir, scratch):
+    from reviewhouse.streaming.jobs import streaming_daily_log_counts_job
+
+    folder = f"{scratch}/parts"
+    spark.read.parquet(f"{small_dir}/log_reviews.parquet").repartition(3).write.parquet(f"{folder}/log_reviews.parquet")
+    one_file = sorted(streaming_daily_log_counts_job(spark, small_dir).collect(), key=repr)
+    parts = sorted(streaming_daily_log_counts_job(spark, folder, f"{scratch}/progress").collect(), key=repr)
+    assert parts == one_file and len(parts) > 100
+    assert sorted(streaming_daily_log_counts_job(spark, folder, f"{scratch}/progress").collect(), key=repr) == one_file
