@@ -11,8 +11,8 @@ from reviewhouse.session import checkpoint_root
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number within a partition in its low 33 bits
 
 
-def assign_surrogate_keys(df: DataFrame, key_name: str, order_by: list[str]) -> DataFrame:
-    """Number the rows 1..N by ``order_by`` ascending, NULLs last, as a 64-bit key in front.
+def assign_surrogate_keys(df: DataFrame, key_name: str, order_by: list[str | Column]) -> DataFrame:
+    """Number the rows 1..N by ``order_by`` (names: ascending, NULLs last), as a 64-bit key in front.
 
     Keys follow the members' natural order, so they are dense and reproducible, and no single task
     has to see every row: the rows are range-partitioned and sorted, each partition numbers its
@@ -20,7 +20,7 @@ def assign_surrogate_keys(df: DataFrame, key_name: str, order_by: list[str]) ->
     partition's offset. The numbered rows are checkpointed first so that both uses of them see
     the same partitioning.
     """
-    order = [F.asc_nulls_last(c) for c in order_by]
+    order = [F.asc_nulls_last(c) if isinstance(c, str) else c for c in order_by]
     checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_id", F.monotonically_increasing_id()).checkpoint())

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.dates import add_date_parts, ntz_literal, season_expr
 from reviewhouse.operators.aggregates import distinct_members
 from reviewhouse.operators.joins import enrich_region, lookup_dimension_keys, null_safe_join
+from reviewhouse.operators.windows import assign_surrogate_keys
 from reviewhouse.plans.logs import parse_review_logs, review_logs_sql
 from reviewhouse.plans.reviews import classify_reviews
 from reviewhouse.plans.warehouse import (
@@ -63,8 +64,7 @@ def append_members(existing: DataFrame, candidates: DataFrame, key: str, members
     current = existing.select(key, *members)
     new = anti_join_null_safe(candidates.select(*members).distinct(), current.select(*members), members)
     top = current.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).first()[0]
-    order = Window.orderBy(*[F.asc_nulls_last(m) for m in members])
-    appended = new.select((F.lit(top) + F.row_number().over(order)).cast("long").alias(key), *members)
+    appended = assign_surrogate_keys(new, key, members).withColumn(key, F.col(key) + F.lit(top))
     return current.unionByName(appended)
 
 

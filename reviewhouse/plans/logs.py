@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -229,8 +231,8 @@ def browser_rule_disagreement(logs: DataFrame) -> DataFrame:
 
 # ---- jobs over a folder of landing tables -------------------------------------------------
 
-# Key used when a caller does not supply one; real deployments pass their own secret.
-DEFAULT_MASKING_KEY = "reviewhouse-masking-key"
+# Session setting with the secret key of :func:`mask_log_pii_job`.
+MASKING_KEY_SETTING = "spark.reviewhouse.masking.key"
 
 
 def parse_review_logs_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,7 +247,9 @@ def flatten_log_entries_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return flatten_log_entries(read_landing(spark, source_dir, "log_reviews", spread=True))
 
 
-def mask_log_pii_job(spark: SparkSession, source_dir: str, key: str = DEFAULT_MASKING_KEY) -> DataFrame:
+def mask_log_pii_job(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Masked logs under ``key`` or the session's key; without either, digests only agree within this run."""
+    key = key or spark.conf.get(MASKING_KEY_SETTING, None) or secrets.token_hex(32)
     return mask_log_pii(read_landing(spark, source_dir, "log_reviews", spread=True), key)
 
 

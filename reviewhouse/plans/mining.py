@@ -1,7 +1,7 @@
 """Basket mining and identity graphs: products bought together and customers linked by shared devices.
 
 Frequent itemsets come from Spark MLlib's parallel FP-growth, which grows itemsets from
-conditional FP-trees sharded by item instead of enumerating pairs inside each basket. Identity
+conditional FP-trees sharded by item. Pairs alone are counted directly, among frequent items only. Identity
 clusters are connected components of the customer-identifier graph (see
 :mod:`reviewhouse.operators.graph`).
 """
@@ -25,15 +25,19 @@ BASKET_PAIR_SUPPORT = 0.005
 ITEMSET_SUPPORT = 0.01
 
 
-def baskets(purchases: DataFrame) -> DataFrame:
-    """One row per non-cancelled invoice: the set of distinct non-NULL stock codes on its lines."""
+def basket_lines(purchases: DataFrame) -> DataFrame:
+    """Distinct (invoice_number, stock_code) pairs of the invoices that aren't cancellations."""
     return (
         purchases.where(F.col("invoice_number").isNotNull() & F.col("stock_code").isNotNull() & ~is_cancellation_expr())
         .select("invoice_number", "stock_code").distinct()
-        .groupBy("invoice_number").agg(F.collect_list("stock_code").alias("items"))
     )
 
 
+def baskets(purchases: DataFrame) -> DataFrame:
+    """One row per non-cancelled invoice: the set of distinct non-NULL stock codes on its lines."""
+    return basket_lines(purchases).groupBy("invoice_number").agg(F.collect_list("stock_code").alias("items"))
+
+
 def _min_count(n_baskets: int, fraction: float) -> int:
     """max(2, ceil(fraction x n)) computed exactly (the fraction is taken as its decimal text)."""
     return max(2, math.ceil(Fraction(str(fraction)) * n_baskets))
@@ -59,12 +63,18 @@ def frequent_itemsets(purchases: DataFrame, support: float = ITEMSET_SUPPORT) ->
 def basket_pairs(purchases: DataFrame, support: float = BASKET_PAIR_SUPPORT) -> DataFrame:
     """Pairs of stock codes contained in at least max(2, ceil(support x N)) baskets, with their support."""
     checkpoint_root(purchases.sparkSession)
-    basket_df = baskets(purchases).checkpoint()
-    n = basket_df.count()
-    sets = frequent_itemsets_of(basket_df, _min_count(n, support), n).where(F.size("items") == 2)
-    return sets.select(
-        F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "baskets",
-        (F.col("baskets") / F.lit(float(max(n, 1)))).alias("support"),
+    lines = basket_lines(purchases).checkpoint()
+    n = lines.select("invoice_number").distinct().count()
+    need = _min_count(n, support)
+    # A frequent pair consists of frequent items, so the others never take part in a pair.
+    frequent = lines.groupBy("stock_code").count().where(F.col("count") >= need).select("stock_code")
+    items = (lines.join(frequent, "stock_code", "left_semi")
+             .groupBy("invoice_number").agg(F.array_sort(F.collect_list("stock_code")).alias("items")))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    return (
+        items.select("items", F.posexplode("items").alias("at", "item_a")).select("item_a", F.explode(later).alias("item_b"))
+        .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= need)
+        .withColumn("support", F.col("baskets") / F.lit(float(max(n, 1))))
     )
 
 

@@ -8,8 +8,9 @@ dimension keys; the customer fact sums spend per customer and calendar month.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.audit import add_row_uuid
@@ -61,16 +62,45 @@ def dim_date(review_logs: DataFrame, season_year: int | None = SEASON_YEAR) -> D
     return assign_surrogate_keys(dates, "id_dim_date", ["log_date"])
 
 
-def build_dimensions(review_logs: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
+def location_region_history(review_logs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every region each logged location has had, with the first and last day it held (NULL where open).
+
+    ``changes`` has change_id, state, region and valid_from. A location starts without a region; each
+    change to another region closes the version before it. Of several changes on a day the one with the
+    greatest change_id counts. A change without a date is ignored. Every date falls in one version of a location.
+    """
+    locations = distinct_members(review_logs, ["location"])
+    daily = (
+        changes.where(F.col("state").isNotNull() & F.col("valid_from").isNotNull())
+        .groupBy(F.col("state").alias("location"), F.col("valid_from").cast("date").alias("valid_from"))
+        .agg(F.max(F.struct("change_id", "region"))["region"].alias("region"))
+    )
+    start = locations.select("location", F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("string").alias("region"))
+    in_order = Window.partitionBy("location").orderBy(F.asc_nulls_first("valid_from"))
+    versions = (
+        start.unionByName(daily.join(locations, "location", "left_semi"))
+        .withColumn("before", F.lag("region").over(in_order))
+        .where(F.col("valid_from").isNull() | ~F.col("region").eqNullSafe(F.col("before")))
+        .select("location", "region", "valid_from", F.date_sub(F.lead("valid_from").over(in_order), 1).alias("valid_to"))
+    )
+    return assign_surrogate_keys(versions, "id_location_region", [F.asc_nulls_last("location"), F.asc_nulls_first("valid_from")])
+
+
+def dimension_builders(review_logs: DataFrame, regions: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """A function for each dimension; they don't depend on each other and may run side by side."""
     return {
-        "dim_devices": dim_devices(review_logs),
-        "dim_os": dim_os(review_logs),
-        "dim_location": dim_location(review_logs, regions),
-        "dim_browser": dim_browser(review_logs),
-        "dim_date": dim_date(review_logs),
+        "dim_devices": lambda: dim_devices(review_logs),
+        "dim_os": lambda: dim_os(review_logs),
+        "dim_location": lambda: dim_location(review_logs, regions),
+        "dim_browser": lambda: dim_browser(review_logs),
+        "dim_date": lambda: dim_date(review_logs),
     }
 
 
+def build_dimensions(review_logs: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
+    return {name: build() for name, build in dimension_builders(review_logs, regions).items()}
+
+
 # ---- facts ---------------------------------------------------------------------------------
 
 
@@ -195,6 +225,11 @@ def dim_date_own_year_seasons_job(spark: SparkSession, source_dir: str) -> DataF
     return dim_date(_landing_logs(spark, source_dir), season_year=None)
 
 
+def location_region_history_job(spark: SparkSession, source_dir: str, database: str = DEFAULT_WAREHOUSE_DB) -> DataFrame:
+    history = location_region_history(_landing_logs(spark, source_dir), read_landing(spark, source_dir, "region_changes"))
+    return replace_table(history, database, "location_region_history")
+
+
 def fact_movie_analytics_job(spark: SparkSession, source_dir: str, database: str = DEFAULT_WAREHOUSE_DB,
                              as_of: dt.datetime | None = None) -> DataFrame:
     """Build the five dimensions, store them, then build and store the movie fact against them.
@@ -306,3 +341,18 @@ LEFT JOIN dos ON rl.os = dos.os
 LEFT JOIN db ON rl.browser = db.browser
 GROUP BY 1, 2, 3, 4, 5
 """
+
+LOCATION_REGION_HISTORY_SQL = f"""
+WITH l AS (SELECT DISTINCT location FROM ({REVIEW_LOGS_SQL}) x),
+c AS (SELECT state AS location, valid_from, region FROM region_changes WHERE valid_from IS NOT NULL
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY state, valid_from ORDER BY change_id DESC) = 1),
+e AS (SELECT location, CAST(NULL AS DATE) AS valid_from, CAST(NULL AS VARCHAR) AS region FROM l
+      UNION ALL SELECT c.location, c.valid_from, c.region FROM c JOIN l ON c.location = l.location),
+v AS (SELECT location, region, valid_from FROM e
+      QUALIFY valid_from IS NULL
+           OR region IS DISTINCT FROM LAG(region) OVER (PARTITION BY location ORDER BY valid_from NULLS FIRST))
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY location NULLS LAST, valid_from NULLS FIRST) AS BIGINT) AS id_location_region,
+       location, region, valid_from,
+       CAST(LEAD(valid_from) OVER (PARTITION BY location ORDER BY valid_from NULLS FIRST) - 1 AS DATE) AS valid_to
+FROM v
+"""

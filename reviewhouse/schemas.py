@@ -72,10 +72,19 @@ REVIEW_LOGS = _struct(
 
 REVIEW_LOG_COLUMNS = [f.name for f in REVIEW_LOGS.fields]
 
+# Dated corrections of a state's region.
+REGION_CHANGES = _struct(
+    ("change_id", LongType()),
+    ("state", StringType()),
+    ("region", StringType()),
+    ("valid_from", DateType()),
+)
+
 LANDING_SCHEMAS = {
     "movie_review": MOVIE_REVIEW,
     "log_reviews": LOG_REVIEWS,
     "user_purchase": USER_PURCHASE,
     "purchase_csv": PURCHASE_CSV,
     "us_regions": US_REGIONS,
+    "region_changes": REGION_CHANGES,
 }

@@ -90,6 +90,18 @@ def replace_table(df: DataFrame, database: str, name: str, location: str | None
     return spark.table(f"`{database}`.`{name}`")
 
 
+def publish_table(spark: SparkSession, database: str, name: str, folder: str) -> None:
+    """Point a catalog table at the Parquet files in ``folder``. Files it had before stay where they are."""
+    ensure_database(spark, database)
+    table, create = f"`{database}`.`{name}`", f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{folder}'"
+    spark.sql(create)
+    if spark.table(table).dtypes != spark.read.parquet(folder).dtypes:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(create)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
 def replace_partitioned_table(df: DataFrame, database: str, name: str, partition_by: list[str],
                               location: str | None = None) -> DataFrame:
     """Like :func:`replace_table`, for a table partitioned by ``partition_by`` (stored last).

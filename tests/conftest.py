@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-LANDING_TABLES = ("movie_review", "log_reviews", "user_purchase", "purchase_csv", "us_regions")
+LANDING_TABLES = ("movie_review", "log_reviews", "user_purchase", "purchase_csv", "us_regions", "region_changes")
 
 
 def data_root() -> str:

@@ -2,11 +2,16 @@
 
 import datetime as dt
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from reviewhouse.plans.pipeline import PipelineStepError, daily_refresh, read_staged, stage_sources
+from reviewhouse.plans.logs import parse_review_logs
+from reviewhouse.plans.pipeline import (PipelineStepError, build_warehouse, build_warehouse_job, daily_refresh, read_staged,
+                                        stage_sources)
+from reviewhouse.plans.reviews import classify_reviews
+from reviewhouse.plans.warehouse import AmbiguousRegionError
 from reviewhouse.sources.files import read_landing
 
 from .conftest import scale_dir
@@ -38,6 +43,34 @@ def test_daily_refresh_reports_all_outputs(spark):
         assert sorted(keys) == list(range(1, len(keys) + 1))
 
 
+def counts(report):
+    return {r["table_name"]: r["row_count"] for r in report.collect()}
+
+
+def test_overlapping_builds_are_both_whole(spark):
+    d = scale_dir("sf0.001")
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(build_warehouse_job, spark, d, "t_both_raw", "t_both_dwh") for _ in range(2)]
+        first, second = (counts(run.result()) for run in runs)
+    assert first == second and len(first) == 11
+    for name, rows in first.items():
+        database = "t_both_dwh" if name.startswith(("dim_", "fact_")) else "t_both_raw"
+        assert spark.table(f"{database}.{name}").count() == rows
+
+
+def test_failed_build_leaves_the_tables_of_the_run_before(spark):
+    d = scale_dir("sf0.001")
+    reviews = classify_reviews(read_landing(spark, d, "movie_review"))
+    logs, purchases = parse_review_logs(read_landing(spark, d, "log_reviews")), read_landing(spark, d, "user_purchase")
+    regions = read_landing(spark, d, "us_regions")
+    before = counts(build_warehouse(spark, reviews, logs, purchases, regions, "t_fail_raw", "t_fail_dwh"))
+    twice = regions.unionByName(regions.withColumn("region", F.lit("Made-up region")))
+    with pytest.raises(AmbiguousRegionError):
+        build_warehouse(spark, reviews, logs, purchases, twice, "t_fail_raw", "t_fail_dwh")
+    assert spark.table("t_fail_raw.us_regions").count() == before["us_regions"]
+    assert spark.table("t_fail_dwh.dim_location").count() == before["dim_location"]
+
+
 def test_failed_step_is_named(spark):
     with pytest.raises(PipelineStepError) as err:
         daily_refresh(spark, "/nonexistent-folder", tempfile.mkdtemp(prefix="staging-"), "t_raw2", "t_dwh2")
