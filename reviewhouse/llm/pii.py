@@ -85,18 +85,25 @@ def disclosing_words(corpus: DataFrame, texts: DataFrame, threshold: float, min_
         near.select("digest", "entity", F.explode(words).alias("word")).where(~F.col("word").rlike("[0-9]"))
         .groupBy("entity", "word").agg(F.count_distinct("digest").alias("both")).where(F.col("both") >= min_evidence)
     )
-    together = stored(together)
-    wanted = sent_if_small(together.select("word").distinct())
-    everywhere = (
-        corpus.select("digest", F.explode(F.split(F.lower("text"), rf"[^{WORD_CHARS}]+")).alias("word"))
-        .join(wanted, "word", "left_semi").groupBy("word").agg(F.count_distinct("digest").alias("with_word"))
-    )
     mentions = near.groupBy("entity").agg(F.count_distinct("digest").alias("with_entity"))
     total = corpus.agg(F.count_distinct("digest").alias("total"))
     share = F.col("with_entity") / F.col("total")
-    gain = F.log(F.col("both") / F.col("with_word") / share) / -F.log(share)
-    return (together.join(everywhere, "word").join(mentions, "entity").crossJoin(F.broadcast(total))
-            .where((share < 1) & (gain >= threshold)).select("entity", "word"))
+
+    def disclosure(with_word: str) -> Column:
+        return F.log(F.col("both") / F.col(with_word) / share) / -F.log(share)
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.select("digest", F.explode(F.split(F.lower("text"), rf"[^{WORD_CHARS}]+")).alias("word"))
+
+    # A word is in at least as many texts as it is in texts with personal data. That bounds its disclosure from above, so
+    # everyday words are settled without counting them in the whole corpus.
+    least = spread(texts).groupBy("word").agg(F.count_distinct("digest").alias("at_least"))
+    possible = stored(together.join(least, "word").join(mentions, "entity").crossJoin(F.broadcast(total))
+                      .where((share < 1) & (disclosure("at_least") >= threshold)))
+    wanted = sent_if_small(possible.select("word").distinct())
+    everywhere = (spread(corpus).join(wanted, "word", "left_semi")
+                  .groupBy("word").agg(F.count_distinct("digest").alias("with_word")))
+    return possible.join(everywhere, "word").where(disclosure("with_word") >= threshold).select("entity", "word")
 
 
 def find_pii(docs: DataFrame, threshold: float = 0.9, min_evidence: int = 3, reach: int = 40) -> DataFrame:
