@@ -1,10 +1,10 @@
 """Personal data in texts: found by form, and by how much other words reveal it.
 
 Emails, IP addresses, payment cards and phone numbers have a recognisable form. Each distinct value of
-these is a protected entity. A word that keeps appearing next to one entity and seldom elsewhere (a name
-beside its phone number) discloses the entity just as well, so the corpus is searched for such words:
+these is a protected entity. A word that keeps appearing in texts with one entity and seldom elsewhere (a name
+that comes with its phone number) discloses the entity just as well, so the corpus is searched for such words:
 
-* evidence is a distinct stretch of text around a mention, so copies of a text count once;
+* evidence is a distinct text that mentions the entity, so copies of a text count once; all its words are tested;
 * a word's disclosure is the share of the entity's information that the word gives away,
   ``log(p(entity | word) / p(entity)) / log(1 / p(entity))``, from counts over all distinct texts;
 * words at or above the threshold are removed wherever they stand in a text that mentions the entity.
@@ -14,9 +14,9 @@ Everything is built from Spark SQL expressions.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.tables import read_table, sent_if_small, stored
@@ -66,47 +66,67 @@ def formal_spans(text: Column) -> Column:
         F.when(text.rlike(r"\+[0-9]"), F.filter(phone, lambda s: F.length(digits(s)).between(10, 15))).otherwise(none))
 
 
-def disclosing_words(corpus: DataFrame, texts: DataFrame, threshold: float, min_evidence: int, reach: int) -> DataFrame:
+def without(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
+    """``text`` with ``mark`` of each span in its place; ``spans`` are in order of start."""
+    def step(state: Column, span: Column) -> Column:
+        new = span["start"] >= state["at"]  # a span that begins inside another one only prolongs it
+        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(new, F.concat(state["out"], kept, mark(span))).otherwise(state["out"]).alias("out"))
+
+    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                       lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def disclosing_words(corpus: DataFrame, texts: DataFrame, threshold: float, min_evidence: int) -> DataFrame:
     """(entity, word) pairs whose disclosure reaches ``threshold``.
 
-    ``corpus`` has the digest and text of every document, ``texts`` the distinct ones with their spans, if any.
-    ``reach`` is the number of characters looked at on each side of a mention.
+    ``corpus`` has the digest and text of every document, ``texts`` the distinct ones that mention ``entities``, with
+    their other ``words``. All counts are numbers of distinct texts.
     """
-    mention = F.col("span")
-    around = F.concat_ws(" ", F.substring("text", F.greatest(mention["start"] - reach, F.lit(0)) + 1, F.least(mention["start"], F.lit(reach))),
-                         F.substring("text", mention["end"] + 1, F.lit(reach)))
-    words = F.array_distinct(F.filter(F.split(F.lower(F.col("around")), rf"[^{WORD_CHARS}]+"), lambda w: F.length(w) >= 3))
-    near = (
-        texts.select("digest", "text", F.explode("spans").alias("span"))
-        .select("digest", F.concat_ws(":", mention["kind"], mention["value"]).alias("entity"), around.alias("around"))
-        .dropDuplicates(["entity", "around"])
-    )
+    mentions = sent_if_small(stored(texts.select(F.explode("entities").alias("entity")).groupBy("entity")
+                                    .agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= min_evidence)))
     together = (
-        near.select("digest", "entity", F.explode(words).alias("word")).where(~F.col("word").rlike("[0-9]"))
-        .groupBy("entity", "word").agg(F.count_distinct("digest").alias("both")).where(F.col("both") >= min_evidence)
+        texts.select(F.explode("entities").alias("entity"), "words").join(mentions.select("entity"), "entity", "left_semi")
+        .select("entity", F.explode("words").alias("word"))
+        .groupBy("entity", "word").agg(F.count("*").alias("both")).where(F.col("both") >= min_evidence)
     )
-    mentions = near.groupBy("entity").agg(F.count_distinct("digest").alias("with_entity"))
     total = corpus.agg(F.count_distinct("digest").alias("total"))
     share = F.col("with_entity") / F.col("total")
 
-    def disclosure(with_word: str) -> Column:
-        return F.log(F.col("both") / F.col(with_word) / share) / -F.log(share)
-
-    def spread(rows: DataFrame) -> DataFrame:
-        return rows.select("digest", F.explode(F.split(F.lower("text"), rf"[^{WORD_CHARS}]+")).alias("word"))
+    def disclosure(with_word: Column) -> Column:
+        return F.log(F.col("both") / with_word / share) / -F.log(share)
 
     # A word is in at least as many texts as it is in texts with personal data. That bounds its disclosure from above, so
     # everyday words are settled without counting them in the whole corpus.
-    least = spread(texts).groupBy("word").agg(F.count_distinct("digest").alias("at_least"))
+    least = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("at_least"))
     possible = stored(together.join(least, "word").join(mentions, "entity").crossJoin(F.broadcast(total))
-                      .where((share < 1) & (disclosure("at_least") >= threshold)))
+                      .where((share < 1) & (disclosure(F.col("at_least")) >= threshold)))
     wanted = sent_if_small(possible.select("word").distinct())
-    everywhere = (spread(corpus).join(wanted, "word", "left_semi")
-                  .groupBy("word").agg(F.count_distinct("digest").alias("with_word")))
-    return possible.join(everywhere, "word").where(disclosure("with_word") >= threshold).select("entity", "word")
+    elsewhere = (
+        corpus.select("digest", F.explode(F.split("text", rf"[^{WORD_CHARS}]+")).alias("word")).withColumn("word", F.lower("word"))
+        .join(wanted, "word", "left_semi").join(texts.select("digest"), "digest", "left_anti")
+        .groupBy("word").agg(F.count_distinct("digest").alias("elsewhere"))
+    )
+    with_word = F.col("at_least") + F.coalesce("elsewhere", F.lit(0))
+    return possible.join(elsewhere, "word", "left").where(disclosure(with_word) >= threshold).select("entity", "word")
+
+
+def word_spans(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """(digest, more): where the ``words`` (digest, word) stand in ``texts`` (digest, text)."""
+    edge = rf"(?<=[{WORD_CHARS}])(?![{WORD_CHARS}])|(?<![{WORD_CHARS}])(?=[{WORD_CHARS}])"
+    before = Window.partitionBy("digest").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("value")).over(before), F.lit(0)).cast("int")
+    span = F.struct("start", F.lit(len(KINDS)).alias("rank"), (F.col("start") + F.length("value")).alias("end"), F.lit("word").alias("kind"), "value")
+    return (
+        texts.join(words.select("digest").distinct(), "digest", "left_semi")
+        .select("digest", F.posexplode(F.split("text", edge, -1)).alias("pos", "value"))
+        .select("digest", "value", start.alias("start"), F.lower("value").alias("word"))
+        .join(words, ["digest", "word"], "left_semi").groupBy("digest").agg(F.collect_list(span).cast(SPAN).alias("more"))
+    )
 
 
-def find_pii(docs: DataFrame, threshold: float = 0.9, min_evidence: int = 3, reach: int = 40) -> DataFrame:
+def find_pii(docs: DataFrame, threshold: float = 0.9, min_evidence: int = 3) -> DataFrame:
     """``docs`` with ``spans``, an array of (start, rank, end, kind, value) in order of start.
 
     Kinds are email, ip, card and phone, and ``word`` for words that disclose one of them (at least
@@ -114,31 +134,22 @@ def find_pii(docs: DataFrame, threshold: float = 0.9, min_evidence: int = 3, rea
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.drop("spans").withColumn("spans", formal_spans(text)).withColumn("digest", F.xxhash64(text))
-    texts = stored(found.where(F.size("spans") > 0).select("digest", text.alias("text"), "spans").dropDuplicates(["digest"]))
-    words = disclosing_words(found.select("digest", text.alias("text")), texts, threshold, min_evidence, reach)
-    pattern = F.concat(F.lit(rf"(?iu)(?<![{WORD_CHARS}])(?:"), F.array_join(F.sort_array(F.collect_set("word")), "|"), F.lit(rf")(?![{WORD_CHARS}])"))
-    revealing = sent_if_small(stored(
-        texts.select("digest", F.explode("spans").alias("span"))
-        .select("digest", F.concat_ws(":", "span.kind", "span.value").alias("entity")).distinct()
-        .join(words, "entity").groupBy("digest").agg(pattern.alias("pattern"))
-    ))
-    more = F.when(F.col("pattern").isNull(), F.array().cast(SPAN)).otherwise(positions(text, F.col("pattern"), "word", len(KINDS)))
-    return (found.join(revealing, "digest", "left").withColumn("spans", F.array_sort(F.concat("spans", more)))
-            .select(*[c for c in docs.columns if c != "spans"], "spans"))
+    entities = F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])))
+    rest = F.split(without(F.col("text"), F.array_sort("spans"), lambda s: F.lit(" ")), rf"[^{WORD_CHARS}]+")
+    words = F.array_distinct(F.transform(F.filter(rest, lambda w: (F.length(w) >= 3) & ~w.rlike("[0-9]")), F.lower))
+    texts = stored(found.where(F.size("spans") > 0).select("digest", text.alias("text"), "spans").dropDuplicates(["digest"])
+                   .select("digest", "text", entities.alias("entities"), words.alias("words")))
+    disclosing = disclosing_words(found.select("digest", text.alias("text")), texts, threshold, min_evidence)
+    revealing = stored(texts.select("digest", F.explode("entities").alias("entity")).join(disclosing, "entity").select("digest", "word").distinct())
+    more = sent_if_small(stored(word_spans(texts.select("digest", "text"), revealing)))
+    spans = F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast(SPAN))))
+    return found.join(more, "digest", "left").withColumn("spans", spans).select(*[c for c in docs.columns if c != "spans"], "spans")
 
 
 def remove_pii(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data replaced by its kind in brackets, and ``n_chars`` (if there) counted anew."""
     text = F.col("text").cast("string")
-
-    def step(state: Column, span: Column) -> Column:
-        new = span["start"] >= state["at"]  # a span that begins inside another one only prolongs it
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(new, F.concat(state["out"], kept, F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise(state["out"]).alias("out"))
-
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    clean = without(text, F.col("spans"), lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
     out = find_pii(docs).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

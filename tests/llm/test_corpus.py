@@ -186,6 +186,16 @@ def test_personal_data_is_found_and_removed(spark, empty):
     assert pii.find_pii(empty).count() == 0
 
 
+def test_words_in_a_fixed_signature_disclose(spark):
+    # Made-up contact: the same signature ends many different texts.
+    filler = "long enough to fill the surroundings of the number on its left side"
+    rows = [(i, f"note {i % 7} {filler} Quorbin +1 (555) 010-9999 {filler}") for i in range(7)]
+    rows += [(10 + i, f"note {i % 7} {filler} {i}") for i in range(200)]
+    got = {r.doc_id: r.text for r in pii.remove_pii(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [got[i] for i in range(7)] == [f"note {i} {filler} [WORD] [PHONE] {filler}" for i in range(7)]
+    assert all(got[i] == text for i, text in rows[7:])
+
+
 def test_fingerprints_estimate_weighted_similarity(spark, empty):
     a, b = "one two two three three three " * 3, "one one two three three four five " * 3
     rows = spark.createDataFrame([(1, a), (2, b), (3, a), (4, None), (5, " ")], "doc_id bigint, text string")
