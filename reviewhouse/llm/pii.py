@@ -136,7 +136,7 @@ def find_pii(docs: DataFrame, threshold: float = 0.9, min_evidence: int = 3) ->
     found = docs.drop("spans").withColumn("spans", formal_spans(text)).withColumn("digest", F.xxhash64(text))
     entities = F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])))
     rest = F.split(without(F.col("text"), F.array_sort("spans"), lambda s: F.lit(" ")), rf"[^{WORD_CHARS}]+")
-    words = F.array_distinct(F.transform(F.filter(rest, lambda w: (F.length(w) >= 3) & ~w.rlike("[0-9]")), F.lower))
+    words = F.array_distinct(F.transform(F.filter(rest, lambda w: w != ""), F.lower))
     texts = stored(found.where(F.size("spans") > 0).select("digest", text.alias("text"), "spans").dropDuplicates(["digest"])
                    .select("digest", "text", entities.alias("entities"), words.alias("words")))
     disclosing = disclosing_words(found.select("digest", text.alias("text")), texts, threshold, min_evidence)

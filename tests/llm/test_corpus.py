@@ -196,6 +196,16 @@ def test_words_in_a_fixed_signature_disclose(spark):
     assert all(got[i] == text for i, text in rows[7:])
 
 
+def test_distant_short_and_numbered_words_disclose(spark):
+    # Made-up contacts: a two-character name, a user name with digits and a name far from the number.
+    title = "head of the department for everything that needs a very long title"
+    rows = [(i, f"{w} Quorbin {title} 王芳 zed42 +1 (555) 010-9999 {w}") for i, w in enumerate(["alpha", "bravo", "gamma", "delta"])]
+    rows += [(10 + i, f"{title} number {i}") for i in range(200)]
+    got = {r.doc_id: r.text for r in pii.remove_pii(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[0] == f"alpha [WORD] {title} [WORD] [WORD] [PHONE] alpha"
+    assert got[10] == f"{title} number 0"
+
+
 def test_fingerprints_estimate_weighted_similarity(spark, empty):
     a, b = "one two two three three three " * 3, "one one two three three four five " * 3
     rows = spark.createDataFrame([(1, a), (2, b), (3, a), (4, None), (5, " ")], "doc_id bigint, text string")
