@@ -1,21 +1,20 @@
 """Log-probabilities of texts under a probabilistic suffix tree over words.
 
-A state of the tree is a run of preceding words. A state is kept if it is frequent enough and its next-word
-distribution diverges from that of its parent (the state without its oldest word) by more than
-chance and the cost of its entries explain. A word's probability mixes the counts of its longest kept
-state with those of the shorter ones, down to add-one counts of single words, so it is never zero.
-
-Word counts cover the whole training text and never leave the tasks: the distinct words of each chunk of
-texts are dealt to buckets, counted and sent back. States and their entries each hold at least the share
-``min_share`` of all training tokens, so at most ``1 / min_share`` of each length exist, and the tree
-that all tasks receive is bounded however large the corpus is.
+A state of the tree is a run of preceding words. A state is kept if its next-word distribution diverges from that
+of its parent (the state without its oldest word) by more than chance and the cost of its entries explain. A
+word's probability mixes the counts of its longest kept state with those of the shorter ones, down to add-one
+counts of single words, so it is never zero. States grow by one word at a time until a length adds none.
+
+Neither the word counts nor the tree ever leave the tasks. The distinct words of each chunk of texts are dealt to buckets,
+counted and sent back; then, for each length, so are its states and their next words. A run is only asked about
+if both shorter runs in it occur ``min_count`` times, so no run that does is missed.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,11 +22,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_hexdigest, xxh32_intdigest
+from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest, xxh32_intdigest
 
 from reviewhouse.llm.byte_bpe import bytes_of, pack, unpack
 from reviewhouse.llm.pieces import binary_array
-from reviewhouse.llm.repeated_passages import NULL_ID, PARCEL, parcels
+from reviewhouse.llm.repeated_passages import MULTIPLIER, NULL_ID, PARCEL, by_bucket, parcels
 from reviewhouse.llm.tables import read_table, stored
 
 END = b""  # follows each text, and precedes the first word of the next
@@ -38,37 +37,51 @@ SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, tra
           "base_score double, score double")
 
 
-@dataclass
-class SuffixTree:
-    """``words`` are the frequent words. ``entries`` and ``rest`` hold, for states of one word, then two: a code of
-    state and next word with its discounted probability, and a state's code with the share left to its parent."""
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    """Value of each wanted key; keys may come in any order."""
+    if not len(keys):
+        return np.full(len(wanted), default)
+    order = np.argsort(keys)
+    distinct, back = np.unique(wanted, return_inverse=True)
+    at = order[np.minimum(np.searchsorted(keys, distinct, sorter=order), len(keys) - 1)]
+    return np.where(keys[at] == distinct, values[at], default)[back]
 
-    words: list[bytes]
-    tokens: int
-    vocabulary: int
-    entries: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    rest: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
 
-    def single(self, counts: np.ndarray) -> np.ndarray:
-        """Add-one probability of words that occur ``counts`` times; one share is for all unseen words."""
-        return (counts + 1) / (self.tokens + self.vocabulary + 1)
+def runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit value of the run of ``length`` words that ends at each word."""
+    out = hashes
+    for _ in range(length - 1):
+        out = np.append(np.uint64(0), out[:-1]) * MULTIPLIER + hashes
+    return out
 
-    def probability(self, words: np.ndarray, counts: np.ndarray, before: list[np.ndarray]) -> np.ndarray:
-        """Of each word, given the words before it (nearest first); -1 stands for words that aren't frequent."""
-        p, size = self.single(counts), len(self.words)
-        state, usable, scale = np.zeros(len(words), np.int64), np.ones(len(words), bool), 1
-        for (entry, share), (states, left), previous in zip(self.entries, self.rest, before):
-            state, usable, scale = state + previous * scale, usable & (previous >= 0), scale * size
-            p = p * np.where(usable, look_up(states, left, state, 1.0), 1.0)
-            p = p + np.where(usable & (words >= 0), look_up(entry, share, state * size + words, 0.0), 0.0)
-        return p
 
+def gathered(answers: list[bytes]) -> list[np.ndarray]:
+    """(runs, their probabilities, states, the share each leaves to its parent) from all buckets."""
+    none = [np.zeros(0, t) for t in (np.uint64, np.float32, np.uint64, np.float32)]
+    return [np.concatenate(x) for x in zip(none, *map(unpack, answers))]
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+
+def judge(tokens: int, min_count: int):
+    """The function that answers parcels of states (value, occurrences) and their next words (place of the state, value of the
+    run, occurrences, probability by the parent) with the probabilities by the tree; see ``gathered``."""
+    def answer(parts: list[list[np.ndarray]]) -> list[bytes]:
+        states, state = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        total = np.bincount(state, np.concatenate([p[1] for p in parts]), len(states))
+        state = np.split(state, np.cumsum([len(p[0]) for p in parts])[:-1])
+        entries, first, entry = np.unique(np.concatenate([p[3] for p in parts]), return_index=True, return_inverse=True)
+        n = np.bincount(entry, np.concatenate([p[4] for p in parts]), len(entries))
+        owner = np.concatenate([s[p[2]] for s, p in zip(state, parts)])[first]
+        parent = np.concatenate([p[5] for p in parts])[first].astype(float)
+        entry = np.split(entry, np.cumsum([len(p[3]) for p in parts])[:-1])
+        frequent = n >= min_count
+        share = np.where(frequent, (n - DISCOUNT) / np.maximum(total[owner], 1), 0)
+        gain = np.where(frequent, n * np.log(np.maximum(n, 1) / np.maximum(total[owner], 1) / parent), 0)
+        kept = np.bincount(owner, gain, len(states)) > np.bincount(owner, frequent, len(states)) * np.log(max(tokens, 2)) / 2
+        left = np.where(kept, np.maximum(1 - np.bincount(owner, share, len(states)), 1e-9), 1).astype(np.float32)
+        p = np.where(kept[owner], parent * left[owner] + share, parent).astype(np.float32)
+        return [pack(a[3][frequent[e]], p[e][frequent[e]], a[0][kept[s]], left[s][kept[s]]) for a, e, s in zip(parts, entry, state)]
+
+    return by_bucket(answer)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -91,11 +104,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, codes, bounds + np.arange(len(bounds))
 
 
-def score_texts(docs: DataFrame, min_share: float = 2e-5, depth: int = 2, buckets: int = 64) -> DataFrame:
+def score_texts(docs: DataFrame, min_count: int = 2, buckets: int = 64) -> DataFrame:
     """Scores of each row of ``docs`` (doc_id, text, held_out), learnt from the rows that aren't held out.
 
     ``score`` is the tree's log10 probability of the text and its end, ``base_score`` that of single words
-    with add-one counts. ``n_known`` counts tokens seen in training. A NULL text is an end alone.
+    with add-one counts. States and their next words count from ``min_count`` occurrences on. ``n_known`` counts tokens seen in training. A NULL text is an end alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +142,6 @@ def score_texts(docs: DataFrame, min_share: float = 2e-5, depth: int = 2, bucket
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), "held_out")
     chunks = stored(texts.mapInArrow(cut, PARCEL))
     tokens = chunks.agg(F.sum("bucket")).first()[0] or 0
-    least = max(2, tokens * min_share)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(list)
@@ -143,90 +155,101 @@ def score_texts(docs: DataFrame, min_share: float = 2e-5, depth: int = 2, bucket
             codes = coded.indices.to_numpy()
             total = np.bincount(codes, np.concatenate([p[2] for p in parts]), len(coded.dictionary)).astype(np.int64)
             answers = np.split(total[codes], np.cumsum([len(p[2]) for p in parts])[:-1])
-            frequent = total >= least
-            summary = pack(np.array([(total > 0).sum()]), *bytes_of(coded.dictionary.filter(pa.array(frequent))), total[frequent])
-            yield parcels([bucket] * (len(names) + 1), [*names, ""], [*map(pack, answers), summary])
+            yield parcels([bucket] * len(names) + [int((total > 0).sum())], [*names, ""], [*map(pack, answers), b""])
 
     counts = stored(chunks.mapInArrow(post, PARCEL).repartition("bucket").mapInArrow(count, PARCEL))
-    summaries = [unpack(r.data) for r in counts.where(F.col("chunk") == "").collect()]
-    known = {w: int(n) for _, lengths, data, totals in summaries for w, n in zip(binary_array(lengths, data).to_pylist(), totals)}
-    tree = grow(chunks, read, SuffixTree(sorted(known), tokens, int(sum(s[0][0] for s in summaries))), known, least, depth)
-    frequent = {w: i for i, w in enumerate(tree.words)}
+    vocabulary = counts.where(F.col("chunk") == "").agg(F.sum("bucket")).first()[0] or 0
+    counts = counts.where(F.col("chunk") != "")
+
+    def single(counts: np.ndarray) -> np.ndarray:
+        """Add-one probability of words that occur ``counts`` times; one share is for all unseen words."""
+        return (counts + 1) / (tokens + vocabulary + 1)
+
+    def occurrences(words: pa.Array, found: pd.DataFrame) -> np.ndarray:
+        bucket, seen = bucket_of(words), np.zeros(len(words), np.int64)
+        for b, data in zip(found["bucket"], found["data"]):
+            if b >= 0:
+                seen[bucket == b] = unpack(data)[0]
+        return seen
+
+    def hashes_of(words: pa.Array, codes: np.ndarray) -> np.ndarray:
+        """Of an end and all tokens; each text's first word so follows an end."""
+        hashes = np.fromiter(map(xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+        return np.append(np.uint64(xxh3_64_intdigest(END)), hashes[codes])
+
+    def longest_run(bounds: np.ndarray) -> np.ndarray:
+        """Length of the longest run up to each token, from the end before its text on."""
+        return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds)) + 2
+
+    def ask(length: int, parts: int):
+        def run(text: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+            if text.empty:
+                return pd.DataFrame({"bucket": [], "chunk": [], "data": []})
+            codes, bounds, words, learnt, _, _ = read(text["data"].iloc[0])
+            hashes, room, weight = hashes_of(words, codes), longest_run(bounds), learnt * len(text)  # equal chunks ask once
+            states = runs(hashes, length)
+            if length == 1:
+                seen = occurrences(words, found)
+                parent, frequent = single(seen[codes]), seen[codes] >= min_count
+                before = np.append(seen[words.index(END).as_py()] >= min_count, frequent[:-1])
+            else:
+                known = gathered(found["data"])
+                parent = look_up(known[0], known[1], states[1:], -1.0)
+                frequent = (parent > 0) & (room >= length)
+                before = np.append(False, frequent[:-1])
+            at = np.flatnonzero(before & (room > length))
+            state, owner = np.unique(states[at], return_inverse=True)
+            total = np.bincount(owner, weight[at], len(state)).astype(np.int64)
+            owner, at = owner[frequent[at]], at[frequent[at]]
+            entry, first, back = np.unique(states[at] * MULTIPLIER + hashes[at + 1], return_index=True, return_inverse=True)
+            n = np.bincount(back, weight[at], len(entry)).astype(np.int64)
+            bucket = (state % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            place = np.empty_like(order)
+            place[order] = np.arange(len(order))
+            owner, parent = place[owner[first]], parent[at[first]].astype(np.float32)
+            by_state = np.argsort(owner, kind="stable")
+            owner, entry, n, parent = (x[by_state] for x in (owner, entry, n, parent))
+            used, start = np.unique(bucket[order], return_index=True)
+            stop = np.append(start[1:], len(order))
+            cuts = zip(start, stop, np.searchsorted(owner, start), np.searchsorted(owner, stop))
+            data = [pack(state[order[a:b]], total[order[a:b]], (owner[c:d] - a).astype(np.int32), entry[c:d], n[c:d], parent[c:d]) for a, b, c, d in cuts]
+            return pd.DataFrame({"bucket": used, "chunk": text["chunk"].iloc[0], "data": data})
+
+        return run
+
+    known, levels = counts, []
+    while True:
+        asked = chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(ask(len(levels) + 1, max(buckets, tokens >> 21)), PARCEL)
+        known = stored(asked.repartition("bucket").mapInArrow(judge(tokens, min_count), PARCEL))
+        has_states = F.udf(lambda data: len(unpack(data)[2]) > 0, "boolean")
+        if known.where(has_states("data")).isEmpty():
+            break
+        levels.append(known.withColumn("bucket", F.lit(-len(levels) - 1).cast("bigint")))
+
+    longest, answers = len(levels), reduce(DataFrame.unionAll, levels, counts)
 
     def score(text: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         parts = []
-        answers = {b: unpack(d)[0] for b, d in zip(found["bucket"], found["data"])}
+        tree = [gathered(found["data"][found["bucket"] == -length]) for length in range(1, longest + 1)]
         for packed in text["data"]:
             codes, bounds, words, _, held, ids = read(packed)
-            bucket, seen = bucket_of(words), np.zeros(len(words), np.int64)
-            for b, answer in answers.items():
-                seen[bucket == b] = answer
-            common = np.array([frequent.get(w, -1) for w in words.to_pylist()])[codes]
-            seen = seen[codes]
-            before = preceding(common, frequent.get(END, -1), bounds, depth)
+            seen, hashes, room = occurrences(words, found)[codes], hashes_of(words, codes), longest_run(bounds)
+            p = single(seen)
+            for length, (entries, share, states, left) in enumerate(tree, 1):
+                at = np.flatnonzero(room > length)
+                state = runs(hashes, length)[at]
+                mixed = look_up(entries, share, state * MULTIPLIER + hashes[at + 1], -1.0)
+                p[at] = np.where(mixed > 0, mixed, p[at] * look_up(states, left, state, 1.0))
             rows = {"doc_id": pd.array(np.where(ids == NULL_ID, 0, ids), "Int64"), "held_out": held, "n_tokens": np.diff(bounds),
                     "n_known": np.add.reduceat(seen > 0, bounds[:-1], dtype=np.int64), "train_tokens": tokens,
-                    "base_score": np.add.reduceat(np.log10(tree.single(seen)), bounds[:-1]),
-                    "score": np.add.reduceat(np.log10(tree.probability(common, seen, before)), bounds[:-1])}
+                    "base_score": np.add.reduceat(np.log10(single(seen)), bounds[:-1]),
+                    "score": np.add.reduceat(np.log10(p), bounds[:-1])}
             rows["doc_id"][ids == NULL_ID] = pd.NA
             parts.append(pd.DataFrame(rows))
         return pd.concat(parts) if parts else pd.DataFrame(columns=[c.split()[0] for c in SCORES.split(", ")])
 
-    return chunks.groupBy("chunk").cogroup(counts.where(F.col("chunk") != "").groupBy("chunk")).applyInPandas(score, SCORES)
-
-
-def preceding(words: np.ndarray, end: int, bounds: np.ndarray, depth: int) -> list[np.ndarray]:
-    """The words one, two, ... places before each token; before a text's first word stands an end, before that nothing."""
-    out = []
-    for back in range(1, depth + 1):
-        shifted = np.full(len(words), -1)
-        shifted[back:] = words[:-back]
-        for k in range(back):
-            start = bounds[:-1][np.diff(bounds) > k] + k
-            shifted[start] = end if k == back - 1 else -1
-        out.append(shifted)
-    return out
-
-
-def grow(chunks: DataFrame, read, tree: SuffixTree, known: dict[bytes, int], least: float, depth: int) -> SuffixTree:
-    """Add the kept states of one word, then of two, and so on."""
-    frequent = {w: i for i, w in enumerate(tree.words)}
-    size, end = len(tree.words), frequent.get(END, -1)
-    counts = np.array([known[w] for w in tree.words], np.int64)
-    seen, seen_count = np.arange(size), counts  # frequent runs of the last length, the nearest word in the lowest place
-    for length in range(1, depth + 1):
-        def tally(batches: Iterator[pa.RecordBatch], length: int = length, seen: np.ndarray = seen) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for packed in batch.column("data").to_pylist():
-                    codes, bounds, words, learnt, _, _ = read(packed)
-                    common = np.array([frequent.get(w, -1) for w in words.to_pylist()])[codes]
-                    state, usable = np.zeros(len(common), np.int64), learnt & (common >= 0)
-                    for place, previous in enumerate(preceding(common, end, bounds, length)):
-                        state, usable = state + previous * size ** place, usable & (previous >= 0)
-                    usable &= look_up(seen, np.ones(len(seen)), state, 0.0) > 0
-                    keys, n = np.unique(state[usable] * size + common[usable], return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"key": keys, "n": n})
-
-        rows = (chunks.select("data").mapInArrow(tally, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least).toPandas().sort_values("key"))
-        keys, n = rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-        state, word = np.divmod(keys, max(size, 1))
-        total = look_up(seen, seen_count.astype(float), state, 1.0)
-        before = [state // size ** place % size for place in range(length - 1)]
-        parent = tree.probability(word, counts[word], before) if len(word) else np.zeros(0)
-        states, at = np.unique(state, return_inverse=True)
-        gain = np.bincount(at, n * np.log(n / total / parent), len(states))
-        cost = np.bincount(at, minlength=len(states)) * np.log(max(tree.tokens, 2)) / 2
-        kept = (gain > cost)[at]
-        share = (n - DISCOUNT) / total
-        left = 1 - np.bincount(at, share, len(states))
-        tree.entries.append((keys[kept], share[kept]))
-        tree.rest.append((states[gain > cost], np.maximum(left[gain > cost], 1e-9)))
-        # A run's code has its oldest word in the highest place: the new word comes nearest.
-        runs = state * size + word
-        order = np.argsort(runs)
-        seen, seen_count = runs[order], n[order]
-    return tree
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(score, SCORES)
 
 
 def text_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:

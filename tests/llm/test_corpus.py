@@ -133,6 +133,21 @@ def test_language_model_base_scores_and_total_probability(docs, empty):
     assert suffix_tree_lm.score_texts(empty.selectExpr("doc_id", "text", "false as held_out")).count() == 0
 
 
+def test_language_model_keeps_rare_and_long_contexts(spark):
+    rng = np.random.default_rng(7)
+    rows = []  # the word after "m n" tells only by the word before them; each such run is a tiny share of all tokens
+    for i in range(3000):
+        words = [f"w{k}" for k in rng.integers(0, 3000, 100)]
+        if i % 100 == 0:
+            words[50:54] = ["left", "m", "n", "red"] if i % 200 else ["right", "m", "n", "blue"]
+        rows.append((i, " ".join(words), False))
+    rows += [(-1, "left m n red", True), (-2, "left m n blue", True)]
+    got = {r.doc_id: r for r in suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean")).collect()}
+    assert len(got) == len(rows)
+    assert got[-1].score - got[-2].score > 1
+    assert got[-1].score > got[-1].base_score + 6
+
+
 def test_shards_have_the_smallest_capacity(docs, empty):
     got = shards.deal_by_bytes(docs.where("doc_id <> 8"), shards=3).collect()
     sizes, slots = Counter(), {}
