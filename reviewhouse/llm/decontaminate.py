@@ -163,9 +163,9 @@ def passage_search(index: ItemIndex, threshold: float, overlap: float):
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """(item_id, question, answer) of a table (item_id, text): the whole text, and its last sentence as the answer."""
-    return benchmark.select("item_id", F.col("text").alias("question"),
-                            F.regexp_extract(F.trim("text"), r"([^.!?\n]+)[.!?]*$", 1).alias("answer"))
+    """(item_id, question, answer) of a table (item_id, text) that may have an answer column; without one, the text alone counts."""
+    answer = F.col("answer") if "answer" in benchmark.columns else F.lit("")
+    return benchmark.select("item_id", F.col("text").alias("question"), answer.alias("answer"))
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

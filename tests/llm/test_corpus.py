@@ -189,6 +189,16 @@ def test_leaks_are_found_whatever_case_and_place(spark, docs, empty):
     assert decontaminate.find_leaks(empty, decontaminate.benchmark_items(items)).count() == 0
 
 
+def test_leaks_are_found_without_the_last_sentence(spark):
+    body = " ".join(f"word{i}" for i in range(40))
+    items = spark.createDataFrame([(1, f"{body}. Surely not.")], "item_id bigint, text string")
+    texts = spark.createDataFrame([(1, f"before {body}. Surely so. After"), (2, f"before {body}"), (3, "before and after")], "doc_id bigint, text string")
+    found = decontaminate.find_leaks(texts, decontaminate.benchmark_items(items)).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2]
+    answered = items.selectExpr("item_id", "text", "'Surely not' as answer")
+    assert decontaminate.find_leaks(texts, decontaminate.benchmark_items(answered)).count() == 0
+
+
 def test_personal_data_is_found_and_removed(spark, empty):
     # Made-up contacts; "Quorbin" stands beside one number only and so gives it away.
     rows = [(i, f"{w} Quorbin +1 (555) 010-9999 {w}") for i, w in enumerate(["alpha", "bravo", "gamma", "delta"])]
