@@ -65,8 +65,11 @@ def votes(text: str, voters: dict[str, int], size: int) -> np.ndarray:
     return hits
 
 
-def find_voters(rows: DataFrame, min_contexts: int, max_voters: int) -> list[str]:
-    """Spellings over-represented in toxic rows of (text, toxic), by a G-test that allows for the number tried."""
+def find_voters(rows: DataFrame, min_contexts: int) -> list[str]:
+    """Spellings over-represented in toxic rows of (text, toxic), by a G-test that allows for the number tried.
+
+    A spelling in exactly the texts of one of its beginnings repeats it and is left out.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -88,9 +91,10 @@ def find_voters(rows: DataFrame, min_contexts: int, max_voters: int) -> list[str
         rows.mapInPandas(count, "term string, clean bigint, toxic bigint")
         .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((F.col("toxic") >= min_contexts) & (F.col("toxic") / found > (1 + share) / 2))
-        .withColumn("gain", gain).where(F.col("gain") > 25).orderBy(F.desc("gain"), "term").limit(20 * max_voters)
+        .withColumn("gain", gain).where(F.col("gain") > 25)
     )
-    gains = {r.term: r.gain for r in likely.collect()}
+    likely = {r.term: r for r in likely.collect()}
+    gains = {t: r.gain for t, r in likely.items()}
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,7 +109,9 @@ def find_voters(rows: DataFrame, min_contexts: int, max_voters: int) -> list[str
         rows.where(F.col("toxic") == 1).mapInPandas(neighbours, "term string, before bigint")
         .groupBy("term").agg(F.count_distinct("before").alias("n")).where(F.col("n") >= min_contexts).collect()
     )
-    return sorted((r.term for r in contexts), key=lambda t: (-gains[t], t))[:max_voters]
+    texts = {r.term: (likely[r.term].clean, likely[r.term].toxic) for r in contexts}
+    own = [t for t, n in texts.items() if all(texts.get(b) != n for b in spellings(t.rstrip("*"))[1:])]
+    return sorted(own, key=lambda t: (-gains[t], t))
 
 
 def label_model(fired: np.ndarray, given: np.ndarray, rounds: int = 25) -> tuple[np.ndarray, np.ndarray]:
@@ -141,33 +147,35 @@ def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 0.1) ->
     return weights
 
 
-def train_toxicity(rows: DataFrame, fit_rows: int = 20_000, min_contexts: int = 5, max_voters: int = 300) -> ToxicityModel:
+def train_toxicity(rows: DataFrame, fit_rows: int = 20_000, min_contexts: int = 5) -> ToxicityModel:
     """Fit on ``rows`` (text, toxic). Rows without a 0/1 label are skipped; equal texts count once.
 
     Without examples of both labels, or without voters, every text gets the share of toxic rows as its score.
     """
     rows = stored(rows.where(F.col("toxic").isin(0, 1)).select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
             .groupBy(F.md5("text").alias("digest")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")))
-    terms = [*find_voters(rows, min_contexts, max_voters), *SHAPES]
+    terms = [*find_voters(rows, min_contexts), *SHAPES]
     every = dict(zip(terms, range(len(terms))))
 
     def cast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "hits": [votes(t, every, len(every)) for t in batch["text"]]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "hits": [np.flatnonzero(votes(t, every, len(every))) for t in batch["text"]]})
 
-    sample = rows.orderBy("digest").limit(fit_rows).mapInPandas(cast, "toxic int, hits array<double>").toPandas()
+    sample = rows.orderBy("digest").limit(fit_rows).mapInPandas(cast, "toxic int, hits array<bigint>").toPandas()
     given = sample["toxic"].to_numpy(int)
     if len(terms) == len(SHAPES) or not 0 < given.sum() < len(given):
         share = (given.sum() + 0.5) / (len(given) + 1)
         return ToxicityModel({}, np.zeros(1), float(np.log(share / (1 - share))))
-    hits = np.stack(sample["hits"].to_numpy())
-    _, correlation = label_model(hits > 0, given)
+    fired = np.zeros((len(given), len(terms)), bool)
+    for row, hits in zip(fired, sample["hits"]):
+        row[np.asarray(hits, int)] = True
+    _, correlation = label_model(fired, given)
     kept: list[int] = []
     for k in range(len(terms)):  # a voter that repeats a better one loses its vote
         if not (correlation[k, kept] > 0.5).any():
             kept.append(k)
-    posterior, _ = label_model(hits[:, kept] > 0, given)
-    weights = fit_linear(hits[:, kept] > 0, posterior)
+    posterior, _ = label_model(fired[:, kept], given)
+    weights = fit_linear(fired[:, kept], posterior)
     return ToxicityModel({terms[k]: i for i, k in enumerate(kept)}, weights[:-1], float(weights[-1]))
 
 

@@ -181,6 +181,19 @@ def test_toxicity_finds_words_of_labelled_texts(spark, empty):
     assert 0 <= none.score(None) == none.score("") <= 1
 
 
+def test_toxicity_keeps_all_words_of_a_large_vocabulary(spark):
+    rng = np.random.default_rng(6)
+    insults = ["".join(w) for w in rng.choice(list("nopqrstuvwxyz"), (320, 8))]  # made up, like the labels
+    rows = []
+    for i in range(320 * 12 * 4):
+        words = ["".join(w) for w in rng.choice(list("abcdefgh"), (6, 5))]
+        if i % 4 == 0:
+            words[rng.integers(6)] = insults[i // 4 % 320]
+        rows.append((" ".join(words), int(i % 4 == 0)))
+    model = toxicity.train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(model.score(f"abc {w} def") > 0.7 for w in insults)
+
+
 def test_leaks_are_found_whatever_case_and_place(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE.upper() + "."), (2, "something else that no text here holds at all"), (3, None), (4, " ")], "item_id bigint, text string")
     found = decontaminate.find_leaks(docs, decontaminate.benchmark_items(items)).collect()
