@@ -7,6 +7,8 @@ boundary, so encoding each distinct piece once and joining the ids gives the ids
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -52,3 +54,14 @@ def gather(values: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.
     offsets = np.frombuffer(taken.buffers()[1], np.int64)[:len(taken) + 1]
     data = taken.buffers()[2]
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets[bounds]
+
+
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into runs of rows whose texts in ``column`` have about ``limit`` bytes; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        used = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, used + limit, "right")))
+        yield batch.slice(start, end - start)
+        start = end
