@@ -56,12 +56,20 @@ def gather(values: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets[bounds]
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 24) -> Iterator[pa.RecordBatch]:
-    """``batch`` cut into runs of rows whose texts in ``column`` have about ``limit`` bytes; a longer text is a slice of its own."""
-    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64))
+def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into runs of rows whose ``sizes`` (one for each row, NULL counts as 0) add up to at most ``limit``.
+
+    A row beyond the limit is a slice of its own.
+    """
+    ends = np.cumsum(sizes.fill_null(0).to_numpy().astype(np.int64))
     start = 0
     while start < batch.num_rows:
         used = ends[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(ends, used + limit, "right")))
         yield batch.slice(start, end - start)
         start = end
+
+
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into runs of rows with about ``limit`` bytes of text in ``column``."""
+    return slices(batch, pc.binary_length(batch.column(column)), limit)

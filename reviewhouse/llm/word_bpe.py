@@ -24,8 +24,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from reviewhouse.llm.pieces import binary_array, gather, split_pieces, text_slices
+from reviewhouse.llm.pieces import binary_array, gather, slices, split_pieces, text_slices
 from reviewhouse.llm.tables import read_table
 
 # The vocabulary's split pattern for printable ASCII text in lower case; other texts are split by the tokenizer file's own rules.
@@ -155,15 +156,15 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
                 vocab = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True)
                 by_id = dict(zip(vocab.values(), vocab))
-                strings = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_string())
-            ids = batch.column("ids")
-            words = pa.LargeListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())]), pa.int64()),
-                strings.take(ids.flatten()))
-            text = pc.if_else(ids.is_valid(), pc.binary_join(words, " "), pa.scalar(None, pa.large_string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, text.cast(pa.string())], [*batch.schema.names, "decoded"])
-
-    return encoded.mapInArrow(decode, encoded.select("*", F.lit("").alias("decoded")).schema)
+                strings = pa.array([by_id.get(i) for i in range(max(by_id) + 1)])
+            for part in slices(batch, pc.list_value_length(batch.column("ids")), 1 << 24):
+                ids = part.column("ids")
+                starts = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())])
+                text = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), strings.take(ids.flatten())), " ")
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pc.if_else(ids.is_valid(), text, pa.scalar(None, pa.string()))], [*part.schema.names, "decoded"])
+
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
 
 
 def word_bpe_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
