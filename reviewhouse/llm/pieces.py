@@ -14,10 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def split_pieces(texts: pa.Array, single_spaces: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """(distinct pieces as binary, code of each piece in text order, first piece of each text plus the total).
 
-    A NULL text counts as empty and has no pieces.
+    A NULL text counts as empty and has no pieces. ``single_spaces`` leaves spaces uncut that follow other white space, for
+    vocabularies that merge runs of spaces.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
@@ -31,6 +32,9 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     # Lead bytes C2, E1, E2 and E3 begin Unicode white space as well as letters; they never split.
     starts[:-2] = (data[:-1] == 0x20) & (
         ((follower > 0x20) & (follower < 0x7F)) | ((follower >= 0xC3) & ((follower < 0xE1) | (follower > 0xE3))))
+    if single_spaces:  # the character before: its lead byte is one, two or three bytes back
+        starts[3:-1] &= (data[2:-1] > 0x20) & (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
+        starts[:3] = False
     starts[bounds[1:] - 1] = False
     starts[bounds] = True
     starts = np.flatnonzero(starts)  # the last one is the end of the data

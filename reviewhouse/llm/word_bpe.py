@@ -37,7 +37,7 @@ ID = np.dtype("<i4")
 class WordEncoder:
     """Merges the symbols of words by the ranks of a tokenizer file (JSON)."""
 
-    def __init__(self, tokenizer_file: str, remembered: int = 600_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 400_000):
         from tokenizers import Tokenizer
 
         self.rules = Tokenizer.from_file(tokenizer_file)
@@ -133,7 +133,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 1 << 23):
                 ids, starts = worker_encoder(tokenizer_file).encode(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))], ["doc_id", "ids"])
@@ -157,7 +157,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 vocab = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True)
                 by_id = dict(zip(vocab.values(), vocab))
                 strings = pa.array([by_id.get(i) for i in range(max(by_id) + 1)])
-            for part in slices(batch, pc.list_value_length(batch.column("ids")), 1 << 24):
+            for part in slices(batch, pc.list_value_length(batch.column("ids")), 1 << 21):
                 ids = part.column("ids")
                 starts = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())])
                 text = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), strings.take(ids.flatten())), " ")
