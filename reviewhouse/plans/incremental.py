@@ -59,13 +59,17 @@ def anti_join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> D
     return null_safe_join(left, right.select(*cols), cols, "left_anti")
 
 
-def append_members(existing: DataFrame, candidates: DataFrame, key: str, members: list[str]) -> DataFrame:
-    """The existing rows unchanged plus candidates not yet present, keyed max+1.. in member order, NULL last."""
+def new_members(existing: DataFrame, candidates: DataFrame, key: str, members: list[str]) -> DataFrame:
+    """Candidates not yet among the existing rows, keyed max+1.. in member order, NULL last."""
     current = existing.select(key, *members)
     new = anti_join_null_safe(candidates.select(*members).distinct(), current.select(*members), members)
     top = current.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).first()[0]
-    appended = assign_surrogate_keys(new, key, members).withColumn(key, F.col(key) + F.lit(top))
-    return current.unionByName(appended)
+    return assign_surrogate_keys(new, key, members).withColumn(key, F.col(key) + F.lit(top))
+
+
+def append_members(existing: DataFrame, candidates: DataFrame, key: str, members: list[str]) -> DataFrame:
+    """The existing rows unchanged and after them :func:`new_members`."""
+    return existing.select(key, *members).unionByName(new_members(existing, candidates, key, members))
 
 
 def candidate_members(review_logs: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:

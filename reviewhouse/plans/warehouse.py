@@ -20,7 +20,7 @@ from reviewhouse.operators.joins import enrich_region, guarded_lookup, lookup_di
 from reviewhouse.operators.windows import assign_surrogate_keys
 from reviewhouse.plans.logs import REVIEW_LOGS_SQL, parse_review_logs
 from reviewhouse.plans.reviews import POSITIVE_REVIEW_SQL_EXPR, classify_reviews
-from reviewhouse.session import stored_once
+from reviewhouse.session import checkpoint_root, side_by_side, stored_once
 from reviewhouse.sources.files import read_landing, replace_table
 
 DEFAULT_WAREHOUSE_DB = "reviews_dwh"
@@ -237,8 +237,10 @@ def fact_movie_analytics_job(spark: SparkSession, source_dir: str, database: str
     The parsed logs feed six outputs, so they are stored once and read back by each.
     """
     regions = read_landing(spark, source_dir, "us_regions")
+    checkpoint_root(spark)
     with stored_once(_landing_logs(spark, source_dir), "review-logs") as review_logs:
-        dims = {name: replace_table(df, database, name) for name, df in build_dimensions(review_logs, regions).items()}
+        dims = side_by_side(spark, {name: lambda name=name, build=build: replace_table(build(), database, name)
+                                    for name, build in dimension_builders(review_logs, regions).items()})
         reviews = classify_reviews(read_landing(spark, source_dir, "movie_review"), as_of=as_of)
         fact = fact_movie_analytics(reviews, review_logs, dims, checked_broadcast=True)
         return replace_table(fact, database, "fact_movie_analytics")

@@ -9,12 +9,25 @@ shared storage) when it is unset.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
+T = TypeVar("T")
+
+
+def side_by_side(spark: SparkSession, jobs: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent jobs at the same time, so that small ones don't leave the cluster idle; their results by name."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        return {name: job.result() for name, job in running.items()}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, registered with the SparkContext."""
     sc = spark.sparkContext

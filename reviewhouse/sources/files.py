@@ -54,6 +54,28 @@ def scan_csv_declared(spark: SparkSession, path: str, schema: StructType, header
     )
 
 
+# CSV that keeps every value: quotes are doubled, line breaks and spaces stay, NULL is an empty field and '' a quoted one.
+LOSSLESS_CSV = {
+    "header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
+
+def write_lossless_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder of CSV files from which :func:`read_lossless_csv` gets every value back."""
+    df.write.options(**LOSSLESS_CSV).csv(path)
+
+
+def read_lossless_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files with a header line, quoted line breaks and doubled quotes; an empty field is NULL, ``""`` is ''.
+
+    A value that doesn't fit ``schema`` fails the read. As quoted values may hold line breaks, each file is read by one
+    task: deliver large tables as many files.
+    """
+    # Spark turns values equal to nullValue into NULL, and its default is ''. No text holds this one.
+    return spark.read.schema(schema).options(**LOSSLESS_CSV, multiLine=True, mode="FAILFAST", nullValue="\0null\0").csv(path)
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a staged Parquet dataset with the rows of ``df``."""
     writer = df.write.mode("overwrite")
