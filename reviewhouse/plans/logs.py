@@ -42,6 +42,14 @@ def parse_review_logs(logs: DataFrame, browser_source: str = "device") -> DataFr
     )
 
 
+def reviewed_dates(logs: DataFrame) -> DataFrame:
+    """(review_id, log_date, landed_at) of the ``review_logs`` rows that carry a review id: the first of each document."""
+    parsed = logs.select(F.col("id_review").cast("long").alias("review_id"), entries_for_positions(F.col("log")).alias("_entries"), "landed_at")
+    dates = field_arrays_from_entries(F.col("_entries"))["log_date_text"]
+    return parsed.where(F.col("review_id").isNotNull() & F.col("_entries").isNotNull()).select(
+        "review_id", parse_date_expr(F.try_element_at(dates, F.lit(1))).alias("log_date"), "landed_at")
+
+
 def flatten_log_entries(logs: DataFrame) -> DataFrame:
     """One row per ``<log>`` entry, its fields kept together and the review id on every row."""
     exploded = logs.select(

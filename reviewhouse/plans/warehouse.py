@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewhouse.functions.audit import add_row_uuid
 from reviewhouse.functions.dates import SEASON_YEAR, add_date_parts, season_expr
 from reviewhouse.operators.aggregates import distinct_members, spend_measures
-from reviewhouse.operators.joins import enrich_region, guarded_lookup, lookup_dimension_keys
+from reviewhouse.operators.joins import broadcast_if_small, enrich_region, guarded_lookup, lookup_dimension_keys
 from reviewhouse.operators.windows import assign_surrogate_keys
 from reviewhouse.plans.logs import REVIEW_LOGS_SQL, parse_review_logs
 from reviewhouse.plans.reviews import POSITIVE_REVIEW_SQL_EXPR, classify_reviews
@@ -151,6 +151,24 @@ def fact_movie_analytics(reviews: DataFrame, review_logs: DataFrame, dims: dict[
     return fact.select("id_fact_movie_analytics", *keys, "review_score", "review_count")
 
 
+def fact_movie_region_history(reviews: DataFrame, review_logs: DataFrame, dims: dict[str, DataFrame], history: DataFrame) -> DataFrame:
+    """The movie fact with the location version of each log date (see :func:`location_region_history`) in place of the location.
+
+    A later change of a region leaves the keys of earlier dates alone. A NULL location or date has no version.
+    """
+    combos = review_log_pairs(reviews, review_logs)
+    versions = broadcast_if_small(history.where("location is not null").select(
+        F.col("location").alias("_location"), "id_location_region", "valid_from", "valid_to"))
+    valid = ((F.col("location") == F.col("_location")) & F.col("log_date").isNotNull()
+             & (F.col("valid_from").isNull() | (F.col("log_date") >= F.col("valid_from")))
+             & (F.col("valid_to").isNull() | (F.col("log_date") <= F.col("valid_to"))))
+    keyed = lookup_dimension_keys(combos.join(versions, valid, "left"), [
+        (dims["dim_date"], "log_date", "id_dim_date"), (dims["dim_devices"], "device", "id_dim_devices"),
+        (dims["dim_os"], "os", "id_dim_os"), (dims["dim_browser"], "browser", "id_dim_browser")], checked_broadcast=True)
+    return keyed.groupBy("id_dim_date", "id_location_region", "id_dim_devices", "id_dim_os", "id_dim_browser").agg(
+        F.sum("review_score").cast("long").alias("review_score"), F.sum("review_count").cast("long").alias("review_count"))
+
+
 def fact_customer_analytics(purchases: DataFrame) -> DataFrame:
     """Exact decimal spend per customer and calendar month of the zone-less invoice time."""
     keyed = purchases.select(
@@ -246,6 +264,21 @@ def fact_movie_analytics_job(spark: SparkSession, source_dir: str, database: str
         return replace_table(fact, database, "fact_movie_analytics")
 
 
+def fact_movie_region_history_job(spark: SparkSession, source_dir: str, database: str = DEFAULT_WAREHOUSE_DB) -> DataFrame:
+    """Build and store the location versions and the dimensions, then the movie fact keyed by them."""
+    regions, changes = read_landing(spark, source_dir, "us_regions"), read_landing(spark, source_dir, "region_changes")
+    checkpoint_root(spark)
+    with stored_once(_landing_logs(spark, source_dir), "review-logs") as review_logs:
+        builders = dimension_builders(review_logs, regions)
+        del builders["dim_location"]
+        builders["location_region_history"] = lambda: location_region_history(review_logs, changes)
+        dims = side_by_side(spark, {name: lambda name=name, build=build: replace_table(build(), database, f"{name}_versioned")
+                                    for name, build in builders.items()})
+        reviews = classify_reviews(read_landing(spark, source_dir, "movie_review"))
+        fact = fact_movie_region_history(reviews, review_logs, dims, dims["location_region_history"])
+        return replace_table(fact, database, "fact_movie_region_history")
+
+
 def fact_customer_analytics_job(spark: SparkSession, source_dir: str, database: str = DEFAULT_WAREHOUSE_DB) -> DataFrame:
     fact = fact_customer_analytics(read_landing(spark, source_dir, "user_purchase"))
     return replace_table(fact, database, "fact_customer_analytics")
@@ -358,3 +391,19 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY location NULLS LAST, valid_from NULLS FI
        CAST(LEAD(valid_from) OVER (PARTITION BY location ORDER BY valid_from NULLS FIRST) - 1 AS DATE) AS valid_to
 FROM v
 """
+
+FACT_MOVIE_REGION_HISTORY_SQL = f"""
+WITH rl AS ({REVIEW_LOGS_SQL}),
+rv AS (SELECT id_review AS review_id, COALESCE({POSITIVE_REVIEW_SQL_EXPR}, 0) AS pos FROM movie_review),
+dd AS ({DIM_DATE_SQL}), dl AS ({LOCATION_REGION_HISTORY_SQL}), dv AS ({DIM_DEVICES_SQL}), dos AS ({DIM_OS_SQL}), db AS ({DIM_BROWSER_SQL})
+SELECT dd.id_dim_date, dl.id_location_region, dv.id_dim_devices, dos.id_dim_os, db.id_dim_browser,
+       CAST(SUM(rv.pos) AS BIGINT) AS review_score, CAST(COUNT(*) AS BIGINT) AS review_count
+FROM rl JOIN rv ON rl.review_id = rv.review_id
+LEFT JOIN dd ON rl.log_date = dd.log_date
+LEFT JOIN dl ON rl.location = dl.location AND rl.log_date >= COALESCE(dl.valid_from, DATE '0001-01-01')
+            AND rl.log_date <= COALESCE(dl.valid_to, DATE '9999-12-31')
+LEFT JOIN dv ON rl.device = dv.device
+LEFT JOIN dos ON rl.os = dos.os
+LEFT JOIN db ON rl.browser = db.browser
+GROUP BY 1, 2, 3, 4, 5
+"""
