@@ -11,19 +11,17 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_128, xxh32_intdigest
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from reviewhouse.llm.pieces import binary_array, gather, split_pieces
+from reviewhouse.llm.pieces import binary_array, gather, rows_by, split_pieces
 from reviewhouse.llm.tables import read_table
 
 # The published split pattern of the vocabulary.
@@ -80,38 +78,38 @@ def encode_texts(docs: DataFrame, rank_file: str, buckets: int | None = None) ->
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, batch in enumerate(batches):
+        for batch in batches:
             words, codes, bounds = split_pieces(batch.column("text"))
             order = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable").astype(np.int32)
             rank = np.empty_like(order)
             rank[order] = np.arange(len(order), dtype=np.int32)
             words, codes = words.take(pa.array(order)), rank[codes]  # small codes for frequent words pack best
-            chunk = f"{TaskContext.get().partitionId()}-{k}"
             ids = batch.column("doc_id")
             bucket = np.fromiter((xxh32_intdigest(w) % buckets for w in words.to_pylist()), np.int32, len(words))
+            known = np.asarray(ids.is_valid()).astype(np.uint8)
+            own = pack(codes, bucket, bounds, known, ids.fill_null(0).to_numpy())
             used = np.unique(bucket).tolist()
             data = [pack(*bytes_of(words.filter(pa.array(bucket == b)))) for b in used]
+            name = xxh3_128(own)  # by content, so that a repeated task names its chunks alike
+            for d in data:
+                name.update(d)
+            chunk = name.hexdigest()
+            yield rows([xxh32_intdigest(chunk) % buckets], [chunk], [-1], [own])
             yield rows(used, [chunk] * len(used), used, data)
-            place = xxh32_intdigest(chunk) % buckets
-            known = np.asarray(ids.is_valid()).astype(np.uint8)
-            yield rows([place], [chunk], [-1], [pack(codes, bucket, bounds, known, ids.fill_null(0).to_numpy())])
             del words, codes
             pa.default_memory_pool().release_unused()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        asked = defaultdict(list)
-        for batch in batches:
-            positions = np.asarray(batch.column("bucket")) < 0
-            if positions.any():
-                yield batch.filter(pa.array(positions))
-            for row in batch.filter(pa.array(~positions)).to_pylist():
-                asked[row["bucket"]].append((row["chunk"], row["data"]))
-        tokenizer = asked and tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file),
-                                                special_tokens={})
-        for bucket in list(asked):
-            chunks, data = zip(*asked.pop(bucket))
+        tokenizer = None
+        for bucket, found in rows_by(batches, "bucket"):
+            if bucket < 0:
+                for row in found:
+                    yield rows([row["place"]], [row["chunk"]], [bucket], [row["data"]])
+                continue
+            tokenizer = tokenizer or tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file), special_tokens={})
+            chunks, data = zip(*((row["chunk"], row["data"]) for row in found))
             words = [binary_array(*unpack(d)) for d in data]
             coded = pa.concat_arrays(words).dictionary_encode()
             ids = [tokenizer.encode_ordinary(w.decode()) for w in coded.dictionary.to_pylist()]
@@ -124,20 +122,21 @@ def encode_texts(docs: DataFrame, rank_file: str, buckets: int | None = None) ->
                 yield rows([0], [chunk], [bucket], [pack(lengths, joined.view(ID))])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = defaultdict(dict)
-        for batch in batches:
-            for row in batch.to_pylist():
-                held[row["chunk"]][row["bucket"]] = row["data"]
-        for chunk in list(held):
-            parts = held.pop(chunk)
-            codes, bucket, bounds, known, doc_ids = unpack(parts.pop(-1))
+        for _, found in rows_by(batches, "chunk"):
+            own, parts = [], {}
+            for row in found:  # equal chunks have equal answers
+                if row["bucket"] < 0:
+                    own.append(row["data"])
+                else:
+                    parts[row["bucket"]] = row["data"]
+            codes, bucket, bounds, known, doc_ids = unpack(own[0])
             encoded = [unpack(parts[b]) for b in sorted(parts)]
             empty = [np.zeros(0, np.int32)]
             words = binary_array(np.concatenate([e[0] for e in encoded] or empty),
                                  np.concatenate([e[1] for e in encoded] or empty).view(np.uint8))
             position = np.empty(len(bucket), np.int64)
             position[np.argsort(bucket, kind="stable")] = np.arange(len(bucket))
-            for lo in range(0, len(doc_ids), 2000):
+            for lo in [lo for _ in own for lo in range(0, len(doc_ids), 2000)]:
                 some = bounds[lo:lo + 2001]
                 data, starts = gather(words, position[codes[some[0]:some[-1]]], some - some[0])
                 yield pa.RecordBatch.from_arrays(
@@ -145,8 +144,8 @@ def encode_texts(docs: DataFrame, rank_file: str, buckets: int | None = None) ->
                      binary_array(np.diff(starts), data).cast(pa.binary())], ["doc_id", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (texts.mapInArrow(split, SHUFFLED).repartition("place").mapInArrow(encode, SHUFFLED)
-            .repartition("chunk").mapInArrow(assemble, "doc_id bigint, ids binary"))
+    return (texts.mapInArrow(split, SHUFFLED).repartition("place").sortWithinPartitions("bucket").mapInArrow(encode, SHUFFLED)
+            .repartition("chunk").sortWithinPartitions("chunk", "bucket").mapInArrow(assemble, "doc_id bigint, ids binary"))
 
 
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:

@@ -17,8 +17,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest, xxh32_intdigest
 
 from reviewhouse.llm.byte_bpe import SHUFFLED, bytes_of, pack, rows, unpack
-from reviewhouse.llm.pieces import binary_array, gather, split_pieces, text_slices
+from reviewhouse.llm.pieces import binary_array, gather, rows_by, split_pieces, text_slices
 from reviewhouse.llm.tables import read_table
 
 SPACE_MARK = "▁"  # stands for a space in sentence-piece tokens
@@ -152,11 +151,6 @@ def merge_runs(runs: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterato
             totals[r] = best[r] = None
 
 
-def rows_by(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[object, Iterator[dict]]]:
-    """Neighbouring rows with equal ``name``, read as they are needed."""
-    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(name))
-
-
 def linked_tokens(docs: DataFrame, byte_file: str, piece_file: str, buckets: int | None = None) -> DataFrame:
     """Tokens, groups and links of each text of ``docs`` (doc_id, text) under two tokenizers.
 
