@@ -18,6 +18,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.pieces import binary_array, gather, split_pieces
+from reviewhouse.llm.pieces import binary_array, gather, split_pieces, text_slices
 from reviewhouse.llm.tables import read_table
 from reviewhouse.session import shared_scratch
 
@@ -36,35 +37,39 @@ PARTS = ("tokens", "offsets", "docs")
 
 
 class PieceEncoder:
-    """Encodes distinct pieces with a tokenizer of the tokenizers library, remembering frequent ones."""
+    """Encodes distinct pieces with a tokenizer of the tokenizers library and remembers a bounded number of them."""
 
-    def __init__(self, tokenizer_file: str, remembered: int = 150_000):
+    def __init__(self, tokenizer_file: str, dtype: np.dtype, remembered: int = 700_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, list[int]] = {}
+        self.tokenizer, self.dtype = Tokenizer.from_file(tokenizer_file), dtype
+        self.known: dict[bytes, bytes] = {}
         self.remembered = remembered
 
-    def encode(self, texts: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts joined, start of each text in them plus the end)."""
         pieces, codes, bounds = split_pieces(texts)
         words = pieces.to_pylist()
         ids = [self.known.get(w) for w in words]
         new = [i for i, x in enumerate(ids) if x is None]
         encoded = self.tokenizer.encode_batch_fast([words[i].decode() for i in new], add_special_tokens=False)
-        for i, e in zip(new, encoded):
-            ids[i] = e.ids
-        frequent = np.bincount(codes, minlength=len(words)) > 2
-        for i in new:
-            if len(self.known) >= self.remembered:
-                break
-            if frequent[i]:
+        found = [e.ids for e in encoded]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) * self.dtype.itemsize
+        joined, start = np.fromiter(chain.from_iterable(found), self.dtype).tobytes(), 0
+        for i, end in zip(new, ends.tolist()):
+            ids[i], start = joined[start:end], end
+            if len(self.known) < self.remembered:
                 self.known[words[i]] = ids[i]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) * dtype.itemsize
-        flat = np.fromiter(chain.from_iterable(ids), dtype)
-        data, starts = gather(binary_array(lengths, flat.view(np.uint8)), codes, bounds)
-        return data.view(dtype), starts // dtype.itemsize
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        data, starts = gather(binary_array(lengths, np.frombuffer(b"".join(ids), np.uint8)), codes, bounds)
+        return data.view(self.dtype), starts // self.dtype.itemsize
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str, dtype: str) -> PieceEncoder:
+    """The encoder of this Python process, kept between tasks so that frequent pieces are encoded once per worker."""
+    return PieceEncoder(tokenizer_file, np.dtype(dtype))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> dict:
@@ -84,23 +89,22 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         shard, store = task.partitionId(), pyarrow.fs.FileSystem.from_uri(folder)
         names = {part: (f"{store[1]}/_{part}-{shard:05d}-{task.taskAttemptId()}", f"{store[1]}/{part}-{shard:05d}.bin")
                  for part in PARTS}
-        encoder, n_docs, n_tokens = None, 0, 0
+        out, n_docs, n_tokens = {}, 0, 0
         with ExitStack() as files:
-            for batch in batches:
-                if not encoder:
-                    encoder = PieceEncoder(tokenizer_file)
+            for batch in (part for whole in batches for part in text_slices(whole, "text", 1 << 23)):
+                if not out:
                     out = {part: files.enter_context(store[0].open_output_stream(own))
                            for part, (own, _) in names.items()}
-                ids, starts = encoder.encode(batch.column("text"), dtype)
+                ids, starts = worker_encoder(tokenizer_file, dtype.str).encode(batch.column("text"))
                 ids = np.insert(ids, starts[1:], end_id)
                 starts = starts + np.arange(len(starts)) + n_tokens
                 out["tokens"].write(ids)
                 out["offsets"].write(starts[:-1].astype("<u8"))
                 out["docs"].write(batch.column("doc_id").fill_null(NULL_ID).to_numpy().astype("<i8"))
                 n_docs, n_tokens = n_docs + batch.num_rows, n_tokens + len(ids)
-            if encoder:
+            if out:
                 out["offsets"].write(np.array([n_tokens], "<u8"))
-        if encoder:
+        if out:
             for own, final in names.values():
                 store[0].move(own, final)
             yield pa.RecordBatch.from_pydict({"shard": [shard], "n_docs": [n_docs], "n_tokens": [n_tokens]})
