@@ -14,7 +14,6 @@ equal strings hold the same anchor, and only anchors whose gram occurs in severa
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest
 
 from reviewhouse.llm.byte_bpe import pack, unpack
+from reviewhouse.llm.pieces import rows_by, text_slices
 from reviewhouse.llm.tables import read_table
 
 LENGTH, GRAM = 50, 16
@@ -111,12 +111,8 @@ def string_values(around: np.ndarray) -> np.ndarray:
 def by_bucket(answer: Callable[[list[list[np.ndarray]]], list[bytes]]):
     """The function that answers all parcels of a bucket together and sends each answer to its chunk."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = defaultdict(list)
-        for batch in batches:
-            for row in batch.to_pylist():
-                held[row["bucket"]].append((row["chunk"], row["data"]))
-        for bucket in list(held):
-            chunks, data = zip(*held.pop(bucket))
+        for bucket, found in rows_by(batches, "bucket"):
+            chunks, data = zip(*((row["chunk"], row["data"]) for row in found))
             yield parcels([bucket] * len(chunks), chunks, answer([unpack(d) for d in data]))
 
     return run
@@ -178,7 +174,7 @@ def remove_repeated(docs: DataFrame, buckets: int = 256) -> DataFrame:
     ``buckets`` bounds what a task holds and should grow with the corpus.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "text", 1 << 23)):
             texts = pc.fill_null(batch.column("text"), "").cast(pa.large_binary())
             bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
             data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
@@ -239,9 +235,9 @@ def remove_repeated(docs: DataFrame, buckets: int = 256) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chunks = texts.mapInArrow(cut, PARCEL).repartition("chunk")
-    shared = chunks.mapInArrow(post, PARCEL).repartition("bucket").mapInArrow(by_bucket(shared_anchors), PARCEL)
+    shared = chunks.mapInArrow(post, PARCEL).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(by_bucket(shared_anchors), PARCEL)
     around = chunks.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInPandas(surround, PARCEL)
-    marks = around.repartition("bucket").mapInArrow(by_bucket(covered_strings), PARCEL)
+    marks = around.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(by_bucket(covered_strings), PARCEL)
     return chunks.groupBy("chunk").cogroup(marks.groupBy("chunk")).applyInPandas(
         finish, "doc_id bigint, n_bytes bigint, n_removed bigint, starts array<bigint>, ends array<bigint>, kept binary")
 
