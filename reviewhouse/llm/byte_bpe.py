@@ -69,9 +69,26 @@ def rows(place: list[int], chunk: list[str], bucket: list[int], data: list[bytes
         ["place", "chunk", "bucket", "data"])
 
 
-def encode_texts(docs: DataFrame, rank_file: str, buckets: int | None = None) -> DataFrame:
+def token_table(rank_file: str) -> pa.Array:
+    """The bytes of each token, in order of the ids."""
+    ranks = read_ranks(rank_file)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.large_binary())
+
+
+def joined_tokens(table: pa.Array, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The tokens of each stretch of ``ids``, joined."""
+    data, bounds = gather(table, ids, starts)
+    return binary_array(np.diff(bounds), data).cast(pa.binary())
+
+
+def encode_texts(docs: DataFrame, rank_file: str, buckets: int | None = None, decoded: bool = False) -> DataFrame:
     """(doc_id, ids) of ``docs`` (doc_id bigint, text); ``ids`` are little-endian unsigned 32-bit integers.
 
+    With ``decoded``, the column of that name has the bytes that each row's ids stand for, as from :func:`decode_ids`.
+
     Every row is kept: repeated and NULL doc_ids too. A NULL or empty text has no ids. ``buckets`` is the
     number of parts that the distinct words are dealt to, by default the session's shuffle partitions.
     """
@@ -122,6 +139,7 @@ def encode_texts(docs: DataFrame, rank_file: str, buckets: int | None = None) ->
                 yield rows([0], [chunk], [bucket], [pack(lengths, joined.view(ID))])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = token_table(rank_file) if decoded else None
         for _, found in rows_by(batches, "chunk"):
             own, parts = [], {}
             for row in found:  # equal chunks have equal answers
@@ -136,16 +154,19 @@ def encode_texts(docs: DataFrame, rank_file: str, buckets: int | None = None) ->
                                  np.concatenate([e[1] for e in encoded] or empty).view(np.uint8))
             position = np.empty(len(bucket), np.int64)
             position[np.argsort(bucket, kind="stable")] = np.arange(len(bucket))
-            for lo in [lo for _ in own for lo in range(0, len(doc_ids), 2000)]:
-                some = bounds[lo:lo + 2001]
+            for lo in [lo for _ in own for lo in range(0, len(doc_ids), 1000)]:
+                some = bounds[lo:lo + 1001]
                 data, starts = gather(words, position[codes[some[0]:some[-1]]], some - some[0])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids[lo:lo + 2000], mask=known[lo:lo + 2000] == 0),
-                     binary_array(np.diff(starts), data).cast(pa.binary())], ["doc_id", "ids"])
+                columns = {"doc_id": pa.array(doc_ids[lo:lo + 1000], mask=known[lo:lo + 1000] == 0),
+                           "ids": binary_array(np.diff(starts), data).cast(pa.binary())}
+                if decoded:
+                    columns["decoded"] = joined_tokens(table, data.view(ID), starts // ID.itemsize)
+                yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return (texts.mapInArrow(split, SHUFFLED).repartition("place").sortWithinPartitions("bucket").mapInArrow(encode, SHUFFLED)
-            .repartition("chunk").sortWithinPartitions("chunk", "bucket").mapInArrow(assemble, "doc_id bigint, ids binary"))
+            .repartition("chunk").sortWithinPartitions("chunk", "bucket")
+            .mapInArrow(assemble, "doc_id bigint, ids binary" + (", decoded binary" if decoded else "")))
 
 
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -155,17 +176,10 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = None
         for batch in batches:
-            if table is None:
-                ranks = read_ranks(rank_file)
-                tokens = [b""] * (max(ranks.values()) + 1)
-                for token, rank in ranks.items():
-                    tokens[rank] = token
-                table = pa.array(tokens, pa.large_binary())
+            table = table if table is not None else token_table(rank_file)
             lengths, ids = bytes_of(pa.concat_arrays([batch.column("ids")]))
             bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]) // ID.itemsize
-            data, starts = gather(table, ids.view(ID), bounds)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, binary_array(np.diff(starts), data).cast(pa.binary())], [*names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, joined_tokens(table, ids.view(ID), bounds)], [*names, "decoded"])
 
     return encoded.mapInArrow(decode, encoded.select("*", F.lit(b"").alias("decoded")).schema)
 
@@ -178,6 +192,6 @@ def byte_bpe_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def byte_bpe_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of each row of ``docs``."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return decode_ids(encode_texts(docs, rank_file), rank_file).select(
+    return encode_texts(docs, rank_file, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -44,6 +44,7 @@ def test_byte_bpe_equals_encoding_whole_texts(docs, empty):
     got = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).collect()
     expected = [(i, np.array(whole.encode_ordinary(t or ""), "<u4").tobytes(), (t or "").encode()) for i, t, *_ in ROWS]
     assert sorted(((r.doc_id, bytes(r.ids), bytes(r.decoded)) for r in got), key=key) == sorted(expected, key=key)
+    assert sorted(map(repr, byte_bpe.encode_texts(docs, ranks, decoded=True).collect())) == sorted(map(repr, got))
     assert byte_bpe.encode_texts(empty, ranks).count() == 0
 
 
