@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.llm.byte_bpe import decode_ids, encode_texts
+from reviewhouse.llm.byte_bpe import encode_texts
 from reviewhouse.llm.decontaminate import drop_leaking
 from reviewhouse.llm.pii import remove_pii
 from reviewhouse.llm.simhash import drop_near_copies
@@ -43,7 +43,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """(doc_id, ids, decoded): byte-level BPE ids of each document and the bytes they stand for."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return decode_ids(encode_texts(docs, rank_file), rank_file)
+    return encode_texts(docs, rank_file, decoded=True)
 
 
 STAGES = [
