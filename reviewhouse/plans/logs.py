@@ -20,25 +20,26 @@ from reviewhouse.sources.files import read_landing
 _ARRAY_COLS = [out for _, out in LOG_FIELDS]
 
 
-def extract_log_fields(logs: DataFrame) -> DataFrame:
-    """Six positional string arrays per log row (one per field), NULL for a NULL or empty log."""
-    parsed = logs.select(F.col("id_review").cast("long").alias("review_id"), entries_for_positions(F.col("log")).alias("_entries"))
+def extract_log_fields(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Six positional string arrays per log row (one per field), NULL for a NULL or empty log; then the columns in ``keep``."""
+    parsed = logs.select(F.col("id_review").cast("long").alias("review_id"), entries_for_positions(F.col("log")).alias("_entries"), *keep)
     arrays = field_arrays_from_entries(F.col("_entries"))
-    return parsed.select("review_id", *[arrays[c].alias(c) for c in _ARRAY_COLS])
+    return parsed.select("review_id", *[arrays[c].alias(c) for c in _ARRAY_COLS], *keep)
 
 
-def parse_review_logs(logs: DataFrame, browser_source: str = "device") -> DataFrame:
+def parse_review_logs(logs: DataFrame, browser_source: str = "device", keep: tuple[str, ...] = ()) -> DataFrame:
     """Flatten XML logs into ``review_logs``: one row per zipped position of the field arrays.
 
     The review id lands on the first row of each document only; dates are parsed month-first and
     the browser is derived from ``browser_source`` (``device`` as in the warehouse; ``os`` is the
-    likely intent). No shuffle: the whole job is one projection and one generator.
+    likely intent). No shuffle: the whole job is one projection and one generator. ``keep`` names columns of ``logs``
+    to repeat on every row.
     """
-    zipped = zip_explode(extract_log_fields(logs), "review_id", _ARRAY_COLS)
+    zipped = zip_explode(extract_log_fields(logs, keep), "review_id", _ARRAY_COLS, keep=keep)
     return zipped.select(
         parse_date_expr(F.col("log_date_text")).alias("log_date"),
         "review_id", "device", "location", "os", "ip", "phone_number",
-        browser_expr(F.col(browser_source)).alias("browser"),
+        browser_expr(F.col(browser_source)).alias("browser"), *keep,
     )
 
 

@@ -133,7 +133,11 @@ def review_log_pairs(reviews: DataFrame, review_logs: DataFrame, attributes=FACT
 def fact_movie_analytics(reviews: DataFrame, review_logs: DataFrame, dims: dict[str, DataFrame],
                          checked_broadcast: bool = False) -> DataFrame:
     """Review score and count per combination of the five dimension keys, with a random row id."""
-    combos = review_log_pairs(reviews, review_logs)
+    return keyed_movie_fact(review_log_pairs(reviews, review_logs), dims, checked_broadcast)
+
+
+def keyed_movie_fact(combos: DataFrame, dims: dict[str, DataFrame], checked_broadcast: bool = False) -> DataFrame:
+    """The movie fact from the measures of :func:`review_log_pairs`, whose attributes may be split over several rows."""
     lookups = [
         ("dim_date", "log_date", "id_dim_date"),
         ("dim_location", "location", "id_dim_location"),
