@@ -9,6 +9,10 @@ that comes with its phone number) discloses the entity just as well, so the corp
   ``log(p(entity | word) / p(entity)) / log(1 / p(entity))``, from counts over all distinct texts;
 * words at or above the threshold are removed wherever they stand in a text that mentions the entity.
 
+Keys and passwords have no form of their own and are seldom in a second text, but the word before them (``token``) gives
+them away. So the same measure is taken of words that announce values with digits: if such a word discloses that a value
+follows, the values after it are removed.
+
 Everything is built from Spark SQL expressions.
 """
 
@@ -26,6 +30,8 @@ SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 # Stands for a single space or hyphen between two digits, so that a card number is one run of characters.
 JOINT = "\u0001"
 WORD_CHARS = r"\p{L}\p{N}"
+# A word, up to six other characters and a value of six or more characters, one of the first 41 a digit.
+ANNOUNCED = rf"(?<![{WORD_CHARS}])\p{{L}}++[^{WORD_CHARS}]{{1,6}}+(?=[{WORD_CHARS}_-]{{0,40}}[0-9])[{WORD_CHARS}_-]{{6,}}+"
 
 
 def positions(text: Column, pattern: str | Column, kind: str, rank: int) -> Column:
@@ -78,11 +84,28 @@ def without(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Co
                        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
 
 
-def disclosing_words(corpus: DataFrame, texts: DataFrame, threshold: float, min_evidence: int) -> DataFrame:
+def blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of its ``spans`` (in order of start), all other characters where they were."""
+    def step(state: Column, span: Column) -> Column:
+        start, end = F.greatest(span["start"], state["at"]), F.greatest(span["end"], state["at"])
+        return F.struct(end.alias("at"), F.concat(state["out"], F.substring(text, state["at"] + 1, start - state["at"]),
+                                                  F.repeat(F.lit(" "), end - start)).alias("out"))
+
+    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                       lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def texts_with(corpus: DataFrame, words: DataFrame) -> DataFrame:
+    """(digest, word) wherever one of ``words`` stands in a text of ``corpus`` (digest, text)."""
+    return (corpus.select("digest", F.explode(F.split("text", rf"[^{WORD_CHARS}]+")).alias("word")).withColumn("word", F.lower("word"))
+            .join(words, "word", "left_semi"))
+
+
+def disclosing_words(corpus: DataFrame, total: DataFrame, texts: DataFrame, threshold: float, min_evidence: int) -> DataFrame:
     """(entity, word) pairs whose disclosure reaches ``threshold``.
 
     ``corpus`` has the digest and text of every document, ``texts`` the distinct ones that mention ``entities``, with
-    their other ``words``. All counts are numbers of distinct texts.
+    their other ``words``. All counts are numbers of distinct texts, of which there are ``total``.
     """
     mentions = sent_if_small(stored(texts.select(F.explode("entities").alias("entity")).groupBy("entity")
                                     .agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= min_evidence)))
@@ -91,7 +114,6 @@ def disclosing_words(corpus: DataFrame, texts: DataFrame, threshold: float, min_
         .select("entity", F.explode("words").alias("word"))
         .groupBy("entity", "word").agg(F.count("*").alias("both")).where(F.col("both") >= min_evidence)
     )
-    total = corpus.agg(F.count_distinct("digest").alias("total"))
     share = F.col("with_entity") / F.col("total")
 
     def disclosure(with_word: Column) -> Column:
@@ -104,8 +126,7 @@ def disclosing_words(corpus: DataFrame, texts: DataFrame, threshold: float, min_
                       .where((share < 1) & (disclosure(F.col("at_least")) >= threshold)))
     wanted = sent_if_small(possible.select("word").distinct())
     elsewhere = (
-        corpus.select("digest", F.explode(F.split("text", rf"[^{WORD_CHARS}]+")).alias("word")).withColumn("word", F.lower("word"))
-        .join(wanted, "word", "left_semi").join(texts.select("digest"), "digest", "left_anti")
+        texts_with(corpus, wanted).join(texts.select("digest"), "digest", "left_anti")
         .groupBy("word").agg(F.count_distinct("digest").alias("elsewhere"))
     )
     with_word = F.col("at_least") + F.coalesce("elsewhere", F.lit(0))
@@ -113,7 +134,7 @@ def disclosing_words(corpus: DataFrame, texts: DataFrame, threshold: float, min_
 
 
 def word_spans(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """(digest, more): where the ``words`` (digest, word) stand in ``texts`` (digest, text)."""
+    """(digest, span): where the ``words`` (digest, word) stand in ``texts`` (digest, text)."""
     edge = rf"(?<=[{WORD_CHARS}])(?![{WORD_CHARS}])|(?<![{WORD_CHARS}])(?=[{WORD_CHARS}])"
     before = Window.partitionBy("digest").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("value")).over(before), F.lit(0)).cast("int")
@@ -122,38 +143,75 @@ def word_spans(texts: DataFrame, words: DataFrame) -> DataFrame:
         texts.join(words.select("digest").distinct(), "digest", "left_semi")
         .select("digest", F.posexplode(F.split("text", edge, -1)).alias("pos", "value"))
         .select("digest", "value", start.alias("start"), F.lower("value").alias("word"))
-        .join(words, ["digest", "word"], "left_semi").groupBy("digest").agg(F.collect_list(span).cast(SPAN).alias("more"))
+        .join(words, ["digest", "word"], "left_semi").select("digest", span.alias("span"))
     )
 
 
-def find_pii(docs: DataFrame, threshold: float = 0.9, min_evidence: int = 3) -> DataFrame:
-    """``docs`` with ``spans``, an array of (start, rank, end, kind, value) in order of start.
+def announced_values(found: DataFrame) -> DataFrame:
+    """(digest, word, span) of the values with digits in distinct texts, each with the word right before it."""
+    numbered = F.col("text").rlike(rf"[0-9][{WORD_CHARS}_-]{{5}}|[{WORD_CHARS}_-]{{5}}[0-9]")
+    texts = found.where(numbered).select("digest", blanked(F.col("text"), F.array_sort("spans")).alias("text")).dropDuplicates(["digest"])
+    match, value = F.col("match.value"), F.regexp_extract("match.value", rf"[{WORD_CHARS}_-]+\z", 0)
+    span = F.struct((F.col("match.end") - F.length(value)).alias("start"), F.lit(len(KINDS) + 1).alias("rank"), F.col("match.end").alias("end"),
+                    F.lit("secret").alias("kind"), value.alias("value"))
+    return (texts.select("digest", F.explode(positions(F.col("text"), ANNOUNCED, "secret", 0)).alias("match"))
+            .select("digest", F.lower(F.regexp_extract(match, r"^\p{L}+", 0)).alias("word"), span.alias("span")))
+
+
+def secret_spans(corpus: DataFrame, total: DataFrame, values: DataFrame, threshold: float, min_evidence: int) -> DataFrame:
+    """(digest, span) of those ``values`` whose announcing word discloses that a value of their text's own follows.
 
-    Kinds are email, ip, card and phone, and ``word`` for words that disclose one of them (at least
-    ``min_evidence`` different texts must show both). NULL and empty texts have no spans. All rows are kept.
+    The protected entity is here the kind, "a text with such a value", not one value, which mostly is in a single text.
     """
+    often = stored(values.groupBy("word").agg(F.count_distinct("digest").alias("both"), F.count_distinct("span.value").alias("different"))
+                   .where(F.col("different") >= min_evidence))
+    with_word = texts_with(corpus, sent_if_small(often.select("word"))).groupBy("word").agg(F.count_distinct("digest").alias("with_word"))
+    with_value = values.agg(F.count_distinct("digest").alias("with_value"))
+    share = F.col("with_value") / F.col("total")
+    announcing = (often.join(with_word, "word").crossJoin(F.broadcast(total)).crossJoin(F.broadcast(with_value))
+                  .where((share < 1) & (F.log(F.col("both") / F.col("with_word") / share) / -F.log(share) >= threshold)))
+    return values.join(sent_if_small(stored(announcing.select("word"))), "word", "left_semi").select("digest", "span")
+
+
+def rows_with_spans(docs: DataFrame, threshold: float, min_evidence: int) -> DataFrame:
+    """(row, spans): each row of ``docs`` as a struct, so that no column name of the caller can clash, and all its spans."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.drop("spans").withColumn("spans", formal_spans(text)).withColumn("digest", F.xxhash64(text))
+    found = docs.select(F.struct("*").alias("row"), text.alias("text")).select(
+        "row", "text", formal_spans(F.col("text")).alias("spans"), F.xxhash64("text").alias("digest"))
     entities = F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])))
-    rest = F.split(without(F.col("text"), F.array_sort("spans"), lambda s: F.lit(" ")), rf"[^{WORD_CHARS}]+")
+    rest = F.split(blanked(F.col("text"), F.array_sort("spans")), rf"[^{WORD_CHARS}]+")
     words = F.array_distinct(F.transform(F.filter(rest, lambda w: w != ""), F.lower))
-    texts = stored(found.where(F.size("spans") > 0).select("digest", text.alias("text"), "spans").dropDuplicates(["digest"])
+    texts = stored(found.where(F.size("spans") > 0).select("digest", "text", "spans").dropDuplicates(["digest"])
                    .select("digest", "text", entities.alias("entities"), words.alias("words")))
-    disclosing = disclosing_words(found.select("digest", text.alias("text")), texts, threshold, min_evidence)
+    corpus = found.select("digest", "text")
+    total = stored(corpus.agg(F.count_distinct("digest").alias("total")))
+    disclosing = disclosing_words(corpus, total, texts, threshold, min_evidence)
     revealing = stored(texts.select("digest", F.explode("entities").alias("entity")).join(disclosing, "entity").select("digest", "word").distinct())
-    more = sent_if_small(stored(word_spans(texts.select("digest", "text"), revealing)))
+    secrets = secret_spans(corpus, total, stored(announced_values(found)), threshold, min_evidence)
+    more = (word_spans(texts.select("digest", "text"), revealing).unionByName(secrets)
+            .groupBy("digest").agg(F.collect_list("span").cast(SPAN).alias("more")))
     spans = F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast(SPAN))))
-    return found.join(more, "digest", "left").withColumn("spans", spans).select(*[c for c in docs.columns if c != "spans"], "spans")
+    return found.join(sent_if_small(stored(more)), "digest", "left").select("row", spans.alias("spans"))
+
+
+def find_pii(docs: DataFrame, threshold: float = 0.9, min_evidence: int = 3) -> DataFrame:
+    """``docs`` with ``spans``, an array of (start, rank, end, kind, value) in order of start.
+
+    Kinds are email, ip, card and phone, ``word`` for words that disclose one of them (at least ``min_evidence`` different
+    texts must show both), and ``secret`` for values that a word announces (with at least ``min_evidence`` different ones).
+    NULL and empty texts have no spans. All rows are kept; a column ``spans`` of ``docs`` is replaced.
+    """
+    return rows_with_spans(docs, threshold, min_evidence).select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "spans"], "spans")
 
 
-def remove_pii(docs: DataFrame) -> DataFrame:
+def remove_pii(docs: DataFrame, threshold: float = 0.9, min_evidence: int = 3) -> DataFrame:
     """``docs`` with personal data replaced by its kind in brackets, and ``n_chars`` (if there) counted anew."""
-    text = F.col("text").cast("string")
-    clean = without(text, F.col("spans"), lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-    out = find_pii(docs).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text))
+    text = F.col("row.text").cast("string")
+    clean = F.when(F.size("spans") > 0, without(text, F.col("spans"), lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))).otherwise(text)
+    new = {"text": clean}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        new["n_chars"] = F.length(clean).cast(docs.schema["n_chars"].dataType)
+    return rows_with_spans(docs, threshold, min_evidence).select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def written(spans: Column) -> Column:

@@ -179,10 +179,14 @@ def train_toxicity(rows: DataFrame, fit_rows: int = 20_000, min_contexts: int =
     return ToxicityModel({terms[k]: i for i, k in enumerate(kept)}, weights[:-1], float(weights[-1]))
 
 
+def text_score(model: ToxicityModel) -> F.Column:
+    """The score (0 to 1) of column ``text``; a NULL text scores as an empty one."""
+    return F.pandas_udf(lambda texts: pd.Series([model.score(t) for t in texts], dtype="float64"), "double")(F.col("text").cast("string"))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on); a NULL text scores as an empty one."""
-    score = F.pandas_udf(lambda texts: pd.Series([model.score(t) for t in texts], dtype="float64"), "double")
-    return (docs.drop("score", "predicted").withColumn("score", score(F.col("text").cast("string")))
+    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on), in place of columns of these names."""
+    return (docs.drop("score", "predicted").withColumn("score", text_score(model))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
@@ -209,6 +213,6 @@ def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those predicted toxic."""
-    return score_toxicity(docs, model_for(docs, labels)).where(F.col("predicted") == 0).select(docs.columns)
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """``docs`` without those that score ``threshold`` or more; no column changes."""
+    return docs.where(text_score(model_for(docs, labels)) < threshold)

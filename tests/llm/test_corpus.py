@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewhouse.llm import (byte_bpe, decontaminate, pii, repeated_passages, shards, simhash, suffix_tree_lm, token_files,
                              toxicity, weighted_sampling)
@@ -178,6 +179,10 @@ def test_toxicity_finds_words_of_labelled_texts(spark, empty):
     table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     scored = toxicity.score_toxicity(table, toxicity.model_for(table.drop("toxic"), table.select("doc_id", "toxic"))).collect()
     assert np.mean([r.predicted == r.toxic for r in scored]) > 0.98
+    own = table.selectExpr("doc_id", "text", "'mine' as score", "'too' as predicted")
+    kept = toxicity.drop_toxic(own, table.select("doc_id", "toxic"))
+    assert kept.columns == own.columns and {(r.score, r.predicted) for r in kept.collect()} == {("mine", "too")}
+    assert 440 <= kept.count() <= 460
     none = toxicity.model_for(empty, table.select("doc_id", "toxic"))
     assert 0 <= none.score(None) == none.score("") <= 1
 
@@ -245,6 +250,25 @@ def test_distant_short_and_numbered_words_disclose(spark):
     assert got[10] == f"{title} number 0"
 
 
+def test_announced_secrets_are_removed_and_own_columns_stay(spark):
+    # Made-up keys: each is in one text only, and the word before it is hardly ever used otherwise.
+    rows = [(i, f'set token = "{i}f95e017b{i}" and go {1000000 + i}', "d", "m", "s") for i in range(8)]
+    rows += [(10 + i, f"go on and set number {i % 7} of a{i}", "d", "m", "s") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, digest string, more string, spans string")
+    got = {r.doc_id: r for r in pii.remove_pii(docs).collect()}
+    assert [got[i].text for i in range(8)] == [f'set token = "[SECRET]" and go {1000000 + i}' for i in range(8)]
+    assert all(tuple(got[r[0]]) == r for r in rows[8:])
+    found = {r.doc_id: r.spans for r in pii.find_pii(docs).collect()}
+    assert [(s.start, s.end, s.value) for s in found[3]] == [(13, 23, "3f95e017b3")]
+
+
+def test_blanked_keeps_places(spark):
+    text = "mail a@10.0.0.25 now"  # an address within another
+    got = spark.createDataFrame([(text,)], "text string").select(
+        pii.blanked(F.col("text"), F.array_sort(pii.formal_spans(F.col("text")))).alias("t"), F.size(pii.formal_spans(F.col("text"))).alias("n")).first()
+    assert (got.n, got.t) == (2, "mail" + " " * 13 + "now")
+
+
 def test_fingerprints_estimate_weighted_similarity(spark, empty):
     a, b = "one two two three three three " * 3, "one one two three three four five " * 3
     rows = spark.createDataFrame([(1, a), (2, b), (3, a), (4, None), (5, " ")], "doc_id bigint, text string")
