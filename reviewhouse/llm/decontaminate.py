@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from reviewhouse.llm.pieces import split_pieces
 from reviewhouse.llm.tables import read_table, sent_if_small, stored
 
-EDGES = ".,;:!?\"'()[]{}|*%&$#"
+EDGES = ".,;:!?\"'()[]{}|*%&$#。，、；：！？「」『』（）《》"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: each of their characters counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 SHINGLE = 5
 BLOCK_ITEMS = 8
 FOUND = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double, first_word bigint"
@@ -34,7 +36,9 @@ FOLD = np.array([32 if b in b"\t\n\v\f\r" else b for b in range(256)], np.uint8)
 
 
 def words_of(text: str) -> list[str]:
-    """Words of a lower-case text without punctuation at their edges."""
+    """Words of a lower-case text without punctuation at their edges; see ``UNSPACED`` for scripts without spaces."""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
     return [w for w in [x.strip(EDGES) for x in text.split()] if w]
 
 
@@ -117,7 +121,7 @@ def passage_search(index: ItemIndex, threshold: float, overlap: float):
             folded = texts.buffers()[2] and pa.py_buffer(FOLD[np.frombuffer(texts.buffers()[2], np.uint8)])
             texts = pa.Array.from_buffers(texts.type, len(texts), [None, texts.buffers()[1], folded], offset=texts.offset)
             pieces, codes, bounds = split_pieces(texts)
-            # A piece is one word, or several where a word may begin with a space of another script.
+            # A piece is one word, or several in scripts without spaces or with a space of their own.
             parts = [words_of(p.decode()) for p in pieces.to_pylist()]
             known = [[index.terms[w] for w in ws if w in index.terms] for ws in parts]
             held = np.array([len(ts) for ts in known] or [0])

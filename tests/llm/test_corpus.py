@@ -218,6 +218,14 @@ def test_leaks_are_found_without_the_last_sentence(spark):
     assert decontaminate.find_leaks(texts, decontaminate.benchmark_items(answered)).count() == 0
 
 
+def test_leaks_are_found_in_scripts_without_spaces(spark):
+    item = "今天早上我们在河边看见三只白色的鸟，它们一起飞向远处的山。"
+    items = spark.createDataFrame([(1, item), (2, "昨天晚上他们在城里听见两个陌生的人大声唱歌。")], "item_id bigint, text string")
+    texts = [(1, f"他说{item}然后就走了"), (2, "今天我们在山的远处看见鸟"), (3, f"in English: {item[:-1]} and more words"), (4, "他说" * 5000 + item + "走了" * 5000)]
+    found = decontaminate.find_leaks(spark.createDataFrame(texts, "doc_id bigint, text string"), decontaminate.benchmark_items(items))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (3, 1), (4, 1)]
+
+
 def test_personal_data_is_found_and_removed(spark, empty):
     # Made-up contacts; "Quorbin" stands beside one number only and so gives it away.
     rows = [(i, f"{w} Quorbin +1 (555) 010-9999 {w}") for i, w in enumerate(["alpha", "bravo", "gamma", "delta"])]
