@@ -83,7 +83,8 @@ def validate_review_input(reviews: DataFrame) -> DataFrame:
 
     All counts come from grouping identical rows: each distinct row carries its number of copies,
     so NULL, blank and repeat counts are sums over copies, and a conflicting id is a non-NULL id
-    with two or more distinct (cid, text) versions. Two aggregations, no join.
+    with two or more distinct (cid, text) versions. Two aggregations, no join; texts are compared by their SHA-256, so
+    none is shuffled.
     """
     blank = F.col("review_str").isNotNull() & F.col("review_str").rlike("^" + WHITESPACE_CLASS + "*\\z")
 
@@ -91,13 +92,14 @@ def validate_review_input(reviews: DataFrame) -> DataFrame:
         return F.sum(F.when(cond, F.col("copies")).otherwise(F.lit(0)))
 
     per_id = (
-        reviews.groupBy("id_review", "cid", "review_str").agg(F.count(F.lit(1)).alias("copies"))
+        reviews.select("id_review", "cid", F.sha2("review_str", 256).alias("digest"), blank.alias("blank"))
+        .groupBy("id_review", "cid", "digest", "blank").agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("id_review").agg(
             F.count(F.lit(1)).alias("versions"),
             F.sum("copies").alias("rows"),
             copies_where(F.col("cid").isNull()).alias("null_cid"),
-            copies_where(F.col("review_str").isNull()).alias("null_text"),
-            copies_where(blank).alias("blank_text"),
+            copies_where(F.col("digest").isNull()).alias("null_text"),
+            copies_where(F.col("blank")).alias("blank_text"),
         )
     )
     totals = per_id.agg(
