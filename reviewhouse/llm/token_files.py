@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -72,6 +73,11 @@ def worker_encoder(tokenizer_file: str, dtype: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_file, np.dtype(dtype))
 
 
+def file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of ``folder`` and the path there. Spark's names for S3 (``s3a``, ``s3n``) are understood too."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> dict:
     """Encode ``docs`` (doc_id, text) into a data set in the new folder ``folder``; returns its manifest.
 
@@ -82,11 +88,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     vocabulary = max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1)
     dtype = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
-    pyarrow.fs.FileSystem.from_uri(folder)[0].create_dir(pyarrow.fs.FileSystem.from_uri(folder)[1])
+    store, path = file_system(folder)
+    store.create_dir(path)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        shard, store = task.partitionId(), pyarrow.fs.FileSystem.from_uri(folder)
+        shard, store = task.partitionId(), file_system(folder)
         names = {part: (f"{store[1]}/_{part}-{shard:05d}-{task.taskAttemptId()}", f"{store[1]}/{part}-{shard:05d}.bin")
                  for part in PARTS}
         out, n_docs, n_tokens = {}, 0, 0
@@ -120,7 +127,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         shards.append(row.asDict() | {"base": base})
         base += row.n_tokens
     manifest = {"dtype": dtype.str, "end_id": end_id, "n_tokens": base, "shards": shards}
-    store, path = pyarrow.fs.FileSystem.from_uri(folder)
+    store, path = file_system(folder)
     with store.open_output_stream(f"{path}/manifest.json") as out:
         out.write(json.dumps(manifest).encode())
     return manifest
@@ -132,13 +139,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; the checksum is the unsigned CRC-32 of its ids
     as little-endian unsigned 32-bit integers.
     """
-    store, path = pyarrow.fs.FileSystem.from_uri(folder)
+    store, path = file_system(folder)
     with store.open_input_stream(f"{path}/manifest.json") as f:
         manifest = json.loads(f.read())
     dtype = np.dtype(manifest["dtype"])
 
     def mapped(kind: str, shard: int, dtype: np.dtype) -> np.ndarray:
-        store, path = pyarrow.fs.FileSystem.from_uri(folder)
+        store, path = file_system(folder)
         name = f"{path}/{kind}-{shard:05d}.bin"
         if isinstance(store, pyarrow.fs.LocalFileSystem):
             return np.memmap(name, dtype, "r")

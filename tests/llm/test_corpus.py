@@ -67,6 +67,13 @@ def test_token_files_round_trip(spark, docs, empty, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+@pytest.mark.parametrize("scheme", ["s3", "s3a", "s3n"])
+def test_token_files_know_spark_names_of_s3(monkeypatch, scheme):
+    monkeypatch.setattr(token_files.pyarrow.fs, "FileSystem", type("Recorder", (), {"from_uri": staticmethod(lambda uri: uri)}))
+    assert token_files.file_system(f"{scheme}://bucket/tokens") == "s3://bucket/tokens"
+    assert token_files.file_system("/data/s3a://x") == "/data/s3a://x"
+
+
 def test_simhash_groups_link_all_close_fingerprints(spark, docs, empty):
     got = simhash.simhash_groups(docs).collect()
     assert len(got) == len(ROWS)
