@@ -1,7 +1,7 @@
 """Basket mining and identity graphs: products bought together and customers linked by shared devices.
 
-Frequent itemsets come from Spark MLlib's parallel FP-growth, which grows itemsets from
-conditional FP-trees sharded by item. Pairs alone are counted directly, among frequent items only. Identity
+Single products and pairs are counted directly, pairs among frequent items only. Larger itemsets come from Spark
+MLlib's parallel FP-growth, which grows them from conditional FP-trees sharded by item; it gets only what can be in one. Identity
 clusters are connected components of the customer-identifier graph (see
 :mod:`reviewhouse.operators.graph`).
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reviewhouse.operators.graph import connected_components
 from reviewhouse.plans.logs import FLATTEN_LOG_ENTRIES_SQL, flatten_log_entries
 from reviewhouse.plans.purchases import is_cancellation_expr
-from reviewhouse.session import checkpoint_root
+from reviewhouse.session import checkpoint_root, stored_once
 from reviewhouse.sources.files import read_landing
 
 BASKET_PAIR_SUPPORT = 0.005
@@ -33,19 +33,43 @@ def basket_lines(purchases: DataFrame) -> DataFrame:
     )
 
 
-def baskets(purchases: DataFrame) -> DataFrame:
-    """One row per non-cancelled invoice: the set of distinct non-NULL stock codes on its lines."""
-    return basket_lines(purchases).groupBy("invoice_number").agg(F.collect_list("stock_code").alias("items"))
-
-
 def _min_count(n_baskets: int, fraction: float) -> int:
     """max(2, ceil(fraction x n)) computed exactly (the fraction is taken as its decimal text)."""
     return max(2, math.ceil(Fraction(str(fraction)) * n_baskets))
 
 
+def frequent_items(lines: DataFrame, min_count: int) -> DataFrame:
+    """(stock_code, baskets) of the stock codes in at least ``min_count`` baskets."""
+    return lines.groupBy("stock_code").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= min_count)
+
+
+def pairs_in_baskets(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """(invoice_number, item_a, item_b) for each pair of ``items`` in a basket, in code point order."""
+    sets = (lines.join(items.select("stock_code"), "stock_code", "left_semi")
+            .groupBy("invoice_number").agg(F.array_sort(F.collect_list("stock_code")).alias("items")))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    return (sets.select("invoice_number", "items", F.posexplode("items").alias("at", "item_a"))
+            .select("invoice_number", "item_a", F.explode(later).alias("item_b")))
+
+
+def frequent_pairs(pairs: DataFrame, min_count: int) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= min_count)
+
+
+def baskets_of_larger_sets(pairs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(items) of each basket, without those that can't be in a frequent set of three or more.
+
+    All pairs within a frequent set are frequent, so its items have two frequent partners in every basket that holds it.
+    """
+    linked = pairs.join(frequent, ["item_a", "item_b"], "left_semi")
+    items = (linked.select("invoice_number", F.explode(F.array("item_a", "item_b")).alias("item"))
+             .groupBy("invoice_number", "item").agg(F.count(F.lit(1)).alias("partners")).where("partners >= 2"))
+    return items.groupBy("invoice_number").agg(F.collect_list("item").alias("items")).where(F.size("items") >= 3).select("items")
+
+
 def frequent_itemsets_of(basket_df: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
     """Every itemset contained in at least ``min_count`` baskets, items in code point order."""
-    if n_baskets == 0:
+    if n_baskets < min_count:
         return basket_df.sparkSession.createDataFrame([], "items array<string>, baskets bigint")
     # FP-growth keeps itemsets with freq >= ceil(minSupport * n); aim half a basket below min_count.
     model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_baskets, minConfidence=1.0).fit(basket_df)
@@ -55,9 +79,17 @@ def frequent_itemsets_of(basket_df: DataFrame, min_count: int, n_baskets: int) -
 def frequent_itemsets(purchases: DataFrame, support: float = ITEMSET_SUPPORT) -> DataFrame:
     """Product sets of any size bought together in at least max(2, ceil(support x N)) baskets."""
     checkpoint_root(purchases.sparkSession)
-    basket_df = baskets(purchases).checkpoint()
-    n = basket_df.count()
-    return frequent_itemsets_of(basket_df, _min_count(n, support), n)
+    with stored_once(basket_lines(purchases), "basket-lines") as lines:
+        n = lines.select("invoice_number").distinct().count()
+        need = _min_count(n, support)
+        # Computed while the stored lines are there.
+        items = frequent_items(lines, need).checkpoint()
+        together = pairs_in_baskets(lines, items)
+        pairs = frequent_pairs(together, need).checkpoint()
+        larger = baskets_of_larger_sets(together, pairs).checkpoint()
+    return (items.select(F.array("stock_code").alias("items"), "baskets")
+            .unionAll(pairs.select(F.array("item_a", "item_b"), "baskets"))
+            .unionAll(frequent_itemsets_of(larger, need, larger.count()).where(F.size("items") >= 3)))
 
 
 def basket_pairs(purchases: DataFrame, support: float = BASKET_PAIR_SUPPORT) -> DataFrame:
@@ -67,15 +99,8 @@ def basket_pairs(purchases: DataFrame, support: float = BASKET_PAIR_SUPPORT) ->
     n = lines.select("invoice_number").distinct().count()
     need = _min_count(n, support)
     # A frequent pair consists of frequent items, so the others never take part in a pair.
-    frequent = lines.groupBy("stock_code").count().where(F.col("count") >= need).select("stock_code")
-    items = (lines.join(frequent, "stock_code", "left_semi")
-             .groupBy("invoice_number").agg(F.array_sort(F.collect_list("stock_code")).alias("items")))
-    later = F.slice("items", F.col("at") + 2, F.size("items"))
-    return (
-        items.select("items", F.posexplode("items").alias("at", "item_a")).select("item_a", F.explode(later).alias("item_b"))
-        .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= need)
-        .withColumn("support", F.col("baskets") / F.lit(float(max(n, 1))))
-    )
+    pairs = frequent_pairs(pairs_in_baskets(lines, frequent_items(lines, need)), need)
+    return pairs.withColumn("support", F.col("baskets") / F.lit(float(max(n, 1))))
 
 
 def identity_clusters(logs: DataFrame, reviews: DataFrame) -> DataFrame:

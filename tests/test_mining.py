@@ -7,7 +7,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from reviewhouse.plans.mining import basket_pairs, frequent_itemsets, identity_clusters
+from reviewhouse.plans.mining import (basket_pairs, baskets_of_larger_sets, frequent_items, frequent_itemsets, frequent_pairs, identity_clusters,
+                                      pairs_in_baskets)
 from reviewhouse.plans.reviews import approx_top_review_words, review_words
 from reviewhouse.sources.files import read_landing
 
@@ -59,6 +60,14 @@ def test_frequent_itemsets_brute_force(spark):
     assert got == expected
 
 
+def test_only_baskets_with_linked_items_are_mined_for_larger_sets(spark):
+    lines = [(f"{i}", code) for i in range(4) for code in "ABC"] + [("4", c) for c in "ABD"] + [("5", c) for c in "ABCD"] + [("6", "D")]
+    table = spark.createDataFrame(lines, "invoice_number string, stock_code string")
+    pairs = pairs_in_baskets(table, frequent_items(table, 3))
+    left = baskets_of_larger_sets(pairs, frequent_pairs(pairs, 3)).collect()
+    assert sorted("".join(sorted(r["items"])) for r in left) == ["ABC"] * 5
+
+
 def test_basket_pairs_brute_force(spark):
     lines = made_up_lines(seed=3)
     expected, n = brute_force_itemsets(lines, 0.05)
