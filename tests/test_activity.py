@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from reviewhouse.plans.activity import customer_cohort_retention, review_counts_as_reported, spend_around_reviews
-from reviewhouse.plans.recommendations import product_recommendations
+from reviewhouse.plans.recommendations import candidate_scores, product_recommendations
 from reviewhouse.plans.warehouse import fact_movie_region_history, location_region_history
 
 PURCHASE = "invoice_number string, stock_code string, quantity int, unit_price decimal(8,3), customer_id bigint, invoice_date timestamp_ntz"
@@ -85,3 +85,12 @@ def test_a_region_change_leaves_earlier_dates_alone(spark):
     got = fact_movie_region_history(reviews, logs, dims, history)
     assert rows(got.select("id_dim_date", "id_location_region", "review_score", "review_count")) == sorted(
         [(0, 1, 1, 2), (1, 2, 1, 2), (2, 3, 1, 2), (3, 3, 1, 2), (None, None, 1, 2), (0, None, 1, 2)], key=repr)
+
+
+def test_neighbours_are_not_sent_through_the_driver(spark, capsys):
+    bought = spark.createDataFrame([(1, "A"), (2, "B")], "customer_id bigint, stock_code string")
+    near = spark.createDataFrame([("A", "B")], "stock_code string, neighbour string").selectExpr("*", "cast(0.5 as decimal(18,6)) as likeness")
+    scores = candidate_scores(bought, near)
+    scores.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [(r.customer_id, r.stock_code, float(r.score)) for r in scores.collect()] == [(1, "B", 0.5)]
