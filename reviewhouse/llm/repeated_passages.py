@@ -156,9 +156,14 @@ def covered_strings(parts: list[list[np.ndarray]]) -> list[bytes]:
         values = string_values(around[rows])
         whole = (offsets >= first[rows, None]) & (offsets <= last[rows, None])
         owner = np.broadcast_to(docs[rows, None], values.shape)
-        family.add(values[whole], owner[whole])
+        keys, owner = values[whole], owner[whole]
+        order = np.argsort(keys, kind="stable")  # sorted keys are looked up in neighbouring memory
+        keys, owner = keys[order], owner[order]
+        family.add(keys, owner)
+        earlier = np.empty(len(keys), bool)
+        earlier[order] = family.first_document(keys) < owner
         found = np.zeros(values.shape, bool)
-        found[whole] = family.first_document(values[whole]) < owner[whole]
+        found[whole] = earlier
         marks[rows] = (found.astype(np.uint64) << offsets.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
     every = (np.uint64(2) << last.astype(np.uint64)) - (np.uint64(1) << first.astype(np.uint64))
     marks = np.where(docs[model] < docs, every, marks[model])
@@ -216,15 +221,15 @@ def remove_repeated(docs: DataFrame, buckets: int = 256) -> DataFrame:
 
     def finish(text: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        marks = [unpack(d) for d in found["data"]]
+        marks = [unpack(d) for d in found["data"]] or [[np.zeros(0, np.uint32), np.zeros(0, np.uint64)]]
+        position, bits = (np.concatenate(x) for x in zip(*marks))
         for packed in text["data"]:  # equal chunks have equal marks
             data, bounds, ids = unpack(packed)
             edge = np.zeros(len(data) + 1, np.int32)
-            for position, bits in marks:
-                for offset in range(WINDOW):
-                    start = position[(bits >> np.uint64(offset)) & np.uint64(1) > 0].astype(np.int64) - WINDOW + 1 + offset
-                    np.add.at(edge, start, 1)
-                    np.add.at(edge, start + LENGTH, -1)
+            for offset in range(WINDOW):
+                start = position[(bits >> np.uint64(offset)) & np.uint64(1) > 0].astype(np.int64) - WINDOW + 1 + offset
+                edge[start] += 1  # a position that equal chunks repeat counts once, here and below
+                edge[start + LENGTH] -= 1
             gone = np.cumsum(edge[:-1]) > 0
             for doc_id, lo, hi in zip(ids.tolist(), bounds[:-1], bounds[1:]):
                 steps = np.flatnonzero(np.diff(gone[lo:hi], prepend=False, append=False))
