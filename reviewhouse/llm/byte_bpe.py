@@ -162,6 +162,8 @@ def encode_texts(docs: DataFrame, rank_file: str, buckets: int | None = None, de
                 if decoded:
                     columns["decoded"] = joined_tokens(table, data.view(ID), starts // ID.itemsize)
                 yield pa.RecordBatch.from_pydict(columns)
+            del own, parts, row, codes, bucket, encoded, words, position  # before the next chunk is unpacked
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return (texts.mapInArrow(split, SHUFFLED).repartition("place").sortWithinPartitions("bucket").mapInArrow(encode, SHUFFLED)

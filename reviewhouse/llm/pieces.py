@@ -83,4 +83,5 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 24) -> Ite
 
 def rows_by(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[object, Iterator[dict]]]:
     """Neighbouring rows with equal ``name``, read as they are needed."""
-    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(name))
+    single = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))  # one row at a time is held twice
+    return groupby((row for part in single for row in part.to_pylist()), itemgetter(name))
