@@ -95,17 +95,22 @@ def blanked(text: Column, spans: Column) -> Column:
                        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
 
 
-def texts_with(corpus: DataFrame, words: DataFrame) -> DataFrame:
-    """(digest, word) wherever one of ``words`` stands in a text of ``corpus`` (digest, text)."""
-    return (corpus.select("digest", F.explode(F.split("text", rf"[^{WORD_CHARS}]+")).alias("word")).withColumn("word", F.lower("word"))
-            .join(words, "word", "left_semi"))
+def texts_per_word(corpus: DataFrame, texts: DataFrame) -> DataFrame:
+    """(word, with_word, elsewhere): number of distinct texts of ``corpus`` (digest, text) with each word, and of those not in ``texts``.
+
+    Counts are added up before any join, so that a frequent word is one row and not one for each text it is in.
+    """
+    words = F.array_distinct(F.transform(F.split("text", rf"[^{WORD_CHARS}]+"), F.lower))
+    return (corpus.dropDuplicates(["digest"]).join(texts.select("digest", F.lit(0).alias("new")), "digest", "left")
+            .select(F.explode(words).alias("word"), F.coalesce("new", F.lit(1)).alias("new"))
+            .groupBy("word").agg(F.count("*").alias("with_word"), F.sum("new").alias("elsewhere")))
 
 
-def disclosing_words(corpus: DataFrame, total: DataFrame, texts: DataFrame, threshold: float, min_evidence: int) -> DataFrame:
+def disclosing_words(counts: DataFrame, total: DataFrame, texts: DataFrame, threshold: float, min_evidence: int) -> DataFrame:
     """(entity, word) pairs whose disclosure reaches ``threshold``.
 
-    ``corpus`` has the digest and text of every document, ``texts`` the distinct ones that mention ``entities``, with
-    their other ``words``. All counts are numbers of distinct texts, of which there are ``total``.
+    ``texts`` are the distinct ones that mention ``entities``, with their other ``words``; ``counts`` is their
+    :func:`texts_per_word`. All counts are numbers of distinct texts, of which there are ``total``.
     """
     mentions = sent_if_small(stored(texts.select(F.explode("entities").alias("entity")).groupBy("entity")
                                     .agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= min_evidence)))
@@ -120,17 +125,12 @@ def disclosing_words(corpus: DataFrame, total: DataFrame, texts: DataFrame, thre
         return F.log(F.col("both") / with_word / share) / -F.log(share)
 
     # A word is in at least as many texts as it is in texts with personal data. That bounds its disclosure from above, so
-    # everyday words are settled without counting them in the whole corpus.
+    # everyday words are settled before the counts of the whole corpus are looked up.
     least = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("at_least"))
-    possible = stored(together.join(least, "word").join(mentions, "entity").crossJoin(F.broadcast(total))
-                      .where((share < 1) & (disclosure(F.col("at_least")) >= threshold)))
-    wanted = sent_if_small(possible.select("word").distinct())
-    elsewhere = (
-        texts_with(corpus, wanted).join(texts.select("digest"), "digest", "left_anti")
-        .groupBy("word").agg(F.count_distinct("digest").alias("elsewhere"))
-    )
+    possible = (together.join(least, "word").join(mentions, "entity").crossJoin(F.broadcast(total))
+                .where((share < 1) & (disclosure(F.col("at_least")) >= threshold)))
     with_word = F.col("at_least") + F.coalesce("elsewhere", F.lit(0))
-    return possible.join(elsewhere, "word", "left").where(disclosure(with_word) >= threshold).select("entity", "word")
+    return possible.join(counts, "word", "left").where(disclosure(with_word) >= threshold).select("entity", "word")
 
 
 def word_spans(texts: DataFrame, words: DataFrame) -> DataFrame:
@@ -158,17 +158,16 @@ def announced_values(found: DataFrame) -> DataFrame:
             .select("digest", F.lower(F.regexp_extract(match, r"^\p{L}+", 0)).alias("word"), span.alias("span")))
 
 
-def secret_spans(corpus: DataFrame, total: DataFrame, values: DataFrame, threshold: float, min_evidence: int) -> DataFrame:
+def secret_spans(counts: DataFrame, total: DataFrame, values: DataFrame, threshold: float, min_evidence: int) -> DataFrame:
     """(digest, span) of those ``values`` whose announcing word discloses that a value of their text's own follows.
 
     The protected entity is here the kind, "a text with such a value", not one value, which mostly is in a single text.
     """
-    often = stored(values.groupBy("word").agg(F.count_distinct("digest").alias("both"), F.count_distinct("span.value").alias("different"))
-                   .where(F.col("different") >= min_evidence))
-    with_word = texts_with(corpus, sent_if_small(often.select("word"))).groupBy("word").agg(F.count_distinct("digest").alias("with_word"))
+    often = (values.groupBy("word").agg(F.count_distinct("digest").alias("both"), F.count_distinct("span.value").alias("different"))
+             .where(F.col("different") >= min_evidence))
     with_value = values.agg(F.count_distinct("digest").alias("with_value"))
     share = F.col("with_value") / F.col("total")
-    announcing = (often.join(with_word, "word").crossJoin(F.broadcast(total)).crossJoin(F.broadcast(with_value))
+    announcing = (often.join(counts, "word").crossJoin(F.broadcast(total)).crossJoin(F.broadcast(with_value))
                   .where((share < 1) & (F.log(F.col("both") / F.col("with_word") / share) / -F.log(share) >= threshold)))
     return values.join(sent_if_small(stored(announcing.select("word"))), "word", "left_semi").select("digest", "span")
 
@@ -185,9 +184,10 @@ def rows_with_spans(docs: DataFrame, threshold: float, min_evidence: int) -> Dat
                    .select("digest", "text", entities.alias("entities"), words.alias("words")))
     corpus = found.select("digest", "text")
     total = stored(corpus.agg(F.count_distinct("digest").alias("total")))
-    disclosing = disclosing_words(corpus, total, texts, threshold, min_evidence)
+    counts = stored(texts_per_word(corpus, texts))
+    disclosing = disclosing_words(counts, total, texts, threshold, min_evidence)
     revealing = stored(texts.select("digest", F.explode("entities").alias("entity")).join(disclosing, "entity").select("digest", "word").distinct())
-    secrets = secret_spans(corpus, total, stored(announced_values(found)), threshold, min_evidence)
+    secrets = secret_spans(counts, total, stored(announced_values(found)), threshold, min_evidence)
     more = (word_spans(texts.select("digest", "text"), revealing).unionByName(secrets)
             .groupBy("digest").agg(F.collect_list("span").cast(SPAN).alias("more")))
     spans = F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast(SPAN))))

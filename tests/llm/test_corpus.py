@@ -245,6 +245,24 @@ def test_personal_data_is_found_and_removed(spark, empty):
     assert pii.find_pii(empty).count() == 0
 
 
+def plan_nodes(plan):
+    kind = plan.getClass().getSimpleName()
+    inner = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else []
+    yield plan
+    for child in inner or [plan.children().apply(i) for i in range(plan.children().size())]:
+        yield from plan_nodes(child)
+
+
+def test_personal_data_joins_words_and_not_their_occurrences(spark, monkeypatch):
+    # Made-up secrets: "token" and "order" come before values in every text, and each text repeats "order" 50 times.
+    rows = [(i, f"token=ab12cd{i} order ef34gh{i} " + "order " * 50) for i in range(200)] + [(-i, f"plain words {i}") for i in range(1, 200)]
+    plans, stored = [], pii.stored
+    monkeypatch.setattr(pii, "stored", lambda df: plans.append(df) or stored(df))
+    assert pii.find_pii(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == len(rows)
+    joins = [n for df in plans for n in plan_nodes(df._jdf.queryExecution().executedPlan()) if "Join" in n.getClass().getSimpleName()]
+    assert joins and max(n.metrics().apply("numOutputRows").value() for n in joins) <= 2 * len(rows)
+
+
 def test_words_in_a_fixed_signature_disclose(spark):
     # Made-up contact: the same signature ends many different texts.
     filler = "long enough to fill the surroundings of the number on its left side"
